@@ -161,14 +161,24 @@ def judge_pins(df: DataFrame, text_col: str) -> DataFrame:
 
 
 def pin_texts(df: DataFrame, text_col: str, names: Sequence[str] = PIN_FIELDS) -> DataFrame:
-    """Add the named members of ``text_col`` as text columns, null unless it is one object."""
-    staged = df.withColumn("_obj", is_json_object(strict_json(F.col(text_col)))).withColumn(
-        "_t", member_texts(F.col(text_col), names)
-    )
-    return fence(staged.select(
-        *df.columns,
-        *[F.when(F.col("_obj"), F.col("_t")[n]).alias(n) for n in names],
-    ))
+    """Add the named members of ``text_col`` as text columns, null unless it is one object.
+
+    Arrays are rendered from the VARIANT, which keeps element order and writes characters
+    outside the Basic Multilingual Plane as themselves; other members come from the text
+    parse, which keeps object members in their original order.
+    """
+    base = list(df.columns)
+    staged = df.select(*base, strict_json(F.col(text_col)).alias("_v"),
+                       member_texts(F.col(text_col), names).alias("_t"))
+    staged = staged.select(*base, "_t", is_json_object(F.col("_v")).alias("_obj"),
+                           *[_member(F.col("_v"), n).alias(f"_m{i}") for i, n in enumerate(names)])
+    cols = []
+    for i, n in enumerate(names):
+        member = F.col(f"_m{i}")
+        is_array = F.coalesce(F.schema_of_variant(member).startswith("ARRAY"), F.lit(False))
+        text = F.when(is_array, F.to_json(member)).otherwise(F.col("_t")[n])
+        cols.append(F.when(F.col("_obj"), text).alias(n))
+    return fence(staged.select(*base, *cols))
 
 
 def fence(df: DataFrame) -> DataFrame:
