@@ -18,7 +18,7 @@ from tessera.operators import keyed as K
 from tessera.operators import topic as TOP
 from tessera.schema import APPEND_TABLE_COLUMNS, ENVELOPE_STRUCT, PIN_FIELDS, PIN_TYPES
 from tessera.sinks import read_batches, write_batch
-from tessera.streaming.runner import dedup_messages, persisted, run_to_end
+from tessera.streaming.runner import once_per_message, persisted, run_to_end
 
 ENVELOPE = [f.name for f in ENVELOPE_STRUCT.fields]
 _VERSION = ("timestamp", "partition", "offset")
@@ -26,12 +26,12 @@ _VERSION = ("timestamp", "partition", "offset")
 
 # Mirror of the topic ------------------------------------------------------------------
 
-def mirror_topic(stream: DataFrame, out: str, late_tolerance: str = "1 day") -> None:
+def mirror_topic(stream: DataFrame, out: str) -> None:
     """Deliver every message once, with its envelope, into ``out/messages``."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*ENVELOPE), f"{out}/messages", batch_id)
 
-    run_to_end(dedup_messages(stream, late_tolerance), on_batch, f"{out}/_checkpoint", "mirror_topic")
+    run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "mirror_topic")
 
 
 def read_mirror(spark: SparkSession, out: str) -> DataFrame:
@@ -65,7 +65,7 @@ def append_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good.select(*APPEND_TABLE_COLUMNS), bad
 
 
-def stream_to_append_table(stream: DataFrame, out: str, late_tolerance: str = "1 day") -> None:
+def stream_to_append_table(stream: DataFrame, out: str) -> None:
     """Append each message's payload and its eleven fields as text to ``out/append``;
     payloads that are not UTF-8 or not one JSON object go to ``out/quarantine``."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -75,7 +75,7 @@ def stream_to_append_table(stream: DataFrame, out: str, late_tolerance: str = "1
         write_batch(bad, f"{out}/quarantine", batch_id)
         b.unpersist()
 
-    run_to_end(dedup_messages(stream, late_tolerance), on_batch, f"{out}/_checkpoint", "append_table")
+    run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "append_table")
 
 
 def read_append_table(spark: SparkSession, out: str) -> DataFrame:
@@ -92,12 +92,12 @@ def quarantine_rows(batch: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "timestamp", "value", "converted_value", reason.alias("reason"))
 
 
-def stream_rejects(stream: DataFrame, out: str, late_tolerance: str = "1 day") -> None:
+def stream_rejects(stream: DataFrame, out: str) -> None:
     """Append every message that fails validation to ``out/quarantine``."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(quarantine_rows(batch), f"{out}/quarantine", batch_id)
 
-    run_to_end(dedup_messages(stream, late_tolerance), on_batch, f"{out}/_checkpoint", "rejects")
+    run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "rejects")
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
@@ -122,7 +122,7 @@ def archive_lines(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def archive_topic(stream: DataFrame, target: str, out: str, late_tolerance: str = "1 day",
+def archive_topic(stream: DataFrame, target: str, out: str,
                   records_per_object: int = 100_000) -> None:
     """Copy payloads into JSON Lines objects under ``target/batch_id=<id>/``.
 
@@ -138,7 +138,7 @@ def archive_topic(stream: DataFrame, target: str, out: str, late_tolerance: str
         write_batch(bad, f"{out}/quarantine", batch_id)
         b.unpersist()
 
-    run_to_end(dedup_messages(stream, late_tolerance), on_batch, f"{out}/_checkpoint", "archive_topic")
+    run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "archive_topic")
 
 
 def read_archive(spark: SparkSession, target: str) -> DataFrame:
@@ -170,7 +170,7 @@ def _winners(rows: DataFrame) -> DataFrame:
                        *[F.col(f"w.{f}").alias(f) for f in fields])
 
 
-def stream_latest_per_key(stream: DataFrame, out: str, late_tolerance: str = "1 day") -> None:
+def stream_latest_per_key(stream: DataFrame, out: str) -> None:
     """Upsert the latest accepted record per pin, one delta of winners per micro-batch.
 
     The table is merged on read: the current row of a pin is the greatest version across
@@ -179,7 +179,7 @@ def stream_latest_per_key(stream: DataFrame, out: str, late_tolerance: str = "1
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch_winners(batch), f"{out}/latest", batch_id)
 
-    run_to_end(dedup_messages(stream, late_tolerance), on_batch, f"{out}/_checkpoint", "latest_per_key")
+    run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "latest_per_key")
 
 
 def read_latest(spark: SparkSession, out: str) -> DataFrame:
@@ -193,7 +193,7 @@ _HOURLY_SCHEMA = "window_start timestamp, category string, unique_id string, mes
 _MINUTE_SCHEMA = "topic string, partition int, minute_start timestamp, messages bigint, bytes bigint"
 
 
-def stream_category_counts_hourly(stream: DataFrame, out: str, late_tolerance: str = "1 day") -> None:
+def stream_category_counts_hourly(stream: DataFrame, out: str) -> None:
     """Per batch, accepted messages per (UTC hour, category, pin); windows are updated as
     batches arrive, and late messages count in their own hour."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -203,7 +203,7 @@ def stream_category_counts_hourly(stream: DataFrame, out: str, late_tolerance: s
         ).agg(F.count(F.lit(1)).alias("messages"))
         write_batch(per, f"{out}/hourly", batch_id)
 
-    run_to_end(dedup_messages(stream, late_tolerance), on_batch, f"{out}/_checkpoint", "hourly_counts")
+    run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "hourly_counts")
 
 
 def read_category_counts_hourly(spark: SparkSession, out: str) -> DataFrame:
@@ -212,12 +212,12 @@ def read_category_counts_hourly(spark: SparkSession, out: str) -> DataFrame:
         F.sum("messages").cast("bigint").alias("messages"), F.count_distinct("unique_id").alias("pins"))
 
 
-def stream_throughput(stream: DataFrame, out: str, late_tolerance: str = "1 day") -> None:
+def stream_throughput(stream: DataFrame, out: str) -> None:
     """Per batch, messages and payload bytes per (topic, partition, UTC minute)."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(TOP.throughput_per_minute(batch), f"{out}/throughput", batch_id)
 
-    run_to_end(dedup_messages(stream, late_tolerance), on_batch, f"{out}/_checkpoint", "throughput")
+    run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "throughput")
 
 
 def read_throughput(spark: SparkSession, out: str) -> DataFrame:
@@ -228,9 +228,9 @@ def read_throughput(spark: SparkSession, out: str) -> DataFrame:
 
 # Fan-out: one topic, two independent sinks ----------------------------------------------------
 
-def keyed_sink(stream: DataFrame, out: str, late_tolerance: str = "1 day") -> None:
+def keyed_sink(stream: DataFrame, out: str) -> None:
     """The keyed sink of the fan-out: latest accepted message per pin, per batch."""
-    stream_latest_per_key(stream, out, late_tolerance)
+    stream_latest_per_key(stream, out)
 
 
 def read_keyed_sink(spark: SparkSession, out: str, stored_cells: DataFrame) -> DataFrame:
@@ -241,7 +241,7 @@ def read_keyed_sink(spark: SparkSession, out: str, stored_cells: DataFrame) -> D
     return stored.unionByName(loaded)
 
 
-def fan_out(stream_factory, out: str, late_tolerance: str = "1 day") -> None:
+def fan_out(stream_factory, out: str) -> None:
     """Feed one topic to two sinks, each its own query with its own progress record.
 
     ``stream_factory()`` returns a fresh streaming DataFrame of the topic for each sink, so
@@ -250,7 +250,7 @@ def fan_out(stream_factory, out: str, late_tolerance: str = "1 day") -> None:
     errors = []
     for sink, job in (("append", stream_to_append_table), ("keyed", keyed_sink)):
         try:
-            job(stream_factory(), f"{out}/{sink}", late_tolerance)
+            job(stream_factory(), f"{out}/{sink}")
         except Exception as err:
             errors.append((sink, err))
     if errors:
