@@ -66,31 +66,45 @@ def _member(variant: Column, name: str) -> Column:
 
 
 def _path(name: str) -> str:
-    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return f"$['{escaped}']"
+    """The variant path of a top-level member; paths have no escapes, so the bracket
+    quote is one the name does not contain."""
+    if "'" not in name:
+        return f"$['{name}']"
+    if '"' not in name:
+        return f'$["{name}"]'
+    raise ValueError(f"a member name holding both quote characters cannot be read: {name!r}")
 
 
-def _kind(member: Column) -> Column:
+def _sql_path(name: str) -> str:
+    """The variant path of a top-level member, as a SQL string literal."""
+    return "'" + _path(name).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _ddl(names: Sequence[str]) -> str:
+    """An all-text schema for the named members, as the body of a SQL string literal."""
+    ddl = ", ".join(f"{_q(n)} STRING" for n in names)
+    return ddl.replace("\\", "\\\\").replace("'", "\\'")
+
+
+_INTEGRAL_SQL = ", ".join(f"'{t}'" for t in _INTEGRAL_TYPES)
+
+
+def _kind_sql(m: str, t: str) -> str:
     """'missing', 'null', 'string', 'integer', 'number' or 'other' for one member."""
-    t = F.schema_of_variant(member)
-    return (
-        F.when(member.isNull(), F.lit("missing"))
-        .when(F.is_variant_null(member), F.lit("null"))
-        .when(t == "STRING", F.lit("string"))
-        .when(t.isin(*_INTEGRAL_TYPES), F.lit("integer"))
-        .when(t.isin("DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.lit("number"))
-        .otherwise(F.lit("other"))
-    )
-
-
-def _integer_value(member: Column, kind: Column) -> Column:
+    return (f"CASE WHEN {m} IS NULL THEN 'missing' WHEN is_variant_null({m}) THEN 'null' "
+            f"WHEN {t} = 'STRING' THEN 'string' WHEN {t} IN ({_INTEGRAL_SQL}) THEN 'integer' "
+            f"WHEN {t} IN ('DOUBLE', 'FLOAT') OR startswith({t}, 'DECIMAL') THEN 'number' ELSE 'other' END")
+
+
+def _integer_sql(m: str, k: str) -> str:
     """A 64-bit integer from a JSON integer or from a string of ASCII digits."""
-    as_text = F.try_variant_get(member, "$", "string")
-    from_text = F.when(as_text.rlike("^-?[0-9]+$"), as_text.try_cast("bigint"))
-    return (
-        F.when(kind == "integer", F.try_variant_get(member, "$", "bigint"))
-        .when(kind == "string", from_text)
-    )
+    text = f"try_variant_get({m}, '$', 'string')"
+    return (f"CASE WHEN {k} = 'integer' THEN try_variant_get({m}, '$', 'bigint') "
+            f"WHEN {k} = 'string' AND {text} RLIKE '^-?[0-9]+$' THEN try_cast({text} AS BIGINT) END")
 
 
 def judge_pins(df: DataFrame, text_col: str) -> DataFrame:
@@ -106,56 +120,45 @@ def judge_pins(df: DataFrame, text_col: str) -> DataFrame:
     ``downloaded`` take a JSON integer without fraction or exponent, or a string of ASCII
     digits with an optional leading minus, within 64-bit range. Other members are ignored.
     """
-    base = list(df.columns)
+    base = [_q(c) for c in df.columns]
+    idx = {n: i for i, n in enumerate(PIN_FIELDS)}
     # Stage 1: one strict parse and one text parse per payload.
-    staged = df.select(
-        *base,
-        strict_json(F.col(text_col)).alias("_v"),
-        member_texts(F.col(text_col), PIN_FIELDS).alias("_t"),
-    )
-    # Stage 2: each member once, as a VARIANT.
-    staged = staged.select(
-        *base, "_t",
-        is_json_object(F.col("_v")).alias("_obj"),
-        *[_member(F.col("_v"), n).alias(f"_m_{n}") for n in PIN_FIELDS],
-    )
-    # Stage 3: the kind of each member and the integer fields' values.
-    staged = staged.select(
-        *base, "_t", "_obj",
-        *[_kind(F.col(f"_m_{n}")).alias(f"_k_{n}") for n in PIN_FIELDS],
-        *[F.col(f"_m_{n}") for n in INTEGER_FIELDS],
-    )
-    staged = staged.select(
-        *base, "_t", "_obj",
-        *[F.col(f"_k_{n}") for n in PIN_FIELDS],
-        *[_integer_value(F.col(f"_m_{n}"), F.col(f"_k_{n}")).alias(f"_i_{n}") for n in INTEGER_FIELDS],
-    )
-    # Stage 4: the first failing field, in declared order.
+    staged = df.selectExpr(*base, f"try_parse_json({_q(text_col)}) AS _v",
+                           f"from_json({_q(text_col)}, '{_ddl(PIN_FIELDS)}') AS _t")
+    # Stage 2: each member once, as a VARIANT, and whether the payload is an object.
+    staged = staged.selectExpr(
+        *base, "_t", "coalesce(startswith(schema_of_variant(_v), 'OBJECT'), false) AS _obj",
+        *[f"variant_get(_v, {_sql_path(n)}, 'variant') AS _m{idx[n]}" for n in PIN_FIELDS])
+    # Stage 3: the type of each member, once.
+    staged = staged.selectExpr(
+        *base, "_t", "_obj", *[f"_m{i}" for i in range(len(PIN_FIELDS))],
+        *[f"schema_of_variant(_m{i}) AS _s{i}" for i in range(len(PIN_FIELDS))])
+    # Stage 4: kinds, and the integer fields' values.
+    staged = staged.selectExpr(
+        *base, "_t", "_obj", *[f"_m{idx[n]}" for n in INTEGER_FIELDS],
+        *[f"{_kind_sql(f'_m{i}', f'_s{i}')} AS _k{i}" for i in range(len(PIN_FIELDS))])
+    staged = staged.selectExpr(
+        *base, "_t", "_obj", *[f"_k{i}" for i in range(len(PIN_FIELDS))],
+        *[f"{_integer_sql(f'_m{idx[n]}', f'_k{idx[n]}')} AS _i{idx[n]}" for n in INTEGER_FIELDS])
+    # Stage 5: the first failing field, in declared order.
     checks = []
     for n in PIN_FIELDS:
-        kind = F.col(f"_k_{n}")
-        ok = F.col(f"_i_{n}").isNotNull() if n in INTEGER_FIELDS else kind.isin("string", "integer", "number")
-        cls = F.when(kind.isin("missing", "null"), kind).otherwise(F.lit("type"))
-        checks.append(F.when(~ok, F.struct(cls.alias("c"), F.lit(n).alias("f"))))
-    malformed = F.struct(F.lit("malformed").alias("c"), F.lit(None).cast("string").alias("f"))
-    staged = staged.select(
-        *base, "_t", *[f"_i_{n}" for n in INTEGER_FIELDS],
-        F.when(~F.col("_obj"), malformed).otherwise(F.coalesce(*checks)).alias("_bad"),
-    )
-    accepted = F.col("_bad").isNull()
-    reason = F.when(F.col("_bad.c") == "malformed", F.lit("malformed: not one JSON object")).otherwise(
-        F.concat(F.col("_bad.c"), F.lit(": "), F.col("_bad.f"))
-    )
-    typed = [
-        F.when(accepted, F.col(f"_i_{n}") if n in INTEGER_FIELDS else F.col("_t")[n]).alias(n)
-        for n in PIN_FIELDS
-    ]
-    return fence(staged.select(
+        i = idx[n]
+        ok = f"_i{i} IS NOT NULL" if n in INTEGER_FIELDS else f"_k{i} IN ('string', 'integer', 'number')"
+        cls = f"CASE WHEN _k{i} IN ('missing', 'null') THEN _k{i} ELSE 'type' END"
+        checks.append(f"CASE WHEN NOT ({ok}) THEN named_struct('c', {cls}, 'f', '{n}') END")
+    bad = (f"CASE WHEN NOT _obj THEN named_struct('c', 'malformed', 'f', CAST(NULL AS STRING)) "
+           f"ELSE coalesce({', '.join(checks)}) END AS _bad")
+    staged = staged.selectExpr(*base, "_t", *[f"_i{idx[n]}" for n in INTEGER_FIELDS], bad)
+    typed = [f"CASE WHEN _bad IS NULL THEN {('_i' + str(idx[n])) if n in INTEGER_FIELDS else '_t.' + _q(n)} END AS {_q(n)}"
+             for n in PIN_FIELDS]
+    return fence(staged.selectExpr(
         *base,
-        accepted.alias("accepted"),
-        reason.alias("reason"),
-        F.col("_bad.c").alias("reject_class"),
-        F.col("_bad.f").alias("reject_field"),
+        "_bad IS NULL AS accepted",
+        "CASE WHEN _bad.c = 'malformed' THEN 'malformed: not one JSON object' "
+        "WHEN _bad IS NOT NULL THEN concat(_bad.c, ': ', _bad.f) END AS reason",
+        "_bad.c AS reject_class",
+        "_bad.f AS reject_field",
         *typed,
     ))
 
@@ -167,18 +170,17 @@ def pin_texts(df: DataFrame, text_col: str, names: Sequence[str] = PIN_FIELDS) -
     outside the Basic Multilingual Plane as themselves; other members come from the text
     parse, which keeps object members in their original order.
     """
-    base = list(df.columns)
-    staged = df.select(*base, strict_json(F.col(text_col)).alias("_v"),
-                       member_texts(F.col(text_col), names).alias("_t"))
-    staged = staged.select(*base, "_t", is_json_object(F.col("_v")).alias("_obj"),
-                           *[_member(F.col("_v"), n).alias(f"_m{i}") for i, n in enumerate(names)])
+    base = [_q(c) for c in df.columns]
+    staged = df.selectExpr(*base, f"try_parse_json({_q(text_col)}) AS _v",
+                           f"from_json({_q(text_col)}, '{_ddl(names)}') AS _t")
+    staged = staged.selectExpr(
+        *base, "_t", "coalesce(startswith(schema_of_variant(_v), 'OBJECT'), false) AS _obj",
+        *[f"variant_get(_v, {_sql_path(n)}, 'variant') AS _m{i}" for i, n in enumerate(names)])
     cols = []
     for i, n in enumerate(names):
-        member = F.col(f"_m{i}")
-        is_array = F.coalesce(F.schema_of_variant(member).startswith("ARRAY"), F.lit(False))
-        text = F.when(is_array, F.to_json(member)).otherwise(F.col("_t")[n])
-        cols.append(F.when(F.col("_obj"), text).alias(n))
-    return fence(staged.select(*base, *cols))
+        array = f"coalesce(startswith(schema_of_variant(_m{i}), 'ARRAY'), false)"
+        cols.append(f"CASE WHEN _obj THEN (CASE WHEN {array} THEN to_json(_m{i}) ELSE _t.{_q(n)} END) END AS {_q(n)}")
+    return fence(staged.selectExpr(*base, *cols))
 
 
 def fence(df: DataFrame) -> DataFrame:
@@ -188,4 +190,4 @@ def fence(df: DataFrame) -> DataFrame:
     would repeat a payload parse once per predicate. Passing the row through ``inline``
     makes the columns generator output, which filters cannot be pushed beneath.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df.select(F.inline(F.array(F.struct(*[F.col(_q(c)) for c in df.columns]))))

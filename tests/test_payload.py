@@ -111,3 +111,9 @@ def test_one_parse_and_no_python(spark):
     plan = judge_pins(df, "body").filter("accepted AND index > 3")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("tryparsejson") + plan.count("try_parse_json") <= 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_member_names_with_quotes(spark):
+    df = spark.createDataFrame([("{\"it's\": \"yes\", \"a`b\": 2, \"x\": 1}",)], "t string")
+    row = pin_texts(df, "t", ["it's", "a`b", "missing"]).first()
+    assert (row["it's"], row["a`b"], row["missing"]) == ("yes", "2", None)
