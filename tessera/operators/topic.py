@@ -22,9 +22,15 @@ ENVELOPE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp",
 _VERSION = ("timestamp", "partition", "offset")
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message: exact copies of an envelope row collapse to one."""
-    return messages.select(*ENVELOPE_COLUMNS).distinct()
+def distinct_messages(messages: DataFrame, columns: Sequence[str | F.Column] = ENVELOPE_COLUMNS) -> DataFrame:
+    """One row per message with the message id and ``columns``.
+
+    Copies of a message are exact, so deduplicating on the id plus only the columns a job
+    needs is exact too, and shuffles far less than whole envelopes with their payloads.
+    """
+    named = [c for c in columns if isinstance(c, str)]
+    cols = [c for c in MESSAGE_ID if c not in named] + list(columns)
+    return messages.select(*cols).distinct()
 
 
 def decode_payload(messages: DataFrame) -> DataFrame:
@@ -61,14 +67,21 @@ def json_field(messages: DataFrame, name: str = "unique_id") -> DataFrame:
 
 
 def judged_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages with the record verdict of :func:`judge_pins` on their payload."""
-    decoded = distinct_messages(messages).withColumn("converted_value", utf8_text(F.col("value")))
+    """Messages (copies included) with the record verdict of :func:`judge_pins`."""
+    decoded = messages.select(*MESSAGE_ID, "timestamp", utf8_text(F.col("value")).alias("converted_value"))
     return judge_pins(decoded, "converted_value")
 
 
-def accepted_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages whose payload is UTF-8 and an accepted pin record."""
-    return judged_messages(messages).filter(F.col("accepted"))
+def accepted_messages(messages: DataFrame, fields: Sequence[str] = PIN_FIELDS, distinct: bool = True) -> DataFrame:
+    """Messages whose payload is UTF-8 and an accepted pin record, with the id, timestamp
+    and the typed ``fields``.
+
+    Records are judged where they are read and only the needed fields are deduplicated,
+    so the shuffle carries small typed columns instead of payloads. Pass
+    ``distinct=False`` when the consumer is unaffected by copies (a grouped max).
+    """
+    accepted = judged_messages(messages).filter(F.col("accepted")).select(*MESSAGE_ID, "timestamp", *fields)
+    return accepted.distinct() if distinct else accepted
 
 
 def read_range(messages: DataFrame, start: Mapping[tuple[str, int], int] | None = None,
@@ -96,7 +109,7 @@ def _bounded(bounds: Mapping[tuple[str, int], int], keep) -> F.Column:
 
 def first_messages(messages: DataFrame, n: int | None = 1000) -> DataFrame:
     """The first ``n`` messages by (offset, partition, topic), numbered ``seq`` from zero."""
-    ordered = first_rows(distinct_messages(messages), ["offset", "partition", "topic"], n, out_col="seq")
+    ordered = first_rows(distinct_messages(messages, ["value"]), ["offset", "partition", "topic"], n, out_col="seq")
     return ordered.select("seq", "topic", "partition", "offset", "value")
 
 
@@ -108,7 +121,8 @@ def latest_per_key(messages: DataFrame) -> DataFrame:
     key before the shuffle.
     """
     fields = [f for f in PIN_FIELDS if f != "unique_id"]
-    best = accepted_messages(messages).groupBy("unique_id").agg(
+    # Copies of a message carry the same version, so the max needs no deduplication.
+    best = accepted_messages(messages, distinct=False).groupBy("unique_id").agg(
         F.max(F.struct(*_VERSION, *fields)).alias("w")
     )
     return best.select(
@@ -125,7 +139,7 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
 
 def repeated_payloads(messages: DataFrame) -> DataFrame:
     """Payload bytes carried by two or more distinct messages, with first and last time."""
-    distinct = distinct_messages(messages).filter(F.col("value").isNotNull())
+    distinct = distinct_messages(messages, ["value", "timestamp"]).filter(F.col("value").isNotNull())
     return (distinct.groupBy("value").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("timestamp").alias("first_seen"),
@@ -151,7 +165,7 @@ def offset_gaps(messages: DataFrame, bucket_bits: int = 16) -> DataFrame:
 
 def late_messages(messages: DataFrame, threshold_seconds: int = 600, bucket_bits: int = 16) -> DataFrame:
     """Messages older, by more than the threshold, than an earlier-offset message."""
-    distinct = distinct_messages(messages).select("topic", "partition", "offset", "timestamp")
+    distinct = distinct_messages(messages, ["timestamp"])
     micros = F.unix_micros(F.col("timestamp"))
     prior = max_before(distinct, ["topic", "partition"], "offset", micros, "_max_before",
                        bucket_bits=bucket_bits)
@@ -165,7 +179,7 @@ def late_messages(messages: DataFrame, threshold_seconds: int = 600, bucket_bits
 
 def with_unique_id(messages: DataFrame) -> DataFrame:
     """Distinct messages with ``unique_id`` read by name (null when unreadable)."""
-    distinct = distinct_messages(messages).withColumn("_text", utf8_text(F.col("value")))
+    distinct = distinct_messages(messages, ["value", "timestamp"]).withColumn("_text", utf8_text(F.col("value")))
     return pin_texts(distinct, "_text", names=["unique_id"]).drop("_text")
 
 
@@ -189,7 +203,7 @@ def top_repeated_pins(messages: DataFrame, n: int = 100) -> DataFrame:
 
 def category_counts(messages: DataFrame) -> DataFrame:
     """Accepted messages and distinct pins per category, with each category's share."""
-    per = accepted_messages(messages).groupBy("category").agg(
+    per = accepted_messages(messages, ["category", "unique_id"]).groupBy("category").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("unique_id").alias("pins"),
     )
@@ -213,7 +227,7 @@ def utc_floor(ts: str, unit_micros: int) -> F.Column:
 
 def approx_distinct_pins_per_category(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact messages and approximate distinct pins per (category, UTC day)."""
-    return accepted_messages(messages).groupBy("category", utc_day("timestamp").alias("day")).agg(
+    return accepted_messages(messages, ["category", "unique_id"]).groupBy("category", utc_day("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.approx_count_distinct("unique_id", rsd).alias("pins_approx"),
     )
@@ -221,8 +235,8 @@ def approx_distinct_pins_per_category(messages: DataFrame, rsd: float = 0.01) ->
 
 def approx_payload_size_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Messages and approximate p50, p90 and p99 of payload bytes per topic partition."""
-    sized = distinct_messages(messages).filter(F.col("value").isNotNull())
-    q = F.percentile_approx(F.octet_length("value"), [0.5, 0.9, 0.99], accuracy)
+    sized = distinct_messages(messages, [F.octet_length("value").alias("_bytes")]).filter(F.col("_bytes").isNotNull())
+    q = F.percentile_approx("_bytes", [0.5, 0.9, 0.99], accuracy)
     out = sized.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("messages"), q.alias("q"))
     return out.select("topic", "partition", "messages",
                       *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
@@ -230,7 +244,7 @@ def approx_payload_size_quantiles(messages: DataFrame, accuracy: int = 10_000) -
 
 def payload_field_sets(messages: DataFrame) -> DataFrame:
     """Messages per set of top-level member names (null when not one JSON object)."""
-    distinct = distinct_messages(messages).withColumn("_v", strict_json(utf8_text(F.col("value"))))
+    distinct = distinct_messages(messages, ["value", "timestamp"]).withColumn("_v", strict_json(utf8_text(F.col("value"))))
     names = F.map_keys(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
     keyed = fence(distinct.select(
         "timestamp",
@@ -245,11 +259,12 @@ def payload_field_sets(messages: DataFrame) -> DataFrame:
 
 def throughput_per_minute(messages: DataFrame) -> DataFrame:
     """Messages and payload bytes per (topic, partition, UTC minute of create time)."""
-    return distinct_messages(messages).groupBy(
+    sized = distinct_messages(messages, ["timestamp", F.coalesce(F.octet_length("value"), F.lit(0)).alias("_bytes")])
+    return sized.groupBy(
         "topic", "partition", utc_floor("timestamp", 60_000_000).alias("minute_start")
     ).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint").alias("bytes"),
+        F.sum("_bytes").cast("bigint").alias("bytes"),
     )
 
 
