@@ -203,9 +203,13 @@ def top_repeated_pins(messages: DataFrame, n: int = 100) -> DataFrame:
 
 def category_counts(messages: DataFrame) -> DataFrame:
     """Accepted messages and distinct pins per category, with each category's share."""
-    per = accepted_messages(messages, ["category", "unique_id"]).groupBy("category").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("unique_id").alias("pins"),
+    # Messages per (category, pin) first, then per category: two grouped aggregates that
+    # combine map-side, instead of a distinct count's expand.
+    per_pin = accepted_messages(messages, ["category", "unique_id"]).groupBy("category", "unique_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    per = per_pin.groupBy("category").agg(
+        F.sum("_n").cast("bigint").alias("messages"),
+        F.count("unique_id").alias("pins"),
     )
     # The total is one row, so joining it on a constant key is a proven-small broadcast.
     total = per.agg(F.sum("messages").alias("_total")).withColumn("_k", F.lit(1))
