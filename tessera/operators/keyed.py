@@ -236,6 +236,16 @@ def wide_to_cells(wide: DataFrame, version: Column, family: str = KEYED_FAMILY,
                         version.cast("bigint").alias("version"), "value")
 
 
+def upsert_rows(stored_cells: DataFrame, wide_rows: DataFrame, version: Column,
+                family: str = KEYED_FAMILY, qualifiers: Sequence[str] = KEYED_QUALIFIERS) -> DataFrame:
+    """Stored versions plus the wide rows written as new cells at ``version``.
+
+    With ``version`` newer than every stored version, the rows' values become current and
+    the rows' other cells stay, as a wide-column store's put does.
+    """
+    return distinct_cells(stored_cells).unionByName(wide_to_cells(wide_rows, version, family, qualifiers))
+
+
 def reconcile_wide(expected: DataFrame, stored: DataFrame,
                    columns: Sequence[str] = KEYED_QUALIFIERS) -> DataFrame:
     """Row keys that are missing from, extra in, or changed in ``stored``."""

@@ -9,6 +9,8 @@ data (row ``empno``), and the text ``NULL`` stays text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,13 @@ from tessera.schema import STAFF_COLUMNS
 _QUALIFIERS = STAFF_COLUMNS[1:]
 
 
-def split_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
+def split_lines(lines: DataFrame, separator: str = ",", width: int = len(STAFF_COLUMNS),
+                row_key_index: int = 0) -> DataFrame:
     """Lines with ``fields`` (the split text) and ``good`` (whether the line imports)."""
     text = F.regexp_replace(F.col("line"), "\r$", "")
     fields = F.split(text, _literal_pattern(separator), -1)
     staged = lines.withColumn("_text", text).withColumn("fields", fields)
-    good = (F.col("_text") != "") & (F.size("fields") == len(STAFF_COLUMNS)) & (F.col("fields")[0] != "")
+    good = (F.col("_text") != "") & (F.size("fields") == width) & (F.col("fields")[row_key_index] != "")
     return staged.withColumn("good", good).drop("_text")
 
 
@@ -30,18 +33,35 @@ def _literal_pattern(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
 
 
-def import_cells(lines: DataFrame, version: Column) -> DataFrame:
-    """The cells after the import: per (row_key, qualifier) the value of the last good line
-    (file_name, then line_number order), all at one shared ``version``."""
-    good = split_lines(lines).filter(F.col("good"))
-    best = good.groupBy(F.col("fields")[0].alias("row_key")).agg(
+def import_delimited(lines: DataFrame, columns: Sequence[str], version: Column, separator: str = ",",
+                     row_key_index: int = 0) -> DataFrame:
+    """Bulk-import delimited lines as cells, by position.
+
+    ``columns`` names every field in order: the one at ``row_key_index`` is the row key, and
+    each other is ``family:qualifier``. A line is good when it is not empty, its row key is
+    not empty and it has exactly ``len(columns)`` fields. Per (row key, cell) the value of
+    the last good line in (file_name, line_number) order wins; every cell gets ``version``.
+    """
+    good = split_lines(lines, separator, len(columns), row_key_index).filter(F.col("good"))
+    best = good.groupBy(F.col("fields")[row_key_index].alias("row_key")).agg(
         F.max(F.struct("file_name", "line_number", "fields")).alias("w"))
-    cells = best.select("row_key", F.posexplode(F.slice(F.col("w.fields"), 2, len(_QUALIFIERS))).alias("_i", "value"))
-    names = F.array(*[F.lit(q) for q in _QUALIFIERS])
-    return cells.select("row_key", F.lit("cf").alias("family"), F.element_at(names, F.col("_i") + 1).alias("qualifier"),
+    cells = best.select("row_key", F.posexplode(F.col("w.fields")).alias("_i", "value")).filter(
+        F.col("_i") != row_key_index)
+    fams = F.array(*[F.lit(c.split(":", 1)[0] if ":" in c else "") for c in columns])
+    quals = F.array(*[F.lit(c.split(":", 1)[1] if ":" in c else c) for c in columns])
+    return cells.select("row_key", F.element_at(fams, F.col("_i") + 1).alias("family"),
+                        F.element_at(quals, F.col("_i") + 1).alias("qualifier"),
                         version.cast("bigint").alias("version"), "value")
 
 
+STAFF_CELL_COLUMNS = (STAFF_COLUMNS[0],) + tuple(f"cf:{q}" for q in _QUALIFIERS)
+
+
+def import_cells(lines: DataFrame, version: Column) -> DataFrame:
+    """The staff import: row key empno, the other six fields as cf cells."""
+    return import_delimited(lines, STAFF_CELL_COLUMNS, version)
+
+
 def import_audit(lines: DataFrame) -> DataFrame:
     """Per file and in total (file_name null): lines, written, bad and bytes.
 

@@ -113,6 +113,15 @@ def first_messages(messages: DataFrame, n: int | None = 1000) -> DataFrame:
     return ordered.select("seq", "topic", "partition", "offset", "value")
 
 
+def rejects_by_reason(messages: DataFrame) -> DataFrame:
+    """Distinct messages that fail validation, counted by reason class and first failing
+    field; payloads that are not UTF-8 count under class 'encoding'."""
+    judged = judged_messages(messages).filter(~F.col("accepted"))
+    cls = F.when(F.col("converted_value").isNull(), F.lit("encoding")).otherwise(F.col("reject_class"))
+    ids = judged.select(*MESSAGE_ID, cls.alias("reason"), F.col("reject_field").alias("field")).distinct()
+    return ids.groupBy("reason", "field").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def latest_per_key(messages: DataFrame) -> DataFrame:
     """The winning accepted message per unique_id: greatest (timestamp, partition, offset).
 

@@ -90,9 +90,7 @@ def load_to_keyed_table(listing: DataFrame, stored_cells: DataFrame, store_root:
     records, rejects = L.load_json_objects(frozen, prefix)
     rejects.write.parquet(f"{root}/quarantine")
     winners = K.map_columns(L.latest_records(records, frozen))
-    version = load_version(stored_cells)
-    loaded = K.wide_to_cells(winners, F.lit(version))
-    cells = K.distinct_cells(stored_cells).unionByName(loaded)
+    cells = K.upsert_rows(stored_cells, winners, F.lit(load_version(stored_cells)))
     keyed_root = table_root or f"{root}/keyed_cells"
     write_snapshot(cells, keyed_root, sort_by=CELL_KEY)
     # The keyed table is committed; now the manifest, then the purge.

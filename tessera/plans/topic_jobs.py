@@ -121,6 +121,11 @@ def topic_throughput_per_minute_batch(spark: SparkSession, tables_dir: str) -> D
     return T.throughput_per_minute(messages(spark, tables_dir))
 
 
+def topic_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected topic messages counted by reason class and offending field."""
+    return T.rejects_by_reason(messages(spark, tables_dir))
+
+
 def reconcile_topic_vs_keyed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys missing from, extra in, or changed in the keyed table versus the topic."""
     expected = K.map_columns(T.latest_per_key(messages(spark, tables_dir)))
