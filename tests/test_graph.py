@@ -40,3 +40,11 @@ def test_groups_match_union_find(spark):
     expected = {u: (min(c), len(c)) for c in comps.values() for u in c}
     got = {r["unique_id"]: (r["group_id"], r["group_size"]) for r in group_pins_sharing_image(df).collect()}
     assert got == expected
+
+
+def test_a_long_chain_is_one_group(spark):
+    # Pins 0..199 linked in a chain: pin i and pin i+1 share image i.
+    rows = [(f"p{i:03d}", f"https://img/{i}") for i in range(200)] + [(f"p{i + 1:03d}", f"https://img/{i}") for i in range(199)]
+    df = spark.createDataFrame(rows, "unique_id string, image_src string")
+    out = {(r["group_id"], r["group_size"]) for r in group_pins_sharing_image(df).collect()}
+    assert out == {("p000", 200)}
