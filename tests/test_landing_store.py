@@ -86,3 +86,43 @@ def test_reading_a_store_lists_by_prefix(spark):
     keys = sorted(r["object_key"] for r in read_objects(spark, root, "pin_archive").collect())
     assert keys == ["pin_archive/a.json", "pin_archive_V2/b.json"]
     assert read_objects(spark, root, "nothing/").count() == 0
+
+
+def test_daily_load_rerun_after_a_stop_loses_and_repeats_nothing(spark):
+    objects = [("pin_archive_V2/a.json", pin("u1", "one")), ("pin_archive_V2/b.json", pin("u2", "two"))]
+    listing, root = store_with(spark, objects)
+    cells = spark.createDataFrame([("u3", "cf", "title", 5, "kept")],
+                                  "row_key string, family string, qualifier string, version long, value string")
+    first = sorted(map(tuple, landing_store.load_to_keyed_table(listing, cells, root).collect()))
+    # A rerun over the same listing, whose objects are already purged, gives the same table.
+    again = sorted(map(tuple, landing_store.load_to_keyed_table(listing, cells, root).collect()))
+    assert first == again
+    assert [r[0] for r in first] == ["u1", "u2", "u3"]
+
+
+def test_incremental_load_resumes_and_matches_the_daily_load(spark):
+    from tessera.streaming import landing_streams
+
+    early = [("pin_archive_V2/pin_data_1.json", pin("u1", "first") + "\n" + pin("u2", "x")),
+             ("pin_archive_V2/pin_data_2.json", pin("u1", "second"))]
+    late = [("pin_archive_V2/pin_data_10.json", pin("u2", "y") + "\nnot json"),
+            ("pin_archive_V2/pin_data_3.json", pin("u4", "z"))]
+    listing, root = store_with(spark, early)
+    cells = spark.createDataFrame([("u1", "cf", "title", 5, "stored"), ("u9", "cf", "title", 5, "kept")],
+                                  "row_key string, family string, qualifier string, version long, value string")
+    out = tempfile.mkdtemp(prefix="tessera-incr-")
+
+    def run():
+        stream = landing_streams.object_stream(spark, root, "pin_archive_V2", files_per_trigger=1)
+        landing_streams.incremental_load(stream, root, out)
+
+    run()
+    # More objects arrive later, modified after the first ones; the stream resumes.
+    rows = [(k, b, len(b.encode()), dt.datetime(2026, 3, 3, 0, 0, i)) for i, (k, b) in enumerate(late)]
+    write_objects(spark.createDataFrame(rows, OBJ), root).count()
+    run()
+    got = {r["row_key"]: r["title"] for r in landing_streams.read_keyed_table(spark, out, cells).collect()}
+    assert got == {"u1": "second", "u2": "y", "u4": "z", "u9": "kept"}
+    assert present(root) == set()
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert [r["text"] for r in quarantined] == ["not json"]
