@@ -1,10 +1,10 @@
 """Column expressions over pin payloads: decoding, field extraction and validation.
 
 Every expression here is a built-in Spark expression, so it stays inside whole-stage
-code generation. A payload is parsed twice at most: once strictly into a VARIANT (which
-decides whether it is one JSON object and what type each member has), and once by
-``from_json`` with an all-text schema (which yields each member's JSON text in its
-original member order). Payload text is never evaluated.
+code generation. A payload is parsed once, strictly, into a VARIANT, which decides whether
+it is one JSON object and gives each member's type and value. Only when a member is itself
+an object is the text parsed again by ``from_json``, whose rendering keeps member order.
+Payload text is never evaluated.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.schema import INTEGER_FIELDS, PIN_FIELDS
+from tessera.schema import INTEGER_FIELDS, PIN_FIELDS, TEXT_FIELDS
 
 _INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -122,23 +122,24 @@ def judge_pins(df: DataFrame, text_col: str) -> DataFrame:
     """
     base = [_q(c) for c in df.columns]
     idx = {n: i for i, n in enumerate(PIN_FIELDS)}
-    # Stage 1: one strict parse and one text parse per payload.
-    staged = df.selectExpr(*base, f"try_parse_json({_q(text_col)}) AS _v",
-                           f"from_json({_q(text_col)}, '{_ddl(PIN_FIELDS)}') AS _t")
-    # Stage 2: each member once, as a VARIANT, and whether the payload is an object.
+    # Stage 1: one strict parse per payload.
+    staged = df.selectExpr(*base, f"try_parse_json({_q(text_col)}) AS _v")
+    # Stage 2: each member once, as a VARIANT, and whether the payload is one object.
     staged = staged.selectExpr(
-        *base, "_t", "coalesce(startswith(schema_of_variant(_v), 'OBJECT'), false) AS _obj",
+        *base, f"{_object_test(_q(text_col), '_v')} AS _obj",
         *[f"variant_get(_v, {_sql_path(n)}, 'variant') AS _m{idx[n]}" for n in PIN_FIELDS])
     # Stage 3: the type of each member, once.
     staged = staged.selectExpr(
-        *base, "_t", "_obj", *[f"_m{i}" for i in range(len(PIN_FIELDS))],
+        *base, "_obj", *[f"_m{i}" for i in range(len(PIN_FIELDS))],
         *[f"schema_of_variant(_m{i}) AS _s{i}" for i in range(len(PIN_FIELDS))])
-    # Stage 4: kinds, and the integer fields' values.
+    # Stage 4: kinds, the text fields' values and the integer fields' values. A text field
+    # is valid only as a string or a number, whose text the VARIANT gives as written.
     staged = staged.selectExpr(
-        *base, "_t", "_obj", *[f"_m{idx[n]}" for n in INTEGER_FIELDS],
+        *base, "_obj", *[f"_m{i}" for i in range(len(PIN_FIELDS))],
         *[f"{_kind_sql(f'_m{i}', f'_s{i}')} AS _k{i}" for i in range(len(PIN_FIELDS))])
     staged = staged.selectExpr(
-        *base, "_t", "_obj", *[f"_k{i}" for i in range(len(PIN_FIELDS))],
+        *base, "_obj", *[f"_k{i}" for i in range(len(PIN_FIELDS))],
+        *[f"try_variant_get(_m{idx[n]}, '$', 'string') AS _x{idx[n]}" for n in TEXT_FIELDS],
         *[f"{_integer_sql(f'_m{idx[n]}', f'_k{idx[n]}')} AS _i{idx[n]}" for n in INTEGER_FIELDS])
     # Stage 5: the first failing field, in declared order.
     checks = []
@@ -149,8 +150,9 @@ def judge_pins(df: DataFrame, text_col: str) -> DataFrame:
         checks.append(f"CASE WHEN NOT ({ok}) THEN named_struct('c', {cls}, 'f', '{n}') END")
     bad = (f"CASE WHEN NOT _obj THEN named_struct('c', 'malformed', 'f', CAST(NULL AS STRING)) "
            f"ELSE coalesce({', '.join(checks)}) END AS _bad")
-    staged = staged.selectExpr(*base, "_t", *[f"_i{idx[n]}" for n in INTEGER_FIELDS], bad)
-    typed = [f"CASE WHEN _bad IS NULL THEN {('_i' + str(idx[n])) if n in INTEGER_FIELDS else '_t.' + _q(n)} END AS {_q(n)}"
+    staged = staged.selectExpr(*base, *[f"_x{idx[n]}" for n in TEXT_FIELDS],
+                               *[f"_i{idx[n]}" for n in INTEGER_FIELDS], bad)
+    typed = [f"CASE WHEN _bad IS NULL THEN {('_i' if n in INTEGER_FIELDS else '_x') + str(idx[n])} END AS {_q(n)}"
              for n in PIN_FIELDS]
     return fence(staged.selectExpr(
         *base,
@@ -166,23 +168,41 @@ def judge_pins(df: DataFrame, text_col: str) -> DataFrame:
 def pin_texts(df: DataFrame, text_col: str, names: Sequence[str] = PIN_FIELDS) -> DataFrame:
     """Add the named members of ``text_col`` as text columns, null unless it is one object.
 
-    Arrays are rendered from the VARIANT, which keeps element order and writes characters
-    outside the Basic Multilingual Plane as themselves; other members come from the text
-    parse, which keeps object members in their original order.
+    Strings, numbers and booleans come from the VARIANT; so do arrays, which it keeps in
+    order and renders compactly with characters outside the Basic Multilingual Plane as
+    themselves. Objects are rendered by a text parse, which keeps member order; it runs only
+    for rows holding an object member.
     """
     base = [_q(c) for c in df.columns]
-    staged = df.selectExpr(*base, f"try_parse_json({_q(text_col)}) AS _v",
-                           f"from_json({_q(text_col)}, '{_ddl(names)}') AS _t")
+    text = _q(text_col)
+    staged = df.selectExpr(*base, f"{text} AS _text", f"try_parse_json({text}) AS _v")
     staged = staged.selectExpr(
-        *base, "_t", "coalesce(startswith(schema_of_variant(_v), 'OBJECT'), false) AS _obj",
+        *base, "_text", f"{_object_test('_text', '_v')} AS _obj",
         *[f"variant_get(_v, {_sql_path(n)}, 'variant') AS _m{i}" for i, n in enumerate(names)])
+    staged = staged.selectExpr(
+        *base, "_text", "_obj", *[f"_m{i}" for i in range(len(names))],
+        *[f"schema_of_variant(_m{i}) AS _s{i}" for i in range(len(names))])
     cols = []
     for i, n in enumerate(names):
-        array = f"coalesce(startswith(schema_of_variant(_m{i}), 'ARRAY'), false)"
-        cols.append(f"CASE WHEN _obj THEN (CASE WHEN {array} THEN to_json(_m{i}) ELSE _t.{_q(n)} END) END AS {_q(n)}")
+        m, t = f"_m{i}", f"_s{i}"
+        obj = f"from_json(_text, '{_ddl([n])}').{_q(n)}"
+        value = (f"CASE WHEN {m} IS NULL OR is_variant_null({m}) THEN NULL "
+                 f"WHEN startswith({t}, 'OBJECT') THEN {obj} "
+                 f"WHEN startswith({t}, 'ARRAY') THEN to_json({m}) "
+                 f"ELSE try_variant_get({m}, '$', 'string') END")
+        cols.append(f"CASE WHEN _obj THEN {value} END AS {_q(n)}")
     return fence(staged.selectExpr(*base, *cols))
 
 
+def _object_test(text: str, variant: str) -> str:
+    """SQL: whether ``text``, strictly parsed as ``variant``, is one JSON object.
+
+    Strict JSON whose first character after white space is ``{`` is an object, so the test
+    is an anchored look at one character rather than a walk over the parsed value.
+    """
+    return f"({variant} IS NOT NULL AND {text} RLIKE '^[ \\t\\r\\n]*[{{]')"
+
+
 def fence(df: DataFrame) -> DataFrame:
     """Return ``df`` unchanged, but computed once below any later filter.
 

@@ -109,7 +109,8 @@ def test_utf8_decoding(spark):
 def test_one_parse_and_no_python(spark):
     df = spark.createDataFrame([(body(),)], "body string")
     plan = judge_pins(df, "body").filter("accepted AND index > 3")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("tryparsejson") + plan.count("try_parse_json") <= 1
+    assert plan.lower().count("parsejson(") == 1
+    assert "from_json(" not in plan.lower()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
