@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.payload import judge_pins
+from tessera.operators import ingest as I
 from tessera.operators import keyed as K
 from tessera.operators import topic as T
 from tessera.operators.records import to_message_value
@@ -153,6 +154,12 @@ def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
+def retried_requests(spark: SparkSession, tables_dir: str, window_seconds: int = 60) -> DataFrame:
+    """Requests repeating an earlier request's exact body within ``window_seconds``, as
+    client retries do, with the request they repeat and the gap in milliseconds."""
+    return I.retried_requests(requests(spark, tables_dir), window_seconds)
+
+
 def publish_requests(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split judged requests into published messages and quarantined requests."""
     published = to_message_value(judged.filter(F.col("accepted"))).select(

@@ -290,7 +290,19 @@ SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE good) AS written,
 FROM g GROUP BY ROLLUP (file_name)
 """
 
+# Requests whose exact body the previous same-body request posted at most 60 s before.
+RETRIED_REQUESTS = """
+WITH p AS (
+  SELECT request_id, epoch_us(received_at) AS us,
+         lag(request_id) OVER (PARTITION BY body ORDER BY received_at, request_id) AS previous_id,
+         lag(epoch_us(received_at)) OVER (PARTITION BY body ORDER BY received_at, request_id) AS prev_us
+  FROM pin_requests)
+SELECT request_id, previous_id, (us - prev_us) // 1000 AS gap_ms
+FROM p WHERE previous_id IS NOT NULL AND us - prev_us <= 60 * 1000000
+"""
+
 QUERIES = {
+    "retried_requests": RETRIED_REQUESTS,
     "duplicate_deliveries": DUPLICATE_DELIVERIES,
     "offset_gaps": OFFSET_GAPS,
     "late_messages": LATE_MESSAGES,
