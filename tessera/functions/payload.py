@@ -175,17 +175,17 @@ def pin_texts(df: DataFrame, text_col: str, names: Sequence[str] = PIN_FIELDS) -
     """
     base = [_q(c) for c in df.columns]
     text = _q(text_col)
-    staged = df.selectExpr(*base, f"{text} AS _text", f"try_parse_json({text}) AS _v")
+    staged = df.selectExpr(*base, f"try_parse_json({text}) AS _v")
     staged = staged.selectExpr(
-        *base, "_text", f"{_object_test('_text', '_v')} AS _obj",
+        *base, f"{_object_test(text, '_v')} AS _obj",
         *[f"variant_get(_v, {_sql_path(n)}, 'variant') AS _m{i}" for i, n in enumerate(names)])
     staged = staged.selectExpr(
-        *base, "_text", "_obj", *[f"_m{i}" for i in range(len(names))],
+        *base, "_obj", *[f"_m{i}" for i in range(len(names))],
         *[f"schema_of_variant(_m{i}) AS _s{i}" for i in range(len(names))])
     cols = []
     for i, n in enumerate(names):
         m, t = f"_m{i}", f"_s{i}"
-        obj = f"from_json(_text, '{_ddl([n])}').{_q(n)}"
+        obj = f"from_json({text}, '{_ddl([n])}').{_q(n)}"
         value = (f"CASE WHEN {m} IS NULL OR is_variant_null({m}) THEN NULL "
                  f"WHEN startswith({t}, 'OBJECT') THEN {obj} "
                  f"WHEN startswith({t}, 'ARRAY') THEN to_json({m}) "

@@ -118,3 +118,10 @@ def test_member_names_with_quotes(spark):
     df = spark.createDataFrame([("{\"it's\": \"yes\", \"a`b\": 2, \"x\": 1}",)], "t string")
     row = pin_texts(df, "t", ["it's", "a`b", "missing"]).first()
     assert (row["it's"], row["a`b"], row["missing"]) == ("yes", "2", None)
+
+
+def test_members_of_a_column_named_like_a_stage(spark):
+    # Callers may name their text column anything, including the names used inside.
+    df = spark.createDataFrame([("{\"unique_id\": \"u1\"}",), ("[1]",)], "_text string")
+    got = [r["unique_id"] for r in pin_texts(df, "_text", names=["unique_id"]).collect()]
+    assert sorted(got, key=lambda v: (v is None, v)) == ["u1", None]
