@@ -9,6 +9,8 @@ key equals the line exactly; empty lines name nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,20 +38,23 @@ def first_objects(objects: DataFrame, prefix: str, n: int | None = 100) -> DataF
     return first_rows(keys, ["object_key"], n, out_col="pos").select("pos", "object_key")
 
 
-def object_lines(objects: DataFrame) -> DataFrame:
-    """One row per non-empty line of each body: object_key, line (1-based) and text.
+def object_lines(objects: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per non-empty line of each body: object_key, ``keep``, line (1-based), text.
 
-    One trailing carriage return is removed from each line before the emptiness test.
+    ``keep`` names listing columns, such as last_modified, carried onto every line so that
+    later steps need no join back to the listing. One trailing carriage return is removed
+    from each line before the emptiness test.
     """
-    lines = objects.select("object_key", F.posexplode(F.split(F.col("body"), "\n", -1)).alias("_i", "_raw"))
+    lines = objects.select("object_key", *keep,
+                           F.posexplode(F.split(F.col("body"), "\n", -1)).alias("_i", "_raw"))
     text = F.regexp_replace(F.col("_raw"), "\r$", "")
-    return lines.select("object_key", (F.col("_i") + 1).cast("bigint").alias("line"),
+    return lines.select("object_key", *keep, (F.col("_i") + 1).cast("bigint").alias("line"),
                         text.alias("text")).filter(F.col("text") != "")
 
 
-def judge_lines(objects: DataFrame) -> DataFrame:
+def judge_lines(objects: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every record line of the bodies with the verdict of :func:`judge_pins`."""
-    return judge_pins(object_lines(objects), "text")
+    return judge_pins(object_lines(objects, keep), "text")
 
 
 def load_json_objects(objects: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
@@ -132,12 +137,12 @@ def listing_at(objects: DataFrame, prefix: str, listed_at) -> DataFrame:
     return under_prefix(objects, prefix).filter(F.col("last_modified") <= F.lit(listed_at))
 
 
-def latest_records(records: DataFrame, objects: DataFrame) -> DataFrame:
+def latest_records(records: DataFrame) -> DataFrame:
     """The winning accepted record per unique_id: latest last_modified, then greatest
-    object_key, then last line. A grouped max, so a hot pin is reduced map-side."""
-    dated = records.join(objects.select("object_key", "last_modified"), "object_key")
+    object_key, then last line. ``records`` carry their object's last_modified (see
+    :func:`object_lines`). A grouped max, so a hot pin is reduced map-side."""
     fields = [f for f in PIN_FIELDS if f != "unique_id"]
-    best = dated.groupBy("unique_id").agg(
+    best = records.groupBy("unique_id").agg(
         F.max(F.struct("last_modified", "object_key", "line", *fields)).alias("w"))
     return best.select("unique_id", *[F.col(f"w.{f}").alias(f) for f in fields])
 

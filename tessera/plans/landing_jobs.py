@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators import landing as L
 from tessera.operators import topic as T
-from tessera.operators.keyed import map_columns
 from tessera.operators.ordering import with_positions
 from tessera.operators.records import union_sources
 from tessera.session import read_table, run_dir
@@ -113,16 +112,3 @@ def archive_completeness(spark: SparkSession, tables_dir: str, prefix: str = ARC
         F.coalesce("landing_records", F.lit(0)).alias("landing_records"),
     )
     return both.filter(F.col("topic_records") != F.col("landing_records"))
-
-
-def keyed_after_load(records: DataFrame, listing: DataFrame, stored_cells: DataFrame) -> DataFrame:
-    """The wide keyed table after upserting loaded records into the stored cells.
-
-    Keys loaded now take all nine values from their latest record; other stored keys keep
-    their current cells.
-    """
-    from tessera.operators.keyed import wide_view
-
-    loaded = map_columns(L.latest_records(records, listing))
-    stored = wide_view(stored_cells).join(loaded.select("row_key"), "row_key", "left_anti")
-    return stored.unionByName(loaded)
