@@ -70,17 +70,21 @@ def write_batch(df: DataFrame, table_root: str, batch_id: int, fmt: str = "parqu
     return path
 
 
-def batch_ids_committed(spark: SparkSession, table_root: str) -> set[int]:
-    """Batch ids whose folder under ``table_root`` is complete."""
+def batch_ids_committed(spark: SparkSession, table_root: str, prefix: str = "batch_id=",
+                        above: int = -1) -> set[int]:
+    """Ids greater than ``above`` whose ``<prefix><id>`` folder under ``table_root`` is
+    complete. One listing of the root; the completion marker is checked only for ids above
+    ``above``."""
     fs, root, jvm = _fs(spark, table_root)
     if not fs.exists(root):
         return set()
     done = set()
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath().toString() + "/_SUCCESS")):
-                done.add(int(name.split("=", 1)[1]))
+        if st.isDirectory() and name.startswith(prefix):
+            i = int(name[len(prefix):])
+            if i > above and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath().toString() + "/_SUCCESS")):
+                done.add(i)
     return done
 
 

@@ -91,3 +91,26 @@ def test_archive_resumes_without_repeats(spark, sf001):
     good, bad = S.archive_lines(T.distinct_messages(msgs))
     assert got.count() == good.count()
     assert S.read_quarantine(spark, out).count() == bad.count()
+
+
+def test_repeats_are_dropped_across_range_indexes(spark, monkeypatch):
+    from tessera.streaming import runner
+
+    monkeypatch.setattr(runner, "RANGE_INDEX_EVERY", 2)
+    ledger = os.path.join(tempfile.mkdtemp(prefix="tessera-ledger-"), "ids")
+    # Each batch holds offsets 10*b .. 10*b+9 of two partitions, repeats the first offsets of
+    # every earlier batch, and has one id twice within itself.
+    delivered = []
+    for b in range(7):
+        rows = [("t", p, 10 * b + k) for p in (0, 1) for k in range(10)]
+        rows += [("t", 0, 10 * e) for e in range(b)] + [("t", 1, 10 * b)]
+        batch = spark.createDataFrame(rows, "topic string, partition int, offset bigint")
+        fresh = runner.first_deliveries(batch, ledger, b)
+        delivered += [tuple(r) for r in fresh.collect()]
+        runner.record_deliveries(fresh, ledger, b)
+        # A replayed batch sees the same index and keeps the same rows.
+        again = runner.first_deliveries(batch, ledger, b)
+        assert again.join(fresh, ["topic", "partition", "offset"], "left_anti").count() == 0
+    assert sorted(delivered) == sorted({("t", p, o) for p in (0, 1) for o in range(70)})
+    indexes = sorted(n for n in os.listdir(ledger + "_ranges") if n.startswith("index_upto="))
+    assert indexes == ["index_upto=000000000001", "index_upto=000000000003", "index_upto=000000000005"]
