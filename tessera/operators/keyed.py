@@ -50,9 +50,15 @@ def scan_cells(cells: DataFrame, start: str | None = None, stop: str | None = No
 
 
 def get_rows(cells: DataFrame, gets: DataFrame) -> DataFrame:
-    """Every current cell of each requested row key, answered per get."""
-    current = current_cells(cells)
+    """Every current cell of each requested row key, answered per get.
+
+    The cells are first cut to the requested keys, so only their versions are aggregated;
+    a small key list is broadcast by the planner, on measured size, making the cut a
+    filter in each scan task, before the partial aggregate.
+    """
     wanted = gets.select("get_id", "row_key")
+    keys = wanted.select("row_key").distinct()
+    current = current_cells(cells.join(keys, "row_key", "left_semi"))
     return wanted.join(current, "row_key").select("get_id", *CELL_COLUMNS)
 
 
