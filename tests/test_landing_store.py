@@ -126,3 +126,22 @@ def test_incremental_load_resumes_and_matches_the_daily_load(spark):
     assert present(root) == set()
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).collect()
     assert [r["text"] for r in quarantined] == ["not json"]
+
+
+def test_keys_leaving_the_root_are_never_touched(spark):
+    from tessera.sinks.objects import delete_objects
+
+    outer = tempfile.mkdtemp(prefix="tessera-outer-")
+    root = os.path.join(outer, "store")
+    os.makedirs(os.path.join(root, "a"))
+    for path in (os.path.join(outer, "keep.json"), os.path.join(root, "a", "x.json")):
+        with open(path, "w") as fh:
+            fh.write("{}")
+    # Made-up keys: one ordinary, the others reaching outside the store or malformed.
+    keys = spark.createDataFrame([("a/x.json",), ("../keep.json",), ("a/../../keep.json",), ("/etc/hosts",), ("a//x.json",)],
+                                 "object_key string")
+    done = {r["object_key"]: r["done"] for r in delete_objects(keys, root).collect()}
+    assert done == {"a/x.json": True, "../keep.json": False, "a/../../keep.json": False, "/etc/hosts": False,
+                    "a//x.json": False}
+    assert os.path.exists(os.path.join(outer, "keep.json"))
+    assert not os.path.exists(os.path.join(root, "a", "x.json"))
