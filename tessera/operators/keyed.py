@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import max_before, with_positions
@@ -219,9 +219,21 @@ def cell_changes(cells: DataFrame, t1_ms: int, t2_ms: int) -> DataFrame:
 
 
 def prune_versions(cells: DataFrame, keep: int = 3) -> DataFrame:
-    """The newest ``keep`` distinct versions of each cell, with their rank."""
-    ranked = with_positions(distinct_cells(cells), [F.col("version").desc(), F.col("value").desc()],
-                            out_col="rank", start=1, groups=list(CELL_KEY))
+    """The newest ``keep`` distinct versions of each cell, with their rank.
+
+    Up to Spark's window group limit threshold, ``row_number() <= keep`` is planned with a
+    partial limit before the shuffle: each task passes on at most ``keep`` versions per
+    cell, so a cell with very many versions is cut down map-side, like a partial aggregate.
+    Beyond it the ranks come from range partitions and per-partition offsets.
+    """
+    newest_first = [F.col("version").desc(), F.col("value").desc()]
+    distinct = distinct_cells(cells)
+    threshold = int(cells.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if 0 < keep <= threshold:
+        w = Window.partitionBy(*CELL_KEY).orderBy(*newest_first)
+        ranked = distinct.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    else:
+        ranked = with_positions(distinct, newest_first, out_col="rank", start=1, groups=list(CELL_KEY))
     return ranked.filter(F.col("rank") <= keep).select(*CELL_KEY, "rank", "version", "value")
 
 

@@ -69,3 +69,22 @@ def test_mutations_match_brute_force(spark):
 def test_current_cells_prefer_greatest_value_at_one_version(spark):
     c = spark.createDataFrame([("k", "cf", "t", 5, "a"), ("k", "cf", "t", 5, "b"), ("k", "cf", "t", 4, "z")], CELLS)
     assert [tuple(r) for r in K.current_cells(c).collect()] == [("k", "cf", "t", 5, "b")]
+
+
+def test_prune_versions_both_plans_match_brute_force(spark):
+    from tessera.operators.keyed import prune_versions
+
+    rows = [("hot", "cf", "t", v % 40, f"v{v % 7}") for v in range(300)]      # many versions, repeats
+    rows += [("k", "cf", "t", 5, "a"), ("k", "cf", "t", 5, "b"), ("k", "cf", "t", 5, "b"), ("k", "cf", "u", 1, "")]
+    cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, version bigint, value string")
+    expected = set()
+    for key in {r[:3] for r in rows}:
+        versions = sorted({r[3:] for r in rows if r[:3] == key}, reverse=True)
+        expected |= {(*key, i + 1, v, val) for i, (v, val) in enumerate(versions[:3])}
+    got = {tuple(r) for r in prune_versions(cells, 3).collect()}
+    assert got == expected
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "2")
+    try:
+        assert {tuple(r) for r in prune_versions(cells, 3).collect()} == expected
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
