@@ -92,11 +92,13 @@ def reconcile_landing_vs_manifest(spark: SparkSession, tables_dir: str) -> DataF
 def write_manifest(spark: SparkSession, tables_dir: str, run_id: str = "run-test", prefix: str = LOAD_PREFIX,
                    listed_at: dt.datetime = LISTED_AT, out_root: str | None = None) -> DataFrame:
     """Write the manifest of the objects a run lists (keys under the prefix modified by
-    the listing instant), partitioned by run, and return it read back."""
+    the listing instant), partitioned by run, and return it read back. Manifests of other
+    runs under the same ``out_root`` are kept."""
     listing = L.listing_at(objects(spark, tables_dir), prefix, listed_at)
     entries = listing.select(F.lit(run_id).alias("run_id"), "object_key").distinct()
     root = out_root or run_dir(spark, "manifests")
-    entries.write.mode("overwrite").partitionBy("run_id").parquet(root)
+    # Only this run's partition is replaced (a rerun of the run); other runs' manifests stay.
+    entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(root)
     return spark.read.parquet(root).filter(F.col("run_id") == run_id).select("run_id", "object_key")
 
 

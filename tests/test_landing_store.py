@@ -8,6 +8,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tessera.plans import landing_store
 from tessera.sinks.objects import write_objects
 from tessera.sources import read_objects
@@ -145,3 +147,14 @@ def test_keys_leaving_the_root_are_never_touched(spark):
                     "a//x.json": False}
     assert os.path.exists(os.path.join(outer, "keep.json"))
     assert not os.path.exists(os.path.join(root, "a", "x.json"))
+
+
+def test_manifests_of_other_runs_are_kept(spark, sf001, scratch):
+    from tessera.plans import landing_jobs
+
+    root = os.path.join(scratch, "manifests")
+    first = landing_jobs.write_manifest(spark, sf001, run_id="run-a", out_root=root).count()
+    landing_jobs.write_manifest(spark, sf001, run_id="run-b", out_root=root).count()
+    again = landing_jobs.write_manifest(spark, sf001, run_id="run-a", out_root=root).count()
+    runs = {r["run_id"]: r["n"] for r in spark.read.parquet(root).groupBy("run_id").agg(F.count("*").alias("n")).collect()}
+    assert first == again > 0 and runs == {"run-a": first, "run-b": first}
