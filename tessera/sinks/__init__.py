@@ -3,13 +3,16 @@
 Tables are Parquet folders. A table that is replaced as a whole is written as a new
 snapshot folder, and a snapshot counts only once its ``_SUCCESS`` marker exists, so
 readers never see a half-written table. Micro-batch outputs go to one folder per batch id,
-overwritten on replay, so a replayed batch lands exactly once.
+overwritten on replay, so a replayed batch lands exactly once. A table merged from its
+batches (latest row per key, running counts) is compacted every ``COMPACT_EVERY`` batches
+into one base folder, so reading it costs one base plus the batches since.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,3 +98,44 @@ def read_batches(spark: SparkSession, table_root: str, schema, fmt: str = "parqu
         return spark.createDataFrame([], schema)
     paths = [f"{table_root.rstrip('/')}/batch_id={i:012d}" for i in ids]
     return spark.read.schema(schema).format(fmt).load(paths)
+
+
+# Batches between two merged bases of a table kept as per-batch deltas.
+COMPACT_EVERY = 256
+_BASE_PREFIX = "base_upto="
+
+
+def read_merged(spark: SparkSession, table_root: str, schema, merge: Callable[[DataFrame], DataFrame],
+                before: int | None = None) -> DataFrame:
+    """``merge`` over the newest complete base and the delta batches written after it.
+
+    ``merge`` must give the same rows when applied again to its own output unioned with
+    more deltas (a grouped max or sum does). With ``before``, only bases and batches below
+    that batch id count.
+    """
+    root = table_root.rstrip("/")
+    bases = [i for i in batch_ids_committed(spark, root, _BASE_PREFIX) if before is None or i < before]
+    upto = max(bases, default=-1)
+    ids = sorted(i for i in batch_ids_committed(spark, root, above=upto) if before is None or i < before)
+    paths = [f"{root}/batch_id={i:012d}" for i in ids]
+    if upto >= 0:
+        paths.append(f"{root}/{_BASE_PREFIX}{upto:012d}")
+    if not paths:
+        return merge(spark.createDataFrame([], schema))
+    return merge(spark.read.schema(schema).parquet(*paths))
+
+
+def compact_batches(spark: SparkSession, table_root: str, schema, merge: Callable[[DataFrame], DataFrame],
+                    batch_id: int, every: int | None = None) -> None:
+    """Before batch ``batch_id`` writes its delta, merge the table so far into a new base
+    when ``batch_id`` is a multiple of ``every``. Batches run one after another, so the
+    base holds exactly the batches below ``batch_id``; a replay finds it complete and
+    leaves it."""
+    every = every or COMPACT_EVERY
+    if batch_id <= 0 or batch_id % every:
+        return
+    root = table_root.rstrip("/")
+    if batch_id - 1 in batch_ids_committed(spark, root, _BASE_PREFIX, above=batch_id - 2):
+        return
+    merged = read_merged(spark, root, schema, merge, before=batch_id)
+    merged.write.mode("overwrite").parquet(f"{root}/{_BASE_PREFIX}{batch_id - 1:012d}")

@@ -17,7 +17,7 @@ from tessera.functions.payload import is_json_object, judge_pins, pin_texts, str
 from tessera.operators import keyed as K
 from tessera.operators import topic as TOP
 from tessera.schema import APPEND_TABLE_COLUMNS, ENVELOPE_STRUCT, PIN_FIELDS, PIN_TYPES
-from tessera.sinks import read_batches, write_batch
+from tessera.sinks import compact_batches, read_batches, read_merged, write_batch
 from tessera.streaming.runner import once_per_message, persisted, run_to_end
 
 ENVELOPE = [f.name for f in ENVELOPE_STRUCT.fields]
@@ -177,14 +177,14 @@ def stream_latest_per_key(stream: DataFrame, out: str) -> None:
     all deltas, so a late message never replaces a newer one, whatever the batch order.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        compact_batches(batch.sparkSession, f"{out}/latest", _LATEST_SCHEMA, _winners, batch_id)
         write_batch(batch_winners(batch), f"{out}/latest", batch_id)
 
     run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "latest_per_key")
 
 
 def read_latest(spark: SparkSession, out: str) -> DataFrame:
-    deltas = read_batches(spark, f"{out}/latest", _LATEST_SCHEMA)
-    return _winners(deltas)
+    return read_merged(spark, f"{out}/latest", _LATEST_SCHEMA, _winners)
 
 
 # Windowed counts --------------------------------------------------------------------------
@@ -201,13 +201,19 @@ def stream_category_counts_hourly(stream: DataFrame, out: str) -> None:
         per = judged.filter(F.col("accepted")).groupBy(
             TOP.utc_floor("timestamp", 3_600_000_000).alias("window_start"), "category", "unique_id"
         ).agg(F.count(F.lit(1)).alias("messages"))
+        compact_batches(batch.sparkSession, f"{out}/hourly", _HOURLY_SCHEMA, _merge_hourly, batch_id)
         write_batch(per, f"{out}/hourly", batch_id)
 
     run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "hourly_counts")
 
 
+def _merge_hourly(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_start", "category", "unique_id").agg(
+        F.sum("messages").cast("bigint").alias("messages"))
+
+
 def read_category_counts_hourly(spark: SparkSession, out: str) -> DataFrame:
-    parts = read_batches(spark, f"{out}/hourly", _HOURLY_SCHEMA)
+    parts = read_merged(spark, f"{out}/hourly", _HOURLY_SCHEMA, _merge_hourly)
     return parts.groupBy("window_start", "category").agg(
         F.sum("messages").cast("bigint").alias("messages"), F.count_distinct("unique_id").alias("pins"))
 
@@ -215,17 +221,21 @@ def read_category_counts_hourly(spark: SparkSession, out: str) -> DataFrame:
 def stream_throughput(stream: DataFrame, out: str) -> None:
     """Per batch, messages and payload bytes per (topic, partition, UTC minute)."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        compact_batches(batch.sparkSession, f"{out}/throughput", _MINUTE_SCHEMA, _merge_throughput, batch_id)
         write_batch(TOP.throughput_per_minute(batch), f"{out}/throughput", batch_id)
 
     run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "throughput")
 
 
-def read_throughput(spark: SparkSession, out: str) -> DataFrame:
-    parts = read_batches(spark, f"{out}/throughput", _MINUTE_SCHEMA)
+def _merge_throughput(parts: DataFrame) -> DataFrame:
     return parts.groupBy("topic", "partition", "minute_start").agg(
         F.sum("messages").cast("bigint").alias("messages"), F.sum("bytes").cast("bigint").alias("bytes"))
 
 
+def read_throughput(spark: SparkSession, out: str) -> DataFrame:
+    return read_merged(spark, f"{out}/throughput", _MINUTE_SCHEMA, _merge_throughput)
+
+
 # Fan-out: one topic, two independent sinks ----------------------------------------------------
 
 def keyed_sink(stream: DataFrame, out: str) -> None:

@@ -102,9 +102,13 @@ def test_daily_load_rerun_after_a_stop_loses_and_repeats_nothing(spark):
     assert [r[0] for r in first] == ["u1", "u2", "u3"]
 
 
-def test_incremental_load_resumes_and_matches_the_daily_load(spark):
+def test_incremental_load_resumes_and_matches_the_daily_load(spark, monkeypatch):
+    import tessera.sinks as sinks
     from tessera.streaming import landing_streams
 
+    # Merge the keyed deltas every two batches, so the read combines a base with later deltas.
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+
     early = [("pin_archive_V2/pin_data_1.json", pin("u1", "first") + "\n" + pin("u2", "x")),
              ("pin_archive_V2/pin_data_2.json", pin("u1", "second"))]
     late = [("pin_archive_V2/pin_data_10.json", pin("u2", "y") + "\nnot json"),
@@ -125,6 +129,7 @@ def test_incremental_load_resumes_and_matches_the_daily_load(spark):
     run()
     got = {r["row_key"]: r["title"] for r in landing_streams.read_keyed_table(spark, out, cells).collect()}
     assert got == {"u1": "second", "u2": "y", "u4": "z", "u9": "kept"}
+    assert "base_upto=000000000001" in os.listdir(os.path.join(out, "keyed_deltas"))
     assert present(root) == set()
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).collect()
     assert [r["text"] for r in quarantined] == ["not json"]

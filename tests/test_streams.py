@@ -114,3 +114,26 @@ def test_repeats_are_dropped_across_range_indexes(spark, monkeypatch):
     assert sorted(delivered) == sorted({("t", p, o) for p in (0, 1) for o in range(70)})
     indexes = sorted(n for n in os.listdir(ledger + "_ranges") if n.startswith("index_upto="))
     assert indexes == ["index_upto=000000000001", "index_upto=000000000003", "index_upto=000000000005"]
+
+
+def test_merged_tables_survive_compaction(spark, sf001, monkeypatch):
+    import tessera.sinks as sinks
+
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+    msgs, files = split_capture(spark, sf001, parts=5)
+    live = tempfile.mkdtemp(prefix="tessera-live-")
+    out = tempfile.mkdtemp(prefix="tessera-out-")
+    for chunk in files:
+        arrive(chunk, live)
+        S.stream_latest_per_key(stream_from(spark, live), f"{out}/latest")
+        S.stream_category_counts_hourly(stream_from(spark, live), f"{out}/hourly")
+        S.stream_throughput(stream_from(spark, live), f"{out}/throughput")
+    bases = sorted(n for n in os.listdir(f"{out}/latest/latest") if n.startswith("base_upto="))
+    assert bases == ["base_upto=000000000001", "base_upto=000000000003"]
+    assert sorted(map(tuple, S.read_latest(spark, f"{out}/latest").collect())) == \
+        sorted(map(tuple, T.latest_per_key(msgs).collect()))
+    expected = T.category_counts_hourly(T.accepted_messages(msgs, ["category", "unique_id"]))
+    assert sorted(map(tuple, S.read_category_counts_hourly(spark, f"{out}/hourly").collect())) == \
+        sorted(map(tuple, expected.collect()))
+    assert sorted(map(tuple, S.read_throughput(spark, f"{out}/throughput").collect())) == \
+        sorted(map(tuple, T.throughput_per_minute(msgs).collect()))
