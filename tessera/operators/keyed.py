@@ -210,12 +210,57 @@ def cells_as_of(cells: DataFrame, as_of_ms: int) -> DataFrame:
     return current_cells(cells.filter(F.col("version") <= F.lit(as_of_ms)))
 
 
+def _newest_by(t_ms: int) -> Column:
+    """Aggregate: the newest (version, value) not later than ``t_ms``, null if none."""
+    return F.max(F.when(F.col("version") <= F.lit(t_ms), F.struct("version", "value")))
+
+
+def _differs(before: str, after: str) -> Column:
+    """Whether two (version, value) winners differ in value or in presence."""
+    b, a = F.col(before), F.col(after)
+    return ~F.col(f"{before}.value").eqNullSafe(F.col(f"{after}.value")) | (b.isNull() != a.isNull())
+
+
 def cell_changes(cells: DataFrame, t1_ms: int, t2_ms: int) -> DataFrame:
-    """Cells whose value at ``t2_ms`` differs from that at ``t1_ms``; absence is a value."""
-    before = cells_as_of(cells, t1_ms).select(*CELL_KEY, F.col("value").alias("before"))
-    after = cells_as_of(cells, t2_ms).select(*CELL_KEY, F.col("value").alias("after"))
-    both = before.join(after, list(CELL_KEY), "full_outer")
-    return both.filter(~F.col("before").eqNullSafe(F.col("after"))).select(*CELL_KEY, "before", "after")
+    """Cells whose value at ``t2_ms`` differs from that at ``t1_ms``; absence is a value.
+
+    Both instants come from one grouped aggregate with a conditional max for each, so
+    the table is scanned once and shuffled once, already reduced in each task.
+    """
+    both = (cells.filter(F.col("version") <= F.lit(max(t1_ms, t2_ms)))
+            .groupBy(*CELL_KEY).agg(_newest_by(t1_ms).alias("_b"), _newest_by(t2_ms).alias("_a")))
+    return both.filter(_differs("_b", "_a")).select(
+        *CELL_KEY, F.col("_b.value").alias("before"), F.col("_a.value").alias("after"))
+
+
+def wide_changes(cells: DataFrame, t1_ms: int, t2_ms: int, family: str = KEYED_FAMILY,
+                 qualifiers: Sequence[str] = KEYED_QUALIFIERS) -> DataFrame:
+    """Row keys whose wide row (``qualifiers`` of ``family``) differs between the store as
+    it stood at ``t1_ms`` and at ``t2_ms``: status 'added', 'removed' or 'changed', and the
+    changed columns in name order.
+
+    One grouped aggregate per row key holds, for every qualifier, its winner at each
+    instant, so the table is scanned once and shuffled once; a row with very many
+    versions is reduced in each task before the shuffle.
+    """
+    picked = cells.filter((F.col("family") == family) & F.col("qualifier").isin(*qualifiers)
+                          & (F.col("version") <= F.lit(max(t1_ms, t2_ms))))
+    aggs = []
+    for i, q in enumerate(qualifiers):
+        here = picked["qualifier"] == q
+        for tag, t in (("b", t1_ms), ("a", t2_ms)):
+            winner = F.max(F.when(here & (F.col("version") <= F.lit(t)), F.struct("version", "value")))
+            aggs.append(winner.alias(f"_{tag}{i}"))
+    rows = picked.groupBy("row_key").agg(*aggs)
+    order = sorted(range(len(qualifiers)), key=lambda i: qualifiers[i])
+    changed = F.filter(F.array(*[F.when(_differs(f"_b{i}", f"_a{i}"), F.lit(qualifiers[i])) for i in order]),
+                       lambda x: x.isNotNull())
+    had = F.greatest(*[F.col(f"_b{i}").isNotNull() for i in range(len(qualifiers))])
+    has = F.greatest(*[F.col(f"_a{i}").isNotNull() for i in range(len(qualifiers))])
+    status = (F.when(~had, F.lit("added")).when(~has, F.lit("removed"))
+              .when(F.size(changed) > 0, F.lit("changed")))
+    out = rows.select("row_key", status.alias("status"), changed.alias("changed_columns"))
+    return out.filter(F.col("status").isNotNull())
 
 
 def prune_versions(cells: DataFrame, keep: int = 3) -> DataFrame:

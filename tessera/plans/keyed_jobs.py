@@ -66,6 +66,13 @@ def cell_changes_between(spark: SparkSession, tables_dir: str, t1_ms: int = CHAN
     return K.cell_changes(cells(spark, tables_dir), t1_ms, t2_ms)
 
 
+def keyed_table_snapshot_diff(spark: SparkSession, tables_dir: str, t1_ms: int = CHANGES_FROM_MS,
+                              t2_ms: int = CHANGES_TO_MS) -> DataFrame:
+    """Pins whose wide row was added, removed or changed between two instants, with the
+    changed columns: an audit of what the loads in between did to the keyed table."""
+    return K.wide_changes(cells(spark, tables_dir), t1_ms, t2_ms)
+
+
 def _mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MUTATIONS)
 

@@ -147,6 +147,25 @@ FROM a FULL OUTER JOIN b USING (row_key, family, qualifier)
 WHERE a.value IS DISTINCT FROM b.value OR (a.row_key IS NULL) <> (b.row_key IS NULL)
 """
 
+# Wide rows (the nine cf qualifiers) added, removed or changed between 2026-03-09 and
+# 2026-03-23, with the changed columns in name order.
+_WIDE_QUALIFIERS = ("'category', 'title', 'followers_count', 'index', 'tag_list', 'description', "
+                    "'downloaded', 'is_image_or_video', 'image_src'")
+KEYED_TABLE_SNAPSHOT_DIFF = f"""
+WITH b AS (SELECT * FROM ({_as_of(1773014400000)}) WHERE family = 'cf' AND qualifier IN ({_WIDE_QUALIFIERS})),
+a AS (SELECT * FROM ({_as_of(1774224000000)}) WHERE family = 'cf' AND qualifier IN ({_WIDE_QUALIFIERS})),
+j AS (SELECT row_key, qualifier, b.value AS bv, a.value AS av,
+             b.version IS NOT NULL AS hb, a.version IS NOT NULL AS ha
+      FROM b FULL OUTER JOIN a USING (row_key, family, qualifier)),
+r AS (SELECT row_key, bool_or(hb) AS had, bool_or(ha) AS has,
+             list_sort(list(qualifier) FILTER (WHERE hb <> ha OR bv IS DISTINCT FROM av)) AS changed
+      FROM j GROUP BY row_key)
+SELECT row_key,
+       CASE WHEN NOT had THEN 'added' WHEN NOT has THEN 'removed' ELSE 'changed' END AS status,
+       changed AS changed_columns
+FROM r WHERE NOT had OR NOT has OR len(changed) > 0
+"""
+
 _OPS = """
 ops AS (
   SELECT mutation_id, regexp_matches(trim(op), '^(?i)put$') AS is_put,
@@ -319,6 +338,7 @@ QUERIES = {
     "prune_cell_versions": PRUNE_CELL_VERSIONS,
     "cells_as_of_time": CELLS_AS_OF_TIME,
     "cell_changes_between": CELL_CHANGES_BETWEEN,
+    "keyed_table_snapshot_diff": KEYED_TABLE_SNAPSHOT_DIFF,
     "delete_cells": DELETE_CELLS,
     "delete_rows": DELETE_ROWS,
     "put_cells": PUT_CELLS,

@@ -88,3 +88,44 @@ def test_prune_versions_both_plans_match_brute_force(spark):
         assert {tuple(r) for r in prune_versions(cells, 3).collect()} == expected
     finally:
         spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+
+
+def test_wide_changes_against_brute_force(spark):
+    from tessera.operators.keyed import cell_changes, wide_changes
+
+    rows = [
+        ("a", "cf", "title", 5, "x"), ("a", "cf", "title", 15, "y"),          # changed
+        ("b", "cf", "title", 5, "x"), ("b", "cf", "title", 15, "x"),          # same value again
+        ("c", "cf", "category", 15, "new"),                                   # added
+        ("d", "cf", "title", 5, "p"), ("d", "cf", "title", 5, "q"),           # tie at one version
+        ("d", "cf", "category", 12, ""),                                      # empty value appears
+        ("e", "meta", "title", 12, "m"), ("e", "cf", "colour", 12, "red"),    # not wide columns
+        ("f", "cf", "title", 30, "late"),                                     # after both instants
+    ]
+    cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, version bigint, value string")
+    wide = ("category", "title")
+
+    def as_of(t):
+        best = {}
+        for k, fam, q, v, val in rows:
+            if fam == "cf" and q in wide and v <= t:
+                best[(k, q)] = max(best.get((k, q), (v, val)), (v, val))
+        return {kq: vv[1] for kq, vv in best.items()}
+
+    for t1, t2 in ((10, 20), (20, 10)):
+        before, after = as_of(t1), as_of(t2)
+        expected = set()
+        for k in {k for k, _ in before} | {k for k, _ in after}:
+            changed = tuple(sorted(q for q in wide if before.get((k, q), None) != after.get((k, q), None)
+                                   or ((k, q) in before) != ((k, q) in after)))
+            had, has = any(kk == k for kk, _ in before), any(kk == k for kk, _ in after)
+            status = "added" if not had else "removed" if not has else "changed" if changed else None
+            if status:
+                expected.add((k, status, changed))
+        got = {(r["row_key"], r["status"], tuple(r["changed_columns"]))
+               for r in wide_changes(cells, t1, t2, qualifiers=wide).collect()}
+        assert got == expected
+    assert ("c", "added", ("category",)) in got or ("c", "removed", ("category",)) in got
+    changes = {tuple(r) for r in cell_changes(cells, 10, 20).collect()}
+    assert ("a", "cf", "title", "x", "y") in changes and ("d", "cf", "category", None, "") in changes
+    assert not any(r[0] in ("b", "f") for r in changes)
