@@ -190,10 +190,17 @@ def count_rows(cells: DataFrame) -> DataFrame:
 
 def wide_view(cells: DataFrame, family: str = KEYED_FAMILY,
               qualifiers: Sequence[str] = KEYED_QUALIFIERS) -> DataFrame:
-    """One row per row key with a current cell among ``qualifiers`` of ``family``."""
-    current = current_cells(cells.filter((F.col("family") == family) & F.col("qualifier").isin(*qualifiers)))
-    wide = current.groupBy("row_key").pivot("qualifier", list(qualifiers)).agg(F.max("value"))
-    return wide.select("row_key", *[F.col(q) for q in qualifiers])
+    """One row per row key with a current cell among ``qualifiers`` of ``family``.
+
+    One grouped aggregate per row key takes each qualifier's newest (version, value), so
+    the pivot costs a single shuffle and a row with very many versions is reduced in each
+    task before it.
+    """
+    picked = cells.filter((F.col("family") == family) & F.col("qualifier").isin(*qualifiers))
+    wide = picked.groupBy("row_key").agg(*[
+        F.max(F.when(F.col("qualifier") == q, F.struct("version", "value"))).alias(f"_q{i}")
+        for i, q in enumerate(qualifiers)])
+    return wide.select("row_key", *[F.col(f"_q{i}.value").alias(q) for i, q in enumerate(qualifiers)])
 
 
 def version_history(cells: DataFrame, gets: DataFrame) -> DataFrame:
