@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.payload import judge_pins, pin_texts
 from tessera.operators.keyed import map_columns
 from tessera.operators.ordering import first_rows
+from tessera.operators.topic import accepted_messages
 from tessera.schema import PIN_FIELDS
 
 RECORD_COLUMNS = ("object_key", "line", *PIN_FIELDS)
@@ -137,6 +138,25 @@ def listing_at(objects: DataFrame, prefix: str, listed_at) -> DataFrame:
     return under_prefix(objects, prefix).filter(F.col("last_modified") <= F.lit(listed_at))
 
 
+def archive_completeness(messages: DataFrame, objects: DataFrame, prefix: str) -> DataFrame:
+    """Pins whose count of accepted records differs between the topic (distinct messages)
+    and the archive under ``prefix`` (record lines), with both counts.
+
+    Each side is a grouped count per pin, combined map-side, and the two are joined on
+    the pin once reduced, so a hot pin costs one row per side.
+    """
+    topic = accepted_messages(messages, ["unique_id"]).groupBy("unique_id").agg(
+        F.count(F.lit(1)).alias("topic_records"))
+    archived = judge_lines(under_prefix(objects, prefix)).filter(F.col("accepted")).groupBy("unique_id").agg(
+        F.count(F.lit(1)).alias("landing_records"))
+    both = topic.join(archived, "unique_id", "full_outer").select(
+        "unique_id",
+        F.coalesce("topic_records", F.lit(0)).alias("topic_records"),
+        F.coalesce("landing_records", F.lit(0)).alias("landing_records"),
+    )
+    return both.filter(F.col("topic_records") != F.col("landing_records"))
+
+
 def latest_records(records: DataFrame) -> DataFrame:
     """The winning accepted record per unique_id: latest last_modified, then greatest
     object_key, then last line. ``records`` carry their object's last_modified (see

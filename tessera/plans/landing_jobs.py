@@ -104,13 +104,4 @@ def write_manifest(spark: SparkSession, tables_dir: str, run_id: str = "run-test
 
 def archive_completeness(spark: SparkSession, tables_dir: str, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
     """Pins whose accepted record count on the topic differs from that in the archive."""
-    topic = T.accepted_messages(read_table(spark, tables_dir, "pin_messages"), ["unique_id"]).groupBy("unique_id").agg(
-        F.count(F.lit(1)).alias("topic_records"))
-    records = L.judge_lines(L.under_prefix(objects(spark, tables_dir), prefix)).filter(F.col("accepted"))
-    landing = records.groupBy("unique_id").agg(F.count(F.lit(1)).alias("landing_records"))
-    both = topic.join(landing, "unique_id", "full_outer").select(
-        "unique_id",
-        F.coalesce("topic_records", F.lit(0)).alias("topic_records"),
-        F.coalesce("landing_records", F.lit(0)).alias("landing_records"),
-    )
-    return both.filter(F.col("topic_records") != F.col("landing_records"))
+    return L.archive_completeness(read_table(spark, tables_dir, "pin_messages"), objects(spark, tables_dir), prefix)

@@ -124,3 +124,25 @@ def test_validate_objects_counts_lines(spark):
     got = {r["object_key"]: (r["records"], r["accepted"], r["rejected"], r["empty"]) for r in report.collect()}
     assert got == {"p/a.json": (2, 2, 0, False), "p/b.json": (2, 1, 1, False), "p/c.json": (0, 0, 0, True)}
     assert [(r["object_key"], r["line"], r["text"]) for r in rejects.collect()] == [("p/b.json", 2, "not json")]
+
+
+def test_archive_completeness_counts_both_sides(spark):
+    msgs = spark.createDataFrame([
+        (None, pin("u1"), "pins", 0, 0, T0, 0),
+        (None, pin("u1"), "pins", 0, 0, T0, 0),                 # an exact copy counts once
+        (None, pin("u1", title="again"), "pins", 0, 1, T0, 0),
+        (None, pin("u2"), "pins", 0, 2, T0, 0),
+        (None, b"not json", "pins", 0, 3, T0, 0),
+    ], ENV)
+    good = {u: pin(u).decode() for u in ("u1", "u2", "u3")}
+    objects = spark.createDataFrame([
+        ("pin_archive/a.json", good["u1"] + "\n" + good["u1"]),
+        ("pin_archive_V2/b.json", good["u2"] + "\nnot json"),
+        ("pin_archive/c.json", good["u3"]),
+        ("other/d.json", good["u1"]),                            # outside the prefix
+    ], "object_key string, body string")
+    got = {tuple(r) for r in L.archive_completeness(msgs, objects, "pin_archive").collect()}
+    # u1 matches (two and two); u2 matches; u3 is only archived.
+    assert got == {("u3", 0, 1)}
+    got_v2 = {tuple(r) for r in L.archive_completeness(msgs, objects, "pin_archive/").collect()}
+    assert got_v2 == {("u2", 1, 0), ("u3", 0, 1)}
