@@ -137,3 +137,30 @@ def test_merged_tables_survive_compaction(spark, sf001, monkeypatch):
         sorted(map(tuple, expected.collect()))
     assert sorted(map(tuple, S.read_throughput(spark, f"{out}/throughput").collect())) == \
         sorted(map(tuple, T.throughput_per_minute(msgs).collect()))
+
+
+def test_quarantine_stream_equals_batch_rejects(spark, sf001):
+    msgs, files = split_capture(spark, sf001, parts=3)
+    live = tempfile.mkdtemp(prefix="tessera-live-")
+    out = tempfile.mkdtemp(prefix="tessera-out-")
+    for chunk in files:
+        arrive(chunk, live)
+        S.stream_rejects(stream_from(spark, live), out)
+    got = sorted(map(tuple, S.read_quarantine(spark, out).collect()))
+    expected = sorted(map(tuple, S.quarantine_rows(T.distinct_messages(msgs)).collect()))
+    assert got == expected and len(got) > 0
+    # Repeated deliveries land once.
+    assert len({(r[0], r[1], r[2]) for r in got}) == len(got)
+
+
+def test_fan_out_sinks_each_equal_their_batch_answer(spark, sf001):
+    msgs, files = split_capture(spark, sf001, parts=2)
+    live = tempfile.mkdtemp(prefix="tessera-live-")
+    out = tempfile.mkdtemp(prefix="tessera-out-")
+    for chunk in files:
+        arrive(chunk, live)
+    S.fan_out(lambda: stream_from(spark, live), out)
+    appended = sorted(map(tuple, S.read_append_table(spark, f"{out}/append").collect()))
+    assert appended == sorted(map(tuple, S.append_rows(T.distinct_messages(msgs))[0].collect()))
+    latest = sorted(map(tuple, S.read_latest(spark, f"{out}/keyed").collect()))
+    assert latest == sorted(map(tuple, T.latest_per_key(msgs).collect()))
