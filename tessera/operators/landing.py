@@ -70,6 +70,29 @@ def load_json_objects(objects: DataFrame, prefix: str) -> tuple[DataFrame, DataF
     return records, rejects
 
 
+def write_verdicts(judged: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Write judged record lines once, in ``accepted=true`` and ``accepted=false`` folders,
+    and return them read back.
+
+    Accepted lines keep their typed fields, rejected lines their text and reason, so both
+    outputs of a load come from one pass of the judge instead of one per output.
+    """
+    acc = F.col("accepted")
+    rows = judged.select("object_key", *keep, "line", "accepted", F.when(~acc, F.col("text")).alias("text"),
+                         "reason", *PIN_FIELDS)
+    rows.write.partitionBy("accepted").parquet(path)
+    return judged.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def split_verdicts(verdicts: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """``(records, rejects)`` of :func:`write_verdicts` output; each reads only its folder."""
+    # A folder read without a schema types the partition column as text.
+    accepted = F.col("accepted").cast("boolean")
+    records = verdicts.filter(accepted).select("object_key", *keep, "line", *PIN_FIELDS)
+    rejects = verdicts.filter(~accepted).select("object_key", "line", "text", "reason")
+    return records, rejects
+
+
 def landing_texts(objects: DataFrame, prefix: str) -> DataFrame:
     """Every record line under ``prefix`` with the eleven fields read by name as text."""
     return pin_texts(object_lines(under_prefix(objects, prefix)), "text").select(*PIN_FIELDS)

@@ -41,12 +41,15 @@ def first_objects(spark: SparkSession, tables_dir: str, prefix: str = LOAD_PREFI
 
 def load_json_objects(spark: SparkSession, tables_dir: str, prefix: str = LOAD_PREFIX,
                       out_root: str | None = None) -> DataFrame:
-    """Accepted records under a prefix as one typed table; rejects go to their own output."""
-    records, rejects = L.load_json_objects(objects(spark, tables_dir), prefix)
+    """Accepted records under a prefix as one typed table; rejects go to their own output.
+
+    Lines are judged once and written split by verdict: ``lines/accepted=true`` holds the
+    records, ``lines/accepted=false`` the rejects with their text and reason.
+    """
+    judged = L.judge_lines(L.under_prefix(objects(spark, tables_dir), prefix))
     root = out_root or run_dir(spark, "load_json_objects")
-    rejects.write.parquet(f"{root}/rejects")
-    records.write.parquet(f"{root}/records")
-    return spark.read.parquet(f"{root}/records")
+    records, _ = L.split_verdicts(L.write_verdicts(judged, f"{root}/lines"))
+    return records.select(*L.RECORD_COLUMNS)
 
 
 def validate_landing_records(spark: SparkSession, tables_dir: str, prefix: str = ARCHIVE_PREFIX,

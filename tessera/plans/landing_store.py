@@ -87,10 +87,11 @@ def load_to_keyed_table(listing: DataFrame, stored_cells: DataFrame, store_root:
     # One listing serves load, manifest and purge.
     L.under_prefix(listing, prefix).write.parquet(f"{root}/listing")
     frozen = spark.read.parquet(f"{root}/listing")
+    # Lines are judged once: the quarantine is lines/accepted=false, the records the rest.
     judged = L.judge_lines(frozen, keep=("last_modified",))
-    judged.filter(~F.col("accepted")).select("object_key", "line", "text", "reason").write.parquet(
-        f"{root}/quarantine")
-    winners = K.map_columns(L.latest_records(judged.filter(F.col("accepted"))))
+    verdicts = L.write_verdicts(judged, f"{root}/lines", keep=("last_modified",))
+    records, _ = L.split_verdicts(verdicts, keep=("last_modified",))
+    winners = K.map_columns(L.latest_records(records))
     cells = K.upsert_rows(stored_cells, winners, F.lit(load_version(stored_cells)))
     keyed_root = table_root or f"{root}/keyed_cells"
     write_snapshot(cells, keyed_root, sort_by=CELL_KEY)
