@@ -105,19 +105,23 @@ def validate_objects(objects: DataFrame, prefix: str) -> tuple[DataFrame, DataFr
     """
     selected = under_prefix(objects, prefix)
     judged = judge_lines(selected)
+    rejects = judged.filter(~F.col("accepted")).select("object_key", "line", "text", "reason")
+    return object_report(selected, judged), rejects
+
+
+def object_report(selected: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per listed object: records, accepted, rejected and empty, from its judged lines."""
     per = judged.groupBy("object_key").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("accepted")).alias("accepted"),
+        F.count_if(F.col("accepted").cast("boolean")).alias("accepted"),
     )
     report = selected.select("object_key").join(per, "object_key", "left").select(
         "object_key",
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
     )
-    report = report.withColumn("rejected", F.col("records") - F.col("accepted")).withColumn(
+    return report.withColumn("rejected", F.col("records") - F.col("accepted")).withColumn(
         "empty", F.col("records") == 0)
-    rejects = judged.filter(~F.col("accepted")).select("object_key", "line", "text", "reason")
-    return report, rejects
 
 
 def manifest_names(manifest: DataFrame, run_id: str | None = None) -> DataFrame:

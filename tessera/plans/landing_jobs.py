@@ -56,10 +56,11 @@ def validate_landing_records(spark: SparkSession, tables_dir: str, prefix: str =
                              out_root: str | None = None) -> DataFrame:
     """Per object: records, accepted, rejected and whether it is empty; rejected
     records are quarantined with their object key and line."""
-    report, rejects = L.validate_objects(objects(spark, tables_dir), prefix)
+    selected = L.under_prefix(objects(spark, tables_dir), prefix)
     root = out_root or run_dir(spark, "validate_landing")
-    rejects.write.parquet(f"{root}/quarantine")
-    return report
+    # Judged once: the rejects stay in lines/accepted=false, the report counts the verdicts.
+    verdicts = L.write_verdicts(L.judge_lines(selected), f"{root}/lines")
+    return L.object_report(selected, verdicts)
 
 
 def sort_records(spark: SparkSession, tables_dir: str, prefix: str = LOAD_PREFIX) -> DataFrame:
