@@ -56,7 +56,10 @@ def _decoded(batch: DataFrame) -> DataFrame:
 
 def append_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a batch into append-table rows (UTF-8 JSON objects) and quarantined messages."""
-    decoded = _decoded(batch)
+    return _split_append_rows(_decoded(batch))
+
+
+def _split_append_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = pin_texts(decoded.filter(F.col("_is_object")).select("converted_value"), "converted_value")
     reason = F.when(F.col("converted_value").isNull(), F.lit("payload is not UTF-8")).otherwise(
         F.lit("payload is not one JSON object"))
@@ -69,11 +72,12 @@ def stream_to_append_table(stream: DataFrame, out: str) -> None:
     """Append each message's payload and its eleven fields as text to ``out/append``;
     payloads that are not UTF-8 or not one JSON object go to ``out/quarantine``."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        b = persisted(batch)
-        good, bad = append_rows(b)
+        # Decoded and tested once for both outputs.
+        d = persisted(_decoded(batch))
+        good, bad = _split_append_rows(d)
         write_batch(good, f"{out}/append", batch_id)
         write_batch(bad, f"{out}/quarantine", batch_id)
-        b.unpersist()
+        d.unpersist()
 
     run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "append_table")
 
@@ -112,7 +116,10 @@ def archive_lines(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     A payload that is UTF-8 and one JSON object is kept unchanged except that line breaks,
     which valid JSON can only hold as white space between tokens, become spaces.
     """
-    decoded = _decoded(batch)
+    return _split_archive_lines(_decoded(batch))
+
+
+def _split_archive_lines(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     line = F.regexp_replace(F.col("converted_value"), "[\r\n]+", " ")
     good = decoded.filter(F.col("_is_object")).select(line.alias("value"))
     reason = F.when(F.col("converted_value").isNull(), F.lit("payload is not UTF-8")).otherwise(
@@ -131,12 +138,13 @@ def archive_topic(stream: DataFrame, target: str, out: str,
     ``out/quarantine`` with their partition and offset.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        b = persisted(batch)
-        good, bad = archive_lines(b)
+        # Decoded and tested once for both outputs.
+        d = persisted(_decoded(batch))
+        good, bad = _split_archive_lines(d)
         path = f"{target.rstrip('/')}/batch_id={batch_id:012d}"
         good.write.mode("overwrite").option("maxRecordsPerFile", records_per_object).text(path)
         write_batch(bad, f"{out}/quarantine", batch_id)
-        b.unpersist()
+        d.unpersist()
 
     run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "archive_topic")
 
