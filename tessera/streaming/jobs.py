@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.functions.payload import judge_pins
 from tessera.plans.topic_jobs import publish_requests
@@ -97,10 +98,13 @@ def fan_out_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows held by the append sink and by the keyed sink after both consumed the topic."""
     out = run_dir(spark, "fan_out")
     S.fan_out(lambda: _topic(spark, tables_dir), out)
-    append_rows = S.read_append_table(spark, f"{out}/append").count()
-    keyed = S.read_keyed_sink(spark, f"{out}/keyed", read_table(spark, tables_dir, "keyed_cells"))
-    keyed_rows = keyed.count()
-    return spark.createDataFrame([("append", append_rows), ("keyed", keyed_rows)], "sink string, rows bigint")
+    sinks = {
+        "append": S.read_append_table(spark, f"{out}/append"),
+        "keyed": S.read_keyed_sink(spark, f"{out}/keyed", read_table(spark, tables_dir, "keyed_cells")),
+    }
+    counts = [table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("sink"), "rows")
+              for name, table in sinks.items()]
+    return counts[0].unionByName(counts[1])
 
 
 def stream_requests_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
