@@ -164,3 +164,26 @@ def test_fan_out_sinks_each_equal_their_batch_answer(spark, sf001):
     assert appended == sorted(map(tuple, S.append_rows(T.distinct_messages(msgs))[0].collect()))
     latest = sorted(map(tuple, S.read_latest(spark, f"{out}/keyed").collect()))
     assert latest == sorted(map(tuple, T.latest_per_key(msgs).collect()))
+
+
+def test_compacted_base_holds_only_earlier_batches(spark):
+    from tessera.sinks import compact_batches, read_merged, write_batch
+
+    root = os.path.join(tempfile.mkdtemp(prefix="tessera-merged-"), "counts")
+    schema = "k string, n bigint"
+
+    def merge(df):
+        return df.groupBy("k").agg(F.sum("n").cast("bigint").alias("n"))
+
+    for b in range(3):
+        write_batch(spark.createDataFrame([("a", 1), ("b", b)], schema), root, b)
+    # Batch 3 failed after writing its delta and is replayed: its base must not include it.
+    write_batch(spark.createDataFrame([("a", 100)], schema), root, 3)
+    compact_batches(spark, root, schema, merge, 3, every=3)
+    base = os.path.join(root, "base_upto=000000000002")
+    stamp = os.path.getmtime(base)
+    compact_batches(spark, root, schema, merge, 3, every=3)
+    assert os.path.getmtime(base) == stamp
+    assert sorted(map(tuple, spark.read.parquet(base).collect())) == [("a", 3), ("b", 3)]
+    write_batch(spark.createDataFrame([("a", 10)], schema), root, 3)
+    assert sorted(map(tuple, read_merged(spark, root, schema, merge).collect())) == [("a", 13), ("b", 3)]
