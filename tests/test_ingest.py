@@ -4,6 +4,8 @@ import datetime as dt
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tessera.operators.ingest import retried_requests
 
@@ -69,3 +71,15 @@ def test_random_against_brute_force(spark, window):
 def test_rejects_negative_window(spark):
     with pytest.raises(ValueError):
         retried_requests(_frame(spark, []), -1)
+
+
+_ROW = st.tuples(st.integers(0, 30 * 1_000_000), st.sampled_from(["", "{}", "x", " x", "hot"]))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(_ROW, max_size=40), window=st.integers(0, 5), factor=st.integers(1, 4))
+def test_property_matches_brute_force(spark, rows, window, factor):
+    # Offsets in microseconds from one instant; ids are positions, so ties in time occur.
+    built = [(i, T0 + dt.timedelta(microseconds=us), body) for i, (us, body) in enumerate(rows)]
+    got = {tuple(r) for r in retried_requests(_frame(spark, built), window, bucket_factor=factor).collect()}
+    assert got == brute_force(built, window)
