@@ -163,3 +163,14 @@ def test_manifests_of_other_runs_are_kept(spark, sf001, scratch):
     again = landing_jobs.write_manifest(spark, sf001, run_id="run-a", out_root=root).count()
     runs = {r["run_id"]: r["n"] for r in spark.read.parquet(root).groupBy("run_id").agg(F.count("*").alias("n")).collect()}
     assert first == again > 0 and runs == {"run-a": first, "run-b": first}
+
+
+def test_load_writes_records_and_rejects_in_one_judged_write(spark, sf001, scratch):
+    from tessera.plans import landing_jobs
+
+    records = landing_jobs.load_json_objects(spark, sf001, out_root=scratch)
+    lines = os.path.join(scratch, "lines")
+    assert {"accepted=true", "accepted=false"} <= set(os.listdir(lines))
+    rejects = spark.read.parquet(os.path.join(lines, "accepted=false"))
+    assert rejects.count() > 0 and rejects.filter("reason IS NULL OR text IS NULL").count() == 0
+    assert records.count() == spark.read.parquet(os.path.join(lines, "accepted=true")).count() > 0
