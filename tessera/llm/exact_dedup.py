@@ -84,16 +84,16 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     the scan and the texts stay where they are.
     """
     copies = written(find_copies(docs, id_col, text_col), "copies")
-    keyed = docs.withColumn("_sha", text_key(text_col))
+    # Whole rows travel as one column, so no name of theirs can clash.
+    keyed = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), text_key(text_col).alias("sha"))
     # Rows to hold back: dropped documents, and documents that several rows repeat.
-    held = copies.filter("NOT kept OR n_rows > 1").select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_key"))
+    held = copies.filter("NOT kept OR n_rows > 1").select(F.col(id_col).alias("held"), "text_sha256")
     if held.count() <= BROADCAST_IDS:
         held = F.broadcast(held)
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_key"))
-    rest = keyed.join(held, same, "left_anti").drop("_sha")
-    repeated = copies.filter("kept AND n_rows > 1").select(
-        F.col(id_col).alias("_id"), F.col("text_sha256").alias("_key"))
+    same = F.col("id").eqNullSafe(F.col("held")) & (F.col("sha") == F.col("text_sha256"))
+    rest = keyed.join(held, same, "left_anti").select("doc.*")
+    repeated = copies.filter("kept AND n_rows > 1").select(F.col(id_col).alias("held"), "text_sha256")
     if repeated.isEmpty():
         return rest
-    once = keyed.join(repeated, same, "left_semi").dropDuplicates([id_col, "_sha"]).drop("_sha")
+    once = keyed.join(repeated, same, "left_semi").dropDuplicates(["id", "sha"]).select("doc.*")
     return rest.unionByName(once)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import compression_quality, exact_dedup, near_dedup, packing
+from tessera.llm import compression_quality, exact_dedup, near_dedup, packing, quality_rules
 from tessera.llm.common import fold
 from tessera.session import read_table
 
@@ -38,3 +38,10 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document cut into pieces of 1024-token sequences; the vocabulary is in TOKENIZER_DIR."""
     docs = read_table(spark, tables_dir, "documents")
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).drop("ids")
+
+
+def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
+    docs = read_table(spark, tables_dir, "documents")
+    judged = quality_rules.fit(docs, read_table(spark, tables_dir, "labels")).apply(docs)
+    return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "quality")

@@ -292,5 +292,6 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                      text_col: str = "text") -> DataFrame:
     """``docs`` without the documents whose component keeps another one."""
     going = find_near_copies(docs, shingle_words, percent, id_col, text_col).filter("NOT kept").select(
-        F.col(id_col).alias("_going")).distinct()
-    return docs.join(going, F.col(id_col) == F.col("_going"), "left_anti")
+        F.col(id_col).alias("going")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"))
+    return rows.join(going, F.col("id") == F.col("going"), "left_anti").select("doc.*")

@@ -89,18 +89,19 @@ class Words:
     hashes: np.ndarray
     bounds: np.ndarray
 
-    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of every ``n`` consecutive words of one text, and the bounds by text."""
+    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of every ``n`` consecutive words of one text, the index of the first word of
+        each, and the bounds by text."""
         h = self.hashes
         per_text = np.maximum(np.diff(self.bounds) - n + 1, 0)
         bounds = np.concatenate(([0], np.cumsum(per_text)))
         if not bounds[-1]:
-            return np.zeros(0, np.uint64), bounds
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64), bounds
         total = np.zeros(len(h) - n + 1, np.uint64)
         for k in range(n):
             total = total * np.uint64(_BASE) + h[k:len(h) - n + 1 + k]
         at = np.arange(bounds[-1]) + np.repeat(self.bounds[:-1] - bounds[:-1], per_text)
-        return mix(total[at]), bounds
+        return mix(total[at]), at, bounds
 
 
 def words(part: TextSlice) -> Words:
@@ -133,7 +134,7 @@ def shingle_sets(part: TextSlice, n: int) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its ``n``-word shingles. A text with
     fewer words has its whole word sequence as one shingle; one without words has none."""
     found = words(part)
-    hashes, bounds = found.windows(n)
+    hashes, _, bounds = found.windows(n)
     for k in range(part.count):
         count = found.bounds[k + 1] - found.bounds[k]
         if count >= n:
