@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tessera.llm.common import whole_text, written
+from tessera.llm.links import connected_components
 from tessera.llm.text_arrays import mix, shingle_sets, slices
-from tessera.operators.graph import connected_groups
 
 # Values of a sketch that make keys of inverted lists, and values kept for the estimate.
 KEY_VALUES = 32
@@ -119,30 +119,29 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle_w
             .filter(100 * F.col("both") >= percent * (size("va") + size("vb") - F.col("both"))).select("a", "b"))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """(node, comp) of every linked class: the least node it is connected with."""
-    edges = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("hub"))
-    return connected_groups(edges, edges.select("node").distinct()).withColumnRenamed("group", "comp")
-
-
-def _with_components(rows: DataFrame, components: DataFrame | None) -> DataFrame:
+def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     """``rows`` with the component of each class; an unlinked class is its own."""
-    if components is None:
-        return rows.withColumn("comp", F.col("node"))
     return rows.join(components, "node", "left").withColumn("comp", F.coalesce("comp", "node"))
 
 
-def _hubs(lists: DataFrame, close: str, turn: int) -> DataFrame:
-    """(node, hub): the hub each class shares most lists with, of a size that allows a link.
+def _hub_groups(lists: DataFrame, close: str, turn: int) -> tuple[DataFrame, DataFrame]:
+    """(node, n, hub, other_n) and (node, n, hub): each class with the hub it shares most lists with, of a size that
+    allows a link; in the second, a hub belongs to its own group.
 
     The hub of a list is its member of widest reach; later turns weigh the reach at random.
     """
     weight = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) if turn else F.lit(1)
     heads = lists.groupBy("key").agg(F.max(F.struct(F.col("degree") * weight, "node", "n")).alias("h"))
-    return (lists.join(heads.select("key", F.col("h.node").alias("hub"), F.col("h.n").alias("other_n")), "key")
-            .filter("node <> hub").filter(close)
-            .groupBy("node", "hub").agg(F.count(F.lit(1)).alias("c"))
-            .groupBy("node").agg(F.max(F.struct("c", "hub")).alias("best")).select("node", "best.hub"))
+    chosen = (lists.join(heads.select("key", F.col("h.node").alias("hub"), F.col("h.n").alias("other_n")), "key")
+              .filter("node <> hub").filter(close)
+              .groupBy("node", "n", "hub", "other_n").agg(F.count(F.lit(1)).alias("c"))
+              .groupBy("node", "n").agg(F.max(F.struct("c", "hub", "other_n")).alias("best")))
+    both = written(chosen.select("node", "n", "best.hub", "best.other_n"), "hubs")
+    rows = both.select(F.inline(F.array(
+        F.struct("node", "n", "hub", F.lit(False).alias("own")),
+        F.struct(F.col("hub").alias("node"), F.col("other_n").alias("n"), "hub", F.lit(True).alias("own")))))
+    group = F.max(F.struct("own", "hub"))
+    return both, written(rows.groupBy("node", "n").agg(group.alias("g")).select("node", "n", "g.hub"), "hub-groups")
 
 
 def _block_links(percent: int):
@@ -199,24 +198,25 @@ def _links_around_hubs(members: DataFrame, texts: DataFrame, shingle_words: int,
             .groupBy("hub", "i", "j").applyInArrow(_block_links(percent), f"a {kind}, b {kind}"))
 
 
-def _never_compared(lists: DataFrame, classes: DataFrame, close: str, turns: int, percent: int) -> DataFrame:
+def _never_compared(lists: DataFrame, classes: DataFrame, close: str, hubs: list[str], percent: int) -> DataFrame:
     """Pairs (a, b) that share a list but neither a component nor a hub in any turn, and whose
     sketches share enough values for a link."""
     sizes = lists.groupBy("key", "comp").agg(F.count(F.lit(1)).alias("c"))
     main = (sizes.groupBy("key").agg(F.max(F.struct("c", "comp")).alias("m"), F.count(F.lit(1)).alias("k"))
             .filter("k > 1").select("key", F.col("m.comp").alias("main")))
-    mixed = lists.join(main, "key").join(classes.select("node", "sketch", "keys"), "node")
-    hubs = [f"hub{t}" for t in range(turns)]
+    # Fewer bits of each value are enough here; a chance match only lets a pair through.
+    short = classes.select("node", F.expr("transform(sketch, v -> cast(v & 32767 AS smallint))").alias("sketch"),
+                           F.expr("transform(keys, k -> cast(k & 2147483647 AS int))").alias("keys"))
+    mixed = lists.join(main, "key").join(short, "node")
     rest = mixed.filter("comp <> main").select(*[
         F.col(c).alias(f"other_{c}") for c in ("key", "node", "comp", "n", "sketch", "keys", *hubs)])
     apart = " AND ".join(f"{c} <> other_{c}" for c in ("comp", *hubs))
     enough = (f"size(array_intersect(sketch, other_sketch)) >= "
-              f"{_least_estimate(percent)} * greatest(size(sketch), size(other_sketch))")
+              f"{_least_estimate(percent)} * least(size(sketch), size(other_sketch)) - 1")
     # Of the lists that a pair shares, the first one yields it.
-    first = "key = array_min(array_intersect(keys, other_keys))"
-    met = F.expr(f"key = other_key AND {apart} AND {close} AND {enough} AND {first}")
-    return rest.join(mixed, met).select(F.least("node", "other_node").alias("a"),
-                                        F.greatest("node", "other_node").alias("b")).distinct()
+    first = "(key & 2147483647) = array_min(array_intersect(keys, other_keys))"
+    return rest.join(mixed, F.expr(f"key = other_key AND {apart} AND {close} AND {enough} AND {first}")).select(
+        F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -244,28 +244,27 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     lists = written(listed.drop("length").join(degrees, "node"), "inverted-lists")
 
     close = f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
-    first = written(_hubs(lists, close, 0), "hubs")
-    links = written(_confirmed(first.select(F.col("hub").alias("a"), F.col("node").alias("b")),
+    around, groups = _hub_groups(lists, close, 0)
+    links = written(_confirmed(around.select(F.col("hub").alias("a"), F.col("node").alias("b")),
                                classes, texts, shingle_words, percent), "links")
-    components = _components(links)
-    members = lists.select("node", "n").distinct()
+    components, hubs = connected_components(links), []
     for turn in range(BLOCK_ROUNDS):
-        hubs = written(_hubs(lists, close, turn), "hubs") if turn else first
-        # A hub belongs to its own group, like a class that shares no list with a hub.
-        own = hubs.select(F.col("hub").alias("node")).distinct().withColumn("own", F.lit(True))
-        name = f"hub{turn}"
-        groups = written(members.select("node").join(hubs, "node", "left").join(own, "node", "left").select(
-            "node", F.when(F.col("own") | F.col("hub").isNull(), F.col("node")).otherwise(F.col("hub")).alias(name)),
-            "hub-groups")
-        lists = lists.join(groups, "node")
-        found = _links_around_hubs(_with_components(members.join(groups.withColumnRenamed(name, "hub"), "node"), components),
-                                   texts, shingle_words, percent)
-        links = written(links.unionByName(found), "links")
-        components = _components(links)
-    open_lists = written(_with_components(lists, components), "open-lists")
-    pairs = written(_never_compared(open_lists, classes, close, BLOCK_ROUNDS, percent), "pairs")
+        if turn:
+            _, groups = _hub_groups(lists, close, turn)
+        hubs.append(groups.select("node", F.col("hub").alias(f"hub{turn}")))
+        found = written(_links_around_hubs(_with_components(groups, components), texts, shingle_words, percent), "links")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            components = connected_components(links)
+    named = _with_components(lists, components)
+    for turn, hub in enumerate(hubs):
+        named = named.join(hub, "node", "left").withColumn(f"hub{turn}", F.coalesce(f"hub{turn}", "node"))
+    pairs = written(_never_compared(written(named, "open-lists"), classes, close,
+                                    [f"hub{turn}" for turn in range(BLOCK_ROUNDS)], percent), "pairs")
     if not pairs.isEmpty():
-        components = _components(links.unionByName(_confirmed(pairs, classes, texts, shingle_words, percent)))
+        found = written(_confirmed(pairs, classes, texts, shingle_words, percent), "links")
+        if not found.isEmpty():
+            components = connected_components(links.unionByName(found))
 
     out = signed.select("_id", "n_shingles", "set_id")
     named = _with_components(classes.select("set_id", "node"), components).select("set_id", "comp")
