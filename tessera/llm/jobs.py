@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import compression_quality, exact_dedup, near_dedup, packing, quality_rules
+from tessera.llm import (
+    compression_quality,
+    exact_dedup,
+    language_id,
+    near_dedup,
+    packing,
+    quality_rules,
+    toxicity,
+    url_filter,
+)
 from tessera.llm.common import fold
 from tessera.session import read_table
 
@@ -45,3 +54,37 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     judged = quality_rules.fit(docs, read_table(spark, tables_dir, "labels")).apply(docs)
     return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "quality")
+
+
+# Sites by language and top-level domain: the longest rule that fits a URL decides.
+SITE_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+              ("net/es/", "block"), ("net/fr/", "block")]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the site rules, else by patterns of pages without prose."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    rules = url_filter.rule_table(spark, SITE_RULES, rank=2).unionByName(
+        url_filter.rule_table(spark, [(pattern, "block") for pattern in url_filter.NO_PROSE]))
+    judged = url_filter.match_urls(pages, rules)
+    own = F.col("rule").isin([rule for rule, _ in SITE_RULES])
+    return judged.select("page_id", "host", "path", F.when(own, F.col("rule")).alias("rule"),
+                         F.coalesce("verdict", F.lit("allow")).alias("verdict"),
+                         F.when(~own, F.col("rule")).alias("pattern"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; learns from four of five folds of labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 5) == 0
+    lexicon = toxicity.fit(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
+    return lexicon.score(docs).select("doc_id", held_out.alias("held_out"), "score",
+                                      (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; learns from four of five folds of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 5) == 0
+    predicted = language_id.fit(docs.filter(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
