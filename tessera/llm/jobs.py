@@ -16,9 +16,10 @@ from tessera.llm import (
     quality_rules,
     toxicity,
     url_filter,
+    warc,
 )
 from tessera.llm.common import fold
-from tessera.session import read_table
+from tessera.session import read_table, run_dir
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +89,12 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 0
     predicted = language_id.fit(docs.filter(~held_out)).predict(docs)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to web archives, read them back, and report what each record holds."""
+    archive = run_dir(spark, "web-archive")
+    warc.write_archive(read_table(spark, tables_dir, "pages"), archive)
+    report = warc.archive_report(spark, archive)
+    return report.select(F.col("page").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest",
+                         "record_type", F.col("refers_to").cast("bigint").alias("refers_to"))
