@@ -11,6 +11,7 @@ from tessera.llm import (
     compression_quality,
     exact_dedup,
     language_id,
+    nbest,
     near_dedup,
     packing,
     quality_rules,
@@ -98,3 +99,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = warc.archive_report(spark, archive)
     return report.select(F.col("page").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest",
                          "record_type", F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def best_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four best segmentations of every document; the piece model is in TOKENIZER_DIR."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return nbest.segment(docs, model).select("doc_id", "pieces.*")
