@@ -63,6 +63,7 @@ class PieceLattice:
                 self.pieces.setdefault(piece[:n], None)
         self.unknown = model.unk_id()
         self.known: dict[str, tuple] = {}
+        self.searched: dict[tuple[str, int], list] = {}
 
     def _forward(self, word: str) -> tuple[list[float], list[list[tuple]]]:
         """The best score up to each position, and the pieces that end there."""
@@ -88,6 +89,14 @@ class PieceLattice:
 
     def search(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best (score, ids) of a word, best first; fewer if it has fewer."""
+        found = self.searched.get((word, n))
+        if found is None:
+            if len(self.searched) >= KEPT_WORDS // 20:
+                self.searched.clear()
+            found = self.searched[word, n] = self._search(word, n)
+        return found
+
+    def _search(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         best, ending = self._forward(word)
         order, found = 0, []
         heap = [(-best[-1], 0, len(word), 0.0, ())]

@@ -22,6 +22,8 @@ that shares a list is either compared or already joined.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -72,12 +74,13 @@ def sketcher(shingle_words: int):
 
 
 def shingle_values(shingle_words: int):
-    """A column function: text to the bytes of its sorted shingle hashes."""
+    """A column function: text to the bytes of its sorted shingle hashes, a slice at a time."""
 
     @F.arrow_udf("binary")
-    def values(texts: pa.Array) -> pa.Array:
-        return pa.array([found.tobytes() for part in slices(texts)
-                         for found in shingle_sets(part.lowered(), shingle_words)], pa.binary())
+    def values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(texts):
+                yield pa.array([found.tobytes() for found in shingle_sets(part.lowered(), shingle_words)], pa.binary())
 
     return values
 

@@ -8,6 +8,7 @@ counts and the score of whole texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import fit_logistic, labelled_sample, whole_text
+from tessera.llm.common import fit_logistic, labelled_sample, whole_text, written
 from tessera.llm.text_arrays import TextSlice, Words, mix, slices, words
 
 # Hash buckets of the words, and as many again for the n-grams.
@@ -108,16 +109,15 @@ def shares():
     """A column function: text to its buckets and their shares among its words or n-grams."""
 
     @F.arrow_udf("struct<buckets: binary, shares: binary>")
-    def found_shares(texts: pa.Array) -> pa.Array:
-        buckets, values = [], []
-        for part in slices(texts):
-            both = _buckets(part, words(part))
+    def found_shares(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in (part for texts in batches for part in slices(texts)):
+            both, buckets, values = _buckets(part, words(part)), [], []
             for k in range(part.count):
                 kinds = [np.unique(b[i[k]:j[k]], return_counts=True) for b, i, j in both]
                 buckets.append(np.concatenate([b for b, _ in kinds]).astype(np.int32).tobytes())
                 values.append(np.concatenate([n / max(n.sum(), 1) for _, n in kinds]).astype(np.float32).tobytes())
-        return pa.StructArray.from_arrays([pa.array(buckets, pa.binary()), pa.array(values, pa.binary())],
-                                          ["buckets", "shares"])
+            yield pa.StructArray.from_arrays([pa.array(buckets, pa.binary()), pa.array(values, pa.binary())],
+                                             ["buckets", "shares"])
 
     return found_shares
 
@@ -169,8 +169,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", sample_r
     """
     only_rules = QualityRules(np.zeros(2 * BUCKETS, np.float32), (100.0, 0.0))
     sample = labelled_sample(docs, labels, label_col, sample_rows, id_col, text_col)
-    rows = (only_rules.apply(sample).filter("NOT base_failed")
-            .select("label", (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("check"), shares()("text").alias("s"))
+    passed = written(only_rules.apply(sample).filter("NOT base_failed").select("label", "text"), "quality-sample")
+    rows = (passed.select("label", (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("check"), shares()("text").alias("s"))
             .select("label", "check", "s.*").toArrow())
     label, check = np.array(rows["label"].to_pylist(), float), np.array(rows["check"].to_pylist(), bool)
     if min((len(set(label[part])) for part in (check, ~check)), default=0) < 2:
