@@ -55,7 +55,7 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
     docs = read_table(spark, tables_dir, "documents")
     judged = quality_rules.fit(docs, read_table(spark, tables_dir, "labels")).apply(docs)
-    return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "quality")
+    return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "probability")
 
 
 # Sites by language and top-level domain: the longest rule that fits a URL decides.

@@ -148,15 +148,15 @@ class QualityRules:
 
     def apply(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-        quality (the calibrated probability) and kept. Null counts as text without words."""
+        probability (of good quality, calibrated) and kept. Null counts as text without words."""
         judged = docs.withColumn("_j", judge(self.weights)(whole_text(text_col)))
         out = judged.withColumns({c: F.col(f"_j.{c}") for c in COUNTS})
         a, b = self.calibration
         return out.withColumns({
             "base_failed": (F.col("n_words") < self.least_words)
             | (100 * F.col("n_repeat_words") > self.most_repeated_percent * F.col("n_words")),
-            "quality": 1 / (1 + F.exp(-(a + b * F.col("_j.margin")))),
-        }).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= self.least_probability)).drop("_j")
+            "probability": 1 / (1 + F.exp(-(a + b * F.col("_j.margin")))),
+        }).withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= self.least_probability)).drop("_j")
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", sample_rows: int = 6000,
