@@ -9,6 +9,7 @@ Payload text is never evaluated.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -104,7 +105,20 @@ def _integer_sql(m: str, k: str) -> str:
     """A 64-bit integer from a JSON integer or from a string of ASCII digits."""
     text = f"try_variant_get({m}, '$', 'string')"
     return (f"CASE WHEN {k} = 'integer' THEN try_variant_get({m}, '$', 'bigint') "
-            f"WHEN {k} = 'string' AND {text} RLIKE '^-?[0-9]+$' THEN try_cast({text} AS BIGINT) END")
+            f"WHEN {k} = 'string' AND {text} RLIKE '^-?[0-9]+\\\\z' THEN try_cast({text} AS BIGINT) END")
+
+
+def _number_sql(text: str, name: str, m: str) -> str:
+    """A fractional number as the text writes it, such as 1.50 or 1e3.
+
+    The parsed value ``m`` has lost its spelling, so it is looked up behind the member's name and
+    taken if it is the same number.
+    """
+    # Backslashes are doubled for the SQL literal, and the quote is given by its code.
+    pattern = re.escape(name).replace("\\", "\\\\").replace("'", "\\\\x27")
+    raw = f"""regexp_extract({text}, '(?<!\\\\\\\\)"{pattern}"\\\\s*:\\\\s*(-?[0-9][0-9.eE+-]*)', 1)"""
+    plain = f"try_variant_get({m}, '$', 'string')"
+    return f"CASE WHEN try_cast({raw} AS DOUBLE) = try_cast({plain} AS DOUBLE) THEN {raw} ELSE {plain} END"
 
 
 def judge_pins(df: DataFrame, text_col: str) -> DataFrame:
@@ -123,7 +137,7 @@ def judge_pins(df: DataFrame, text_col: str) -> DataFrame:
     base = [_q(c) for c in df.columns]
     idx = {n: i for i, n in enumerate(PIN_FIELDS)}
     # Stage 1: one strict parse per payload.
-    staged = df.selectExpr(*base, f"try_parse_json({_q(text_col)}) AS _v")
+    staged = _parsed(df, text_col)
     # Stage 2: each member once, as a VARIANT, and whether the payload is one object.
     staged = staged.selectExpr(
         *base, f"{_object_test(_q(text_col), '_v')} AS _obj",
@@ -139,7 +153,8 @@ def judge_pins(df: DataFrame, text_col: str) -> DataFrame:
         *[f"{_kind_sql(f'_m{i}', f'_s{i}')} AS _k{i}" for i in range(len(PIN_FIELDS))])
     staged = staged.selectExpr(
         *base, "_obj", *[f"_k{i}" for i in range(len(PIN_FIELDS))],
-        *[f"try_variant_get(_m{idx[n]}, '$', 'string') AS _x{idx[n]}" for n in TEXT_FIELDS],
+        *[f"CASE WHEN _k{idx[n]} = 'number' THEN {_number_sql(_q(text_col), n, f'_m{idx[n]}')} "
+          f"ELSE try_variant_get(_m{idx[n]}, '$', 'string') END AS _x{idx[n]}" for n in TEXT_FIELDS],
         *[f"{_integer_sql(f'_m{idx[n]}', f'_k{idx[n]}')} AS _i{idx[n]}" for n in INTEGER_FIELDS])
     # Stage 5: the first failing field, in declared order.
     checks = []
@@ -175,7 +190,7 @@ def pin_texts(df: DataFrame, text_col: str, names: Sequence[str] = PIN_FIELDS) -
     """
     base = [_q(c) for c in df.columns]
     text = _q(text_col)
-    staged = df.selectExpr(*base, f"try_parse_json({text}) AS _v")
+    staged = _parsed(df, text_col)
     staged = staged.selectExpr(
         *base, f"{_object_test(text, '_v')} AS _obj",
         *[f"variant_get(_v, {_sql_path(n)}, 'variant') AS _m{i}" for i, n in enumerate(names)])
@@ -189,11 +204,24 @@ def pin_texts(df: DataFrame, text_col: str, names: Sequence[str] = PIN_FIELDS) -
         value = (f"CASE WHEN {m} IS NULL OR is_variant_null({m}) THEN NULL "
                  f"WHEN startswith({t}, 'OBJECT') THEN {obj} "
                  f"WHEN startswith({t}, 'ARRAY') THEN to_json({m}) "
+                 f"WHEN {t} IN ('DOUBLE', 'FLOAT') OR startswith({t}, 'DECIMAL') THEN {_number_sql(text, n, m)} "
                  f"ELSE try_variant_get({m}, '$', 'string') END")
         cols.append(f"CASE WHEN _obj THEN {value} END AS {_q(n)}")
     return fence(staged.selectExpr(*base, *cols))
 
 
+def _parsed(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ``_v``, the strictly parsed text, null unless the whole text is one JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first element of an
+    array whose second is the text's own digest: anything after the value moves or breaks it.
+    """
+    base, text = [_q(c) for c in df.columns], _q(text_col)
+    staged = df.selectExpr(*base, f"""try_parse_json(concat('[', {text}, ',"', md5({text}), '"]')) AS _w""")
+    return staged.selectExpr(*base, f"CASE WHEN try_variant_get(_w, '$[1]', 'string') = md5({text}) "
+                                    "THEN variant_get(_w, '$[0]', 'variant') END AS _v")
+
+
 def _object_test(text: str, variant: str) -> str:
     """SQL: whether ``text``, strictly parsed as ``variant``, is one JSON object.
 

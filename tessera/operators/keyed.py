@@ -69,11 +69,11 @@ def mutation_time(issued_at: str = "issued_at", version: str = "version") -> Col
 
 def normalized_ops(mutations: DataFrame) -> DataFrame:
     """Mutations with ``op`` trimmed and lower-cased and ``t`` their time; others dropped."""
-    trimmed = F.trim(F.col("op"))
+    trimmed = F.regexp_replace(F.col("op"), r"^\s+|\s+\z", "")
     op = None
     for name in ("put", "delete", "deleteall"):
         # A case-insensitive match on the whole trimmed text.
-        test = trimmed.rlike(f"(?iu)^{name}$")
+        test = trimmed.rlike(rf"(?iu)^{name}\z")
         op = F.when(test, F.lit(name)) if op is None else op.when(test, F.lit(name))
     ops = mutations.withColumn("op", op).filter(F.col("op").isNotNull())
     return ops.withColumn("t", mutation_time())

@@ -48,7 +48,7 @@ def object_lines(objects: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     lines = objects.select("object_key", *keep,
                            F.posexplode(F.split(F.col("body"), "\n", -1)).alias("_i", "_raw"))
-    text = F.regexp_replace(F.col("_raw"), "\r$", "")
+    text = F.regexp_replace(F.col("_raw"), r"\r\z", "")
     return lines.select("object_key", *keep, (F.col("_i") + 1).cast("bigint").alias("line"),
                         text.alias("text")).filter(F.col("text") != "")
 

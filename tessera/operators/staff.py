@@ -22,7 +22,7 @@ _QUALIFIERS = STAFF_COLUMNS[1:]
 def split_lines(lines: DataFrame, separator: str = ",", width: int = len(STAFF_COLUMNS),
                 row_key_index: int = 0) -> DataFrame:
     """Lines with ``fields`` (the split text) and ``good`` (whether the line imports)."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.split(text, _literal_pattern(separator), -1)
     staged = lines.withColumn("_text", text).withColumn("fields", fields)
     good = (F.col("_text") != "") & (F.size("fields") == width) & (F.col("fields")[row_key_index] != "")

@@ -103,7 +103,7 @@ def write_manifest(spark: SparkSession, tables_dir: str, run_id: str = "run-test
     root = out_root or run_dir(spark, "manifests")
     # Only this run's partition is replaced (a rerun of the run); other runs' manifests stay.
     entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(root)
-    return spark.read.parquet(root).filter(F.col("run_id") == run_id).select("run_id", "object_key")
+    return spark.read.schema(entries.schema).parquet(root).filter(F.col("run_id") == run_id).select("run_id", "object_key")
 
 
 def archive_completeness(spark: SparkSession, tables_dir: str, prefix: str = ARCHIVE_PREFIX) -> DataFrame:

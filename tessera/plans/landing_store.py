@@ -33,7 +33,8 @@ def purge_loaded_objects(listing: DataFrame, manifest: DataFrame, store_root: st
     root = out_root or run_dir(spark, "purge")
     selected = L.purge_selection(listing, manifest, prefix, run_id)
     delete_objects(selected, store_root).write.parquet(f"{root}/purged")
-    purged = spark.read.parquet(f"{root}/purged").select("object_key")
+    # Keys that the store refused are not gone.
+    purged = spark.read.parquet(f"{root}/purged").filter("done").select("object_key")
     return listing.select("object_key", "size", "last_modified").join(purged, "object_key", "left_anti")
 
 
@@ -96,8 +97,9 @@ def load_to_keyed_table(listing: DataFrame, stored_cells: DataFrame, store_root:
     keyed_root = table_root or f"{root}/keyed_cells"
     write_snapshot(cells, keyed_root, sort_by=CELL_KEY)
     # The keyed table is committed; now the manifest, then the purge.
-    frozen.select(F.lit(run).alias("run_id"), "object_key").write.partitionBy("run_id").parquet(f"{root}/manifest")
-    manifest = spark.read.parquet(f"{root}/manifest").filter(F.col("run_id") == run)
+    entries = frozen.select(F.lit(run).alias("run_id"), "object_key")
+    entries.write.partitionBy("run_id").parquet(f"{root}/manifest")
+    manifest = spark.read.schema(entries.schema).parquet(f"{root}/manifest").filter(F.col("run_id") == run)
     delete_objects(manifest.select("object_key"), store_root).write.parquet(f"{root}/purged")
     return K.wide_view(read_snapshot(spark, keyed_root))
 

@@ -37,20 +37,27 @@ def read_topic(spark: SparkSession, path: str | None = None, kafka: dict | None
     return reader.parquet(where).select(*ENVELOPE_COLUMNS)
 
 
+# Spark's file streams skip files much older than the newest one they have seen. Late files are
+# data here, so the age is set beyond any file's.
+MAX_FILE_AGE = "36500d"
+
+
 def read_topic_stream(spark: SparkSession, path: str | None = None, kafka: dict | None = None,
                       files_per_trigger: int = 1) -> DataFrame:
     """The topic as an unbounded stream from the earliest offset, with the full envelope."""
     if kafka is not None:
         opts = {"startingOffsets": "earliest", **kafka}
         return spark.readStream.format("kafka").options(**opts).load().select(*ENVELOPE_COLUMNS)
-    reader = spark.readStream.schema(ENVELOPE_STRUCT).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(ENVELOPE_STRUCT).option("maxFilesPerTrigger", files_per_trigger).option(
+        "maxFileAge", MAX_FILE_AGE)
     reader, where = _capture_reader(reader, path)
     return reader.parquet(where).select(*ENVELOPE_COLUMNS)
 
 
 def read_table_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """A Parquet table (a folder, or one file) read as a stream of its files."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option(
+        "maxFileAge", MAX_FILE_AGE)
     reader, where = _capture_reader(reader, path)
     return reader.parquet(where)
 
