@@ -58,6 +58,13 @@ def judge_lines(objects: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return judge_pins(object_lines(objects, keep), "text")
 
 
+def unreadable_objects(objects: DataFrame) -> DataFrame:
+    """Objects without a text body, with their bytes where the listing has them."""
+    content = F.col("undecoded") if "undecoded" in objects.columns else F.lit(None).cast("binary")
+    return objects.filter(F.col("body").isNull()).select(
+        "object_key", content.alias("content"), F.lit("object is not UTF-8 text").alias("reason"))
+
+
 def load_json_objects(objects: DataFrame, prefix: str) -> tuple[DataFrame, DataFrame]:
     """Accepted records under ``prefix`` as one typed table, and the rejected lines.
 
@@ -80,7 +87,7 @@ def write_verdicts(judged: DataFrame, path: str, keep: Sequence[str] = ()) -> Da
     acc = F.col("accepted")
     rows = judged.select("object_key", *keep, "line", "accepted", F.when(~acc, F.col("text")).alias("text"),
                          "reason", *PIN_FIELDS)
-    rows.write.partitionBy("accepted").parquet(path)
+    rows.write.mode("overwrite").partitionBy("accepted").parquet(path)
     return judged.sparkSession.read.schema(rows.schema).parquet(path)
 
 

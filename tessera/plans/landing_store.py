@@ -9,7 +9,9 @@ object that is already gone as deleted, so every step can simply be run again.
 
 from __future__ import annotations
 
+import hashlib
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.operators import keyed as K
 from tessera.operators import landing as L
 from tessera.session import run_dir
-from tessera.sinks import read_snapshot, write_snapshot
+from tessera.sinks import is_complete, read_snapshot, subfolders, write_snapshot, written_once
 from tessera.sinks.objects import delete_objects
 from tessera.schema import CELL_KEY
 
@@ -43,26 +45,47 @@ def compact_objects(listing: DataFrame, store_root: str, prefix: str = "pin_arch
     """Rewrite the record lines of the objects under ``prefix`` into JSON Lines objects.
 
     Each line (one trailing carriage return removed, empty lines left out) is copied as its
-    exact text, bad JSON included. The copies are written under ``prefix`` in a folder of
-    their own; once they are complete, a compaction record naming the originals is written
-    to ``out_root`` and only then are the originals deleted. Returns the copies read back,
-    one row per record.
+    exact text, bad JSON included. Every run first logs the objects that it replaces, then
+    writes their copies under ``prefix`` in a folder of its own, and deletes the originals last.
+    The log lies in the store (or in ``out_root``), so the next run first completes one that
+    was stopped, and an object is never copied twice, even from an old listing. Returns the copies read back,
+    those of earlier runs included, one row per record.
     """
     spark = listing.sparkSession
-    root = out_root or run_dir(spark, "compaction")
-    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{int(time.time() * 1e6) % 1_000_000:06d}"
-    folder = f"{prefix}compacted-{stamp}"
-    selected = L.under_prefix(listing, prefix)
-    # The listing is frozen first, so that the copies and the deletes cover the same objects.
-    selected.select("object_key", "body").write.parquet(f"{root}/originals")
-    originals = spark.read.parquet(f"{root}/originals")
-    records = L.object_lines(originals).select(F.col("text").alias("value"))
-    target = f"{store_root.rstrip('/')}/{folder}"
-    (records.write.option("lineSep", "\n").option("maxRecordsPerFile", records_per_object).text(target))
-    originals.select("object_key", F.lit(folder).alias("replaced_by")).write.parquet(f"{root}/compaction_record")
-    delete_objects(originals.select("object_key"), store_root).write.parquet(f"{root}/deleted")
-    copies = spark.read.option("lineSep", "\n").text(target)
-    return copies.select(F.col("value").alias("record"))
+    store = store_root.rstrip("/")
+    log = (out_root or f"{store}/_compactions/{hashlib.sha256(prefix.encode()).hexdigest()[:16]}").rstrip("/")
+    schema = "object_key string, last_modified timestamp, body string"
+
+    def originals(runs: list[str]) -> DataFrame:
+        return spark.read.schema(schema).parquet(*[f"{log}/{run}/originals" for run in runs])
+
+    def copies(run: str) -> str:
+        return f"{prefix}compacted-{run}"
+
+    earlier = [run for run in subfolders(spark, log) if is_complete(spark, f"{log}/{run}/originals")]
+    stopped = [run for run in earlier if not is_complete(spark, f"{log}/{run}/deleted")]
+    selected = L.under_prefix(listing, prefix).select("object_key", "last_modified", "body").filter(F.col("body").isNotNull())
+    for run in stopped:
+        selected = selected.filter(~F.col("object_key").startswith(f"{copies(run)}/"))
+    if earlier:
+        old = originals(earlier).select(F.col("object_key").alias("_key"), F.col("last_modified").alias("_modified"))
+        selected = selected.join(old, (F.col("object_key") == F.col("_key")) & F.col("last_modified").eqNullSafe(
+            F.col("_modified")), "left_anti")
+    run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    selected.write.parquet(f"{log}/{run}/originals")
+
+    todo = [*stopped, run]
+    for i, one in enumerate(todo):
+        target = f"{store}/{copies(one)}"
+        if not is_complete(spark, target):
+            L.object_lines(originals([one])).select("text").write.mode("overwrite").option("lineSep", "\n").option(
+                "maxRecordsPerFile", records_per_object).text(target)
+        keys = originals([one]).select("object_key")
+        if todo[i + 1:]:  # a key that was written anew since then belongs to a later run
+            keys = keys.join(originals(todo[i + 1:]).select("object_key"), "object_key", "left_anti")
+        delete_objects(keys, store).write.mode("overwrite").parquet(f"{log}/{one}/deleted")
+    lines = spark.read.option("lineSep", "\n").text([f"{store}/{copies(one)}" for one in [*earlier, run]])
+    return lines.select(F.col("value").alias("record"))
 
 
 def load_version(stored_cells: DataFrame) -> int:
@@ -80,27 +103,31 @@ def load_to_keyed_table(listing: DataFrame, stored_cells: DataFrame, store_root:
 
     Each loaded pin takes all nine values from its latest record (latest last_modified,
     then greatest object_key, then last line), written as new cell versions; other stored
-    cells stay. Returns the wide table after the run.
+    cells stay. Objects that are not UTF-8 are kept under ``out_root/unreadable``. Returns the
+    wide table after the run. A run that was stopped resumes when given its ``out_root`` again.
     """
     spark = listing.sparkSession
     root = out_root or run_dir(spark, "daily_load")
-    run = run_id or f"run-{time.strftime('%Y-%m-%dT%H%M%S', time.gmtime())}"
     # One listing serves load, manifest and purge.
-    L.under_prefix(listing, prefix).write.parquet(f"{root}/listing")
-    frozen = spark.read.parquet(f"{root}/listing")
-    # Lines are judged once: the quarantine is lines/accepted=false, the records the rest.
-    judged = L.judge_lines(frozen, keep=("last_modified",))
-    verdicts = L.write_verdicts(judged, f"{root}/lines", keep=("last_modified",))
-    records, _ = L.split_verdicts(verdicts, keep=("last_modified",))
-    winners = K.map_columns(L.latest_records(records))
-    cells = K.upsert_rows(stored_cells, winners, F.lit(load_version(stored_cells)))
+    frozen = written_once(L.under_prefix(listing, prefix), f"{root}/listing")
+    name = run_id or f"run-{time.strftime('%Y-%m-%dT%H%M%S', time.gmtime())}"
+    run, version = written_once(spark.range(1).select(
+        F.lit(name).alias("run_id"), F.lit(load_version(stored_cells)).alias("version")), f"{root}/run").first()
     keyed_root = table_root or f"{root}/keyed_cells"
-    write_snapshot(cells, keyed_root, sort_by=CELL_KEY)
+    if not is_complete(spark, f"{root}/committed"):
+        written_once(L.unreadable_objects(frozen), f"{root}/unreadable")
+        # Lines are judged once: the quarantine is lines/accepted=false, the records the rest.
+        judged = L.judge_lines(frozen, keep=("last_modified",))
+        verdicts = L.write_verdicts(judged, f"{root}/lines", keep=("last_modified",))
+        records, _ = L.split_verdicts(verdicts, keep=("last_modified",))
+        winners = K.map_columns(L.latest_records(records))
+        snapshot = write_snapshot(K.upsert_rows(stored_cells, winners, F.lit(version)), keyed_root, sort_by=CELL_KEY)
+        written_once(spark.range(1).select(F.lit(snapshot).alias("snapshot")), f"{root}/committed")
     # The keyed table is committed; now the manifest, then the purge.
     entries = frozen.select(F.lit(run).alias("run_id"), "object_key")
-    entries.write.partitionBy("run_id").parquet(f"{root}/manifest")
+    entries.write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/manifest")
     manifest = spark.read.schema(entries.schema).parquet(f"{root}/manifest").filter(F.col("run_id") == run)
-    delete_objects(manifest.select("object_key"), store_root).write.parquet(f"{root}/purged")
+    delete_objects(manifest.select("object_key"), store_root).write.mode("overwrite").parquet(f"{root}/purged")
     return K.wide_view(read_snapshot(spark, keyed_root))
 
 

@@ -24,6 +24,29 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    fs, marker, _ = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return fs.exists(marker)
+
+
+def subfolders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in ``root``, sorted; none if it does not exist."""
+    fs, path, _ = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
+
+
+def written_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as first written to ``path``. A step that is run again after a stop finds what it
+    wrote before; an unfinished write is replaced."""
+    spark = df.sparkSession
+    if not is_complete(spark, path):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_snapshot(df: DataFrame, table_root: str, sort_by: tuple[str, ...] = (),
                    num_partitions: int | None = None) -> str:
     """Write ``df`` as a new snapshot of the table at ``table_root``; return its path.

@@ -46,24 +46,25 @@ def stream_topic_to_append_table(spark: SparkSession, tables_dir: str) -> DataFr
     return S.read_append_table(spark, out)
 
 
+def _archived(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    # Progress lies beside the target, under a name that no landing prefix matches.
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    S.archive_topic(_topic(spark, tables_dir), target, f"{parent}/_archive_progress/{name}")
+    return S.read_archive(spark, target)
+
+
 def archive_topic_stream(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The landing archive written by the archiving stream, read back."""
-    out = run_dir(spark, "archive_stream")
-    landing = target or f"{out}/landing/pin_archive_V2"
-    S.archive_topic(_topic(spark, tables_dir), landing, out)
-    return S.read_archive(spark, landing)
+    return _archived(spark, tables_dir, target or f"{run_dir(spark, 'archive_stream')}/landing/pin_archive_V2")
 
 
 def archive_topic_to_landing(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Archive every pin payload on the topic into JSON Lines objects under ``target``.
 
-    Progress is recorded in a checkpoint beside the archive, so running it again after a
-    stop resumes where it stopped and never rewrites earlier objects.
+    Progress is recorded beside the archive, so running it again into the same target
+    resumes where it stopped and never rewrites earlier objects.
     """
-    out = run_dir(spark, "archive")
-    landing = target or f"{out}/landing/pin_archive_V2"
-    S.archive_topic(_topic(spark, tables_dir), landing, out)
-    return S.read_archive(spark, landing)
+    return _archived(spark, tables_dir, target or f"{run_dir(spark, 'archive')}/landing/pin_archive_V2")
 
 
 def stream_rejects_to_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

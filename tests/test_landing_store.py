@@ -8,8 +8,10 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import landing as L
 from tessera.plans import landing_store
 from tessera.sinks.objects import write_objects
 from tessera.sources import read_objects
@@ -174,3 +176,61 @@ def test_load_writes_records_and_rejects_in_one_judged_write(spark, sf001, scrat
     rejects = spark.read.parquet(os.path.join(lines, "accepted=false"))
     assert rejects.count() > 0 and rejects.filter("reason IS NULL OR text IS NULL").count() == 0
     assert records.count() == spark.read.parquet(os.path.join(lines, "accepted=true")).count() > 0
+
+
+CELLS = "row_key string, family string, qualifier string, version long, value string"
+
+
+def stop(*_, **__):
+    raise RuntimeError("stopped")
+
+
+def test_compaction_stopped_before_its_deletes_is_completed_by_the_next(spark, monkeypatch):
+    listing, root = store_with(spark, [("pin_archive/1.json", pin("u1", "x")), ("pin_archive/2.json", pin("u2", "y"))])
+    with monkeypatch.context() as m:
+        m.setattr(landing_store, "delete_objects", stop)
+        with pytest.raises(RuntimeError):
+            landing_store.compact_objects(listing, root)
+    expected = sorted([pin("u1", "x"), pin("u2", "y")])
+    # From a new listing, which holds originals and copies, and from the old one again.
+    for again in (read_objects(spark, root, "pin_archive/"), listing):
+        assert sorted(r["record"] for r in landing_store.compact_objects(again, root).collect()) == expected
+        stored = read_objects(spark, root, "pin_archive/")
+        assert sorted(r["text"] for r in L.object_lines(stored).collect()) == expected
+
+
+@pytest.mark.parametrize("step", ["write_snapshot", "delete_objects"])
+def test_daily_load_resumes_in_its_folder(spark, monkeypatch, scratch, step):
+    listing, root = store_with(spark, [("pin_archive_V2/a.json", pin("u1", "one"))])
+    cells = spark.createDataFrame([("u1", "cf", "title", 5, "stored")], CELLS)
+    with monkeypatch.context() as m:
+        m.setattr(landing_store, step, stop)
+        with pytest.raises(RuntimeError):
+            landing_store.load_to_keyed_table(listing, cells, root, out_root=scratch)
+    wide = landing_store.load_to_keyed_table(listing, cells, root, out_root=scratch).collect()
+    assert [(r["row_key"], r["title"]) for r in wide] == [("u1", "one")]
+    assert spark.read.parquet(f"{scratch}/manifest").count() == 1 and present(root) == set()
+
+
+def test_daily_load_with_nothing_landed(spark):
+    listing, root = store_with(spark, [("other/a.json", pin("u1", "one"))])
+    cells = spark.createDataFrame([("u1", "cf", "title", 5, "stored")], CELLS)
+    assert [r["title"] for r in landing_store.load_to_keyed_table(listing, cells, root).collect()] == ["stored"]
+
+
+def test_loads_take_hidden_and_old_objects_and_keep_unreadable_ones_apart(spark, scratch):
+    from tessera.streaming import landing_streams
+
+    _, root = store_with(spark, [("pin_archive_V2/new.json", pin("u1", "one")), ("pin_archive_V2/_temporary_7", pin("u2", "two"))])
+    cells = spark.createDataFrame([], CELLS)
+    # Made-up bytes that are not UTF-8, inside an otherwise good record.
+    broken = pin("u3", "caf?").encode().replace(b"?", b"\xe9")
+    with open(f"{root}/pin_archive_V2/latin.json", "wb") as fh:
+        fh.write(broken)
+    landing_streams.load_arriving_objects(spark, root, "pin_archive_V2", scratch)
+    old = [("pin_archive_V2/old.json", pin("u4", "four"), 1, dt.datetime(2026, 2, 1))]
+    write_objects(spark.createDataFrame(old, OBJ), root).count()
+    landing_streams.load_arriving_objects(spark, root, "pin_archive_V2", scratch)
+    got = sorted(r["row_key"] for r in landing_streams.read_keyed_table(spark, scratch, cells).collect())
+    assert got == ["u1", "u2", "u4"] and present(root) == set()
+    assert [bytes(r["content"]) for r in spark.read.parquet(f"{scratch}/unreadable").collect()] == [broken]

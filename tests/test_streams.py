@@ -187,3 +187,15 @@ def test_compacted_base_holds_only_earlier_batches(spark):
     assert sorted(map(tuple, spark.read.parquet(base).collect())) == [("a", 3), ("b", 3)]
     write_batch(spark.createDataFrame([("a", 10)], schema), root, 3)
     assert sorted(map(tuple, read_merged(spark, root, schema, merge).collect())) == [("a", 13), ("b", 3)]
+
+
+def test_archiving_again_into_a_target_adds_nothing(spark, sf001, scratch):
+    from tessera.streaming import jobs
+
+    def files():
+        return {os.path.join(base, n): os.stat(os.path.join(base, n)).st_mtime_ns
+                for base, _, names in os.walk(target) for n in names}
+
+    target = os.path.join(scratch, "landing", "pin_archive_V2")
+    first, before = jobs.archive_topic_to_landing(spark, sf001, target).count(), files()
+    assert jobs.archive_topic_to_landing(spark, sf001, target).count() == first > 0 and files() == before
