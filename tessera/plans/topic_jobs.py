@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.payload import judge_pins
 from tessera.operators import ingest as I
 from tessera.operators import keyed as K
+from tessera.operators import pins as P
 from tessera.operators import topic as T
 from tessera.operators.records import to_message_value
 from tessera.schema import PIN_FIELDS
@@ -182,3 +183,27 @@ def ingest_posts_to_topic(spark: SparkSession, tables_dir: str, out_root: str |
     published.withColumn("key", F.lit(None).cast("binary")).write.parquet(f"{root}/topic")
     quarantined.write.parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/topic").select("request_id", *PIN_FIELDS, "value")
+
+
+def build_clean_pin_table(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """The feed's current pins as a clean typed table for analysts, published as a new
+    snapshot that counts only once complete."""
+    root = table_root or f"{run_dir(spark, 'clean_pins')}/table"
+    write_snapshot(P.clean_pins(T.latest_per_key(messages(spark, tables_dir))), root)
+    return read_snapshot(spark, root)
+
+
+def pins_per_follower_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current pins per band of follower count."""
+    return P.pins_per_follower_band(T.latest_per_key(messages(spark, tables_dir)))
+
+
+def trending_tags_daily(spark: SparkSession, tables_dir: str, places: int = 20) -> DataFrame:
+    """For each day, the tags that gained most pins on the day before."""
+    fields = ["unique_id", "tag_list"]
+    return P.trending_tags(T.accepted_messages(messages(spark, tables_dir), fields, distinct=False), places)
+
+
+def related_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags used together on the same pins, with how strongly they belong together."""
+    return P.related_tags(T.latest_per_key(messages(spark, tables_dir)))

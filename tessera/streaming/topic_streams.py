@@ -188,7 +188,8 @@ def stream_latest_per_key(stream: DataFrame, out: str) -> None:
         compact_batches(batch.sparkSession, f"{out}/latest", _LATEST_SCHEMA, _winners, batch_id)
         write_batch(batch_winners(batch), f"{out}/latest", batch_id)
 
-    run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "latest_per_key")
+    # Repeated deliveries cannot change a greatest version, so no ledger is kept.
+    run_to_end(stream, on_batch, f"{out}/_checkpoint", "latest_per_key")
 
 
 def read_latest(spark: SparkSession, out: str) -> DataFrame:
