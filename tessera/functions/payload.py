@@ -137,7 +137,7 @@ def judge_pins(df: DataFrame, text_col: str) -> DataFrame:
     base = [_q(c) for c in df.columns]
     idx = {n: i for i, n in enumerate(PIN_FIELDS)}
     # Stage 1: one strict parse per payload.
-    staged = _parsed(df, text_col)
+    staged = parsed(df, text_col)
     # Stage 2: each member once, as a VARIANT, and whether the payload is one object.
     staged = staged.selectExpr(
         *base, f"{_object_test(_q(text_col), '_v')} AS _obj",
@@ -190,7 +190,7 @@ def pin_texts(df: DataFrame, text_col: str, names: Sequence[str] = PIN_FIELDS) -
     """
     base = [_q(c) for c in df.columns]
     text = _q(text_col)
-    staged = _parsed(df, text_col)
+    staged = parsed(df, text_col)
     staged = staged.selectExpr(
         *base, f"{_object_test(text, '_v')} AS _obj",
         *[f"variant_get(_v, {_sql_path(n)}, 'variant') AS _m{i}" for i, n in enumerate(names)])
@@ -210,7 +210,7 @@ def pin_texts(df: DataFrame, text_col: str, names: Sequence[str] = PIN_FIELDS) -
     return fence(staged.selectExpr(*base, *cols))
 
 
-def _parsed(df: DataFrame, text_col: str) -> DataFrame:
+def parsed(df: DataFrame, text_col: str) -> DataFrame:
     """Add ``_v``, the strictly parsed text, null unless the whole text is one JSON value.
 
     The parser stops after the first value, so the text is parsed as the first element of an

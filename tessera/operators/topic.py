@@ -10,11 +10,13 @@ messages is reduced in every task before any shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.payload import fence, is_json_object, is_utf8, judge_pins, pin_texts, strict_json, utf8_text
+from tessera.functions.payload import fence, is_json_object, is_utf8, judge_pins, parsed, pin_texts, utf8_text
 from tessera.operators.ordering import first_rows, max_before
 from tessera.schema import APPEND_TABLE_COLUMNS, MESSAGE_ID, PIN_FIELDS
 
@@ -109,8 +111,12 @@ def _bounded(bounds: Mapping[tuple[str, int], int], keep) -> F.Column:
 
 def first_messages(messages: DataFrame, n: int | None = 1000) -> DataFrame:
     """The first ``n`` messages by (offset, partition, topic), numbered ``seq`` from zero."""
-    ordered = first_rows(distinct_messages(messages, ["value"]), ["offset", "partition", "topic"], n, out_col="seq")
-    return ordered.select("seq", "topic", "partition", "offset", "value")
+    # Ids are ranked alone; only the messages taken fetch their payload.
+    first = first_rows(distinct_messages(messages, []), ["offset", "partition", "topic"], n, out_col="seq")
+    payloads = messages.select(*[F.col(c).alias(f"_{c}") for c in MESSAGE_ID], "value")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in MESSAGE_ID])
+    taken = payloads.join(first, same).dropDuplicates(["seq"])
+    return taken.select("seq", "topic", "partition", "offset", "value")
 
 
 def rejects_by_reason(messages: DataFrame) -> DataFrame:
@@ -187,16 +193,18 @@ def late_messages(messages: DataFrame, threshold_seconds: int = 600, bucket_bits
 
 
 def with_unique_id(messages: DataFrame) -> DataFrame:
-    """Distinct messages with ``unique_id`` read by name (null when unreadable)."""
-    distinct = distinct_messages(messages, ["value", "timestamp"]).withColumn("_text", utf8_text(F.col("value")))
-    return pin_texts(distinct, "_text", names=["unique_id"]).drop("_text")
+    """Distinct messages with their time, ``unique_id`` read by name (null when unreadable) and
+    the SHA-256 of their payload, which itself is not shuffled."""
+    read = messages.select(*MESSAGE_ID, "timestamp", F.sha2("value", 256).alias("payload_sha256"),
+                           utf8_text(F.col("value")).alias("_text"))
+    return pin_texts(read, "_text", names=["unique_id"]).drop("_text").distinct()
 
 
 def feed_repeat_stats(messages: DataFrame) -> DataFrame:
     """Per unique_id (null included): messages, distinct payloads, first and last seen."""
     return with_unique_id(messages).groupBy("unique_id").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("value").alias("distinct_payloads"),
+        F.count_distinct("payload_sha256").alias("distinct_payloads"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
@@ -257,12 +265,12 @@ def approx_payload_size_quantiles(messages: DataFrame, accuracy: int = 10_000) -
 
 def payload_field_sets(messages: DataFrame) -> DataFrame:
     """Messages per set of top-level member names (null when not one JSON object)."""
-    distinct = distinct_messages(messages, ["value", "timestamp"]).withColumn("_v", strict_json(utf8_text(F.col("value"))))
+    read = parsed(messages.select(*MESSAGE_ID, "timestamp", utf8_text(F.col("value")).alias("_text")), "_text")
     names = F.map_keys(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
-    keyed = fence(distinct.select(
-        "timestamp",
+    keyed = fence(read.select(
+        *MESSAGE_ID, "timestamp",
         F.when(is_json_object(F.col("_v")), F.array_sort(F.array_distinct(names))).alias("fields"),
-    ))
+    )).distinct()
     return keyed.groupBy("fields").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("timestamp").alias("first_seen"),

@@ -146,3 +146,18 @@ def test_archive_completeness_counts_both_sides(spark):
     assert got == {("u3", 0, 1)}
     got_v2 = {tuple(r) for r in L.archive_completeness(msgs, objects, "pin_archive/").collect()}
     assert got_v2 == {("u2", 1, 0), ("u3", 0, 1)}
+
+
+def test_reports_on_ids_shuffle_no_payload(spark):
+    messages = spark.createDataFrame([], ENV)
+    for report in (T.first_messages(messages, 5).select("seq"), T.top_repeated_pins(messages), T.payload_field_sets(messages)):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        partial = [line for line in plan.splitlines() if "HashAggregate(keys" in line or "hashpartitioning" in line]
+        assert partial and not any("value#" in line for line in partial)
+
+
+def test_field_sets_need_one_whole_object(spark):
+    # Made-up payloads; the second goes on after its object.
+    rows = [(None, text, "t", 0, i, T0, 0) for i, text in enumerate([b'{"b": 1, "a": 2}', b'{"a": 1} more'])]
+    got = {tuple(r["fields"] or ()): r["messages"] for r in T.payload_field_sets(spark.createDataFrame(rows, ENV)).collect()}
+    assert got == {("a", "b"): 1, (): 1}
