@@ -15,7 +15,9 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,8 +29,8 @@ from pyspark.sql import functions as F
 from tessera.llm.common import whole_text
 
 SPACE = "▁"
-# Results are kept for so many different words per task.
-KEPT_WORDS = 400_000
+# Results are kept for so many different words per worker process.
+KEPT_WORDS = 800_000
 
 # Words: runs of letters or runs of other characters, with the spaces before them.
 _UNITS = re.compile(r" *(?:[^\W\d_]+|(?:[\d_]|[^\w \n])+)|\n| +")
@@ -37,6 +39,26 @@ RESULT = ("struct<ids: array<int>, score: double, "
           "others: array<struct<score: double, edits: array<struct<at: int, pieces: int, ids: array<int>>>>>>")
 
 
+class _KnownWords(dict):
+    """Words by the position of their best segmentation in the columns of this table, which
+    are filled when a word is first looked up."""
+
+    def __init__(self, best):
+        super().__init__()
+        self._best = best
+        self.ids, self.ends = array("i"), array("q", [0])
+        self.scores, self.losses = array("d"), array("d")
+
+    def __missing__(self, word: str) -> int:
+        ids, score, loss = self._best(word)
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+        self.scores.append(score)
+        self.losses.append(loss)
+        self[word] = at = len(self)
+        return at
+
+
 class PieceLattice:
     """The pieces of a SentencePiece model with their scores."""
 
@@ -46,58 +68,74 @@ class PieceLattice:
         raw = [model.get_score(i) for i in range(size)]
         ranked = all(score == int(score) for score in raw)
         lowest = -math.log(size + 2) if ranked else min(raw)
-        self.text, self.bytes, self.pieces = {}, {}, {}
+        self.text, self.bytes, self.ids, self.scores = {}, {}, {}, {}
         for i in range(size):
             if model.is_byte(i):
                 self.bytes[int(model.id_to_piece(i)[3:5], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 piece = model.id_to_piece(i).replace(SPACE, " ")
                 if _UNITS.fullmatch(piece):
-                    self.pieces[piece] = ((i,), -math.log(2 - raw[i]) if ranked else raw[i])
+                    self.ids[piece] = (i,)
+                    self.scores[piece] = -math.log(2 - raw[i]) if ranked else raw[i]
                     self.text[i] = piece.encode()
         self.text |= {i: bytes([b]) for b, i in self.bytes.items()}
         self.byte_score = lowest - 1
+        self.longest = max(map(len, self.ids), default=1)
         # Beginnings of pieces that are no pieces themselves lead on, with nothing to offer.
-        for piece in list(self.pieces):
+        for piece in self.ids:
             for n in range(1, len(piece)):
-                self.pieces.setdefault(piece[:n], None)
+                self.scores.setdefault(piece[:n], -math.inf)
+        self.characters = {piece for piece in self.ids if len(piece) == 1}
         self.unknown = model.unk_id()
-        self.known: dict[str, tuple] = {}
+        self.known = _KnownWords(self.best)
         self.searched: dict[tuple[str, int], list] = {}
 
-    def _forward(self, word: str) -> tuple[list[float], list[list[tuple]]]:
-        """The best score up to each position, and the pieces that end there."""
-        lookup, size = self.pieces.get, len(word)
-        best, ending = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
+    def _spell(self, word: str) -> None:
+        """Make every character of a word a piece; those that the model lacks are spelled in bytes."""
+        for character in set(word) - self.characters:
+            raw = character.encode("utf-8", "replace")
+            self.ids[character] = tuple(self.bytes.get(b, self.unknown) for b in raw)
+            self.scores[character] = self.byte_score * len(raw)
+            self.characters.add(character)
+
+    def _forward(self, word: str) -> tuple[list[float], list[float], list[int]]:
+        """The best and second best score up to each position, and where the best path's last piece begins."""
+        if not self.characters.issuperset(word):
+            self._spell(word)
+        lookup, size = self.scores.get, len(word)
+        best, second, back = [-math.inf] * (size + 1), [-math.inf] * (size + 1), [0] * (size + 1)
+        best[0] = 0.0
         for start in range(size):
             base = best[start]
             for end in range(start + 1, size + 1):
-                found = lookup(word[start:end], 0)
-                if found:
-                    ids, score = found
-                    ending[end].append((start, ids, score))
-                    if base + score > best[end]:
-                        best[end] = base + score
-                elif found == 0:
+                score = lookup(word[start:end])
+                if score is None:
                     break
-            if not lookup(word[start]):  # a character without a piece is spelled in bytes
-                raw = word[start].encode("utf-8", "replace")
-                score = self.byte_score * len(raw)
-                ending[start + 1].append((start, tuple(self.bytes.get(b, self.unknown) for b in raw), score))
-                best[start + 1] = max(best[start + 1], base + score)
-        return best, ending
+                total = base + score
+                if total > best[end]:
+                    second[end] = max(best[end], second[start] + score)
+                    best[end] = total
+                    back[end] = start
+                elif total > second[end]:
+                    second[end] = total
+        return best, second, back
+
+    def pieces_before(self, word: str, at: int) -> list[tuple[int, float]]:
+        """(start, score) of every piece of a word, whose characters are all known, that ends at ``at``."""
+        found = [(start, self.scores.get(word[start:at], -math.inf)) for start in range(max(0, at - self.longest), at)]
+        return [(start, score) for start, score in found if score > -math.inf]
 
     def search(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best (score, ids) of a word, best first; fewer if it has fewer."""
         found = self.searched.get((word, n))
         if found is None:
-            if len(self.searched) >= KEPT_WORDS // 20:
+            if len(self.searched) >= KEPT_WORDS // 40:
                 self.searched.clear()
             found = self.searched[word, n] = self._search(word, n)
         return found
 
     def _search(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        best, ending = self._forward(word)
+        best, _, _ = self._forward(word)
         order, found = 0, []
         heap = [(-best[-1], 0, len(word), 0.0, ())]
         while heap and len(found) < n:
@@ -105,65 +143,54 @@ class PieceLattice:
             if at == 0:
                 ids = []
                 while path:
-                    ids.extend(path[0])
+                    ids.extend(self.ids[path[0]])
                     path = path[1]
                 found.append((-cost, tuple(ids)))
                 continue
-            for start, ids, score in ending[at]:
+            for start, score in self.pieces_before(word, at):
                 order += 1
-                heapq.heappush(heap, (-(best[start] + score + behind), order, start, behind + score, (ids, path)))
+                heapq.heappush(heap, (-(best[start] + score + behind), order, start, behind + score,
+                                      (word[start:at], path)))
         return found
 
-    def best(self, word: str) -> tuple[tuple[int, ...], float, float]:
+    def best(self, word: str) -> tuple[list[int], float, float]:
         """The best ids of a word, their score, and what the second best loses."""
-        known = self.known.get(word)
-        if known is None:
-            scores, ending = self._forward(word)
-            at, behind, ids, second = len(word), 0.0, [], -math.inf
-            while at:
-                # The second best leaves the best path at one position and never returns.
-                edges = ending[at]
-                top = edges[0]
-                if len(edges) > 1:
-                    totals = [scores[start] + score for start, _, score in edges]
-                    best_total = max(totals)
-                    k = totals.index(best_total)
-                    top = edges[k]
-                    totals[k] = -math.inf
-                    second = max(second, max(totals) + behind)
-                ids.append(top[1])
-                behind += top[2]
-                at = top[0]
-            known = tuple(chain.from_iterable(reversed(ids))), behind, behind - second
-            if len(self.known) >= KEPT_WORDS:
-                self.known.clear()
-            self.known[word] = known
-        return known
-
-    def segment(self, text: str, n: int) -> tuple[list[int], float, list[dict]]:
+        best, second, back = self._forward(word)
+        at, pieces = len(word), []
+        while at:
+            pieces.append(self.ids[word[back[at]:at]])
+            at = back[at]
+        return list(chain.from_iterable(reversed(pieces))), best[-1], best[-1] - second[-1]
+
+    def segment(self, text: str, n: int) -> tuple[np.ndarray, float, list[dict]]:
         """The best ids of a text, their score, and the next ``n`` - 1 as edits of the best."""
         if not text:
-            return [], 0.0, []
-        words = _UNITS.findall(" " + text)
-        known, best = self.known, self.best
-        each = [known.get(word) or best(word) for word in words]
-        ids, scores, losses = zip(*each)
-        least = np.array(losses)
-        if len(least) >= n > 1:
-            open_words = np.sort(np.argpartition(least, n - 2)[:n - 1]).tolist()
+            return np.zeros(0, np.int32), 0.0, []
+        if len(self.known) >= KEPT_WORDS:
+            self.known = _KnownWords(self.best)
+        words, known = _UNITS.findall(" " + text), self.known
+        rows = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        first = np.frombuffer(known.ends, np.int64)[rows]
+        sizes = np.frombuffer(known.ends, np.int64)[rows + 1] - first
+        begin = np.cumsum(sizes) - sizes
+        ids = np.frombuffer(known.ids, np.int32)[np.arange(sizes.sum()) + np.repeat(first - begin, sizes)]
+        scores = np.frombuffer(known.scores)[rows]
+        losses = np.frombuffer(known.losses)[rows]
+        if len(words) >= n > 1:
+            open_words = np.sort(np.argpartition(losses, n - 2)[:n - 1]).tolist()
         else:
             open_words = range(len(words)) if n > 1 else []
         totals = [(0.0, ())]
         for k in open_words:
-            options = [(scores[k] - score, ((k, path),) if turn else ())
-                       for turn, (score, path) in enumerate(self.search(words[k], n))]
+            own = tuple(ids[begin[k]:begin[k] + sizes[k]].tolist())
+            options = [(0.0, ())] + [(float(scores[k]) - score, ((k, path),))
+                                     for score, path in self.search(words[k], n) if path != own]
             totals = heapq.nsmallest(n, ((a + b, x + y) for a, x in totals for b, y in options), key=lambda t: t[0])
-        score = math.fsum(scores)
-        begin = {k: sum(map(len, ids[:k])) for k in {k for _, edits in totals for k, _ in edits}}
+        score = float(scores.sum())
         others = [{"score": score - loss, "edits": [
-            {"at": begin[k], "pieces": len(ids[k]), "ids": list(path)} for k, path in edits]}
+            {"at": int(begin[k]), "pieces": int(sizes[k]), "ids": list(path)} for k, path in edits]}
             for loss, edits in totals[1:]]
-        return list(chain.from_iterable(ids)), score, others
+        return ids, score, others
 
     def decode(self, ids) -> str:
         """The text of some ids."""
@@ -178,17 +205,23 @@ def edited(ids: list[int], edits: list) -> list[int]:
     return out
 
 
+@lru_cache(maxsize=1)
+def _lattice(path: str) -> PieceLattice:
+    """The lattice of a model, kept with its known words for the next tasks of the process."""
+    return PieceLattice(path)
+
+
 def _segmenter(path: str, n: int):
     @F.arrow_udf(RESULT)
     def segmented(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lattice = PieceLattice(path)
+        lattice = _lattice(path)
         edit = pa.struct([("at", pa.int32()), ("pieces", pa.int32()), ("ids", pa.list_(pa.int32()))])
         other = pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))])
         for texts in batches:
             ids, scores, others, bounds = [np.zeros(0, np.int32)], [], [], [0]
             for text in texts:
                 best, score, rest = lattice.segment(text.as_py(), n)
-                ids.append(np.array(best, np.int32))
+                ids.append(best)
                 bounds.append(bounds[-1] + len(best))
                 scores.append(score)
                 others.append(rest)
@@ -214,7 +247,7 @@ def decode(rows: DataFrame, model: str, ids_col: str = "ids", to: str = "text")
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lattice = PieceLattice(model)
+        lattice = _lattice(model)
         for ids in batches:
             yield pa.array([lattice.decode(x or []) for x in ids.to_pylist()], pa.string())
 

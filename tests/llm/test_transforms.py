@@ -72,14 +72,15 @@ def lattice():
 
 
 def _all_paths(lattice, word):
-    best, ending = lattice._forward(word)
+    lattice.best(word)  # spells characters that the model lacks
     def paths(at):
-        if at == 0:
+        if at == len(word):
             yield 0.0, ()
-        for start, ids, score in ending[at]:
-            for total, path in paths(start):
-                yield total + score, path + ids
-    return sorted(paths(len(word)), reverse=True)
+        for end in range(at + 1, len(word) + 1):
+            if word[at:end] in lattice.ids:
+                for total, path in paths(end):
+                    yield total + lattice.scores[word[at:end]], lattice.ids[word[at:end]] + path
+    return sorted(paths(0), reverse=True)
 
 
 def test_best_segmentations_equal_all_paths(lattice):
@@ -89,7 +90,8 @@ def test_best_segmentations_equal_all_paths(lattice):
         *[_all_paths(lattice, w) for w in words])), reverse=True)
     ids, score, others = lattice.segment(text, 6)
     assert np.allclose([score, *[o["score"] for o in others]], every[:6])
-    assert all(lattice.decode(nbest.edited(ids, o["edits"])) == text for o in others)
+    different = {tuple(ids.tolist()), *[tuple(nbest.edited(ids, o["edits"])) for o in others]}
+    assert len(different) == 6 and {lattice.decode(path) for path in different} == {text}
 
 
 def test_segmentation_round_trip(spark):
