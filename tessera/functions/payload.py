@@ -2,8 +2,8 @@
 
 Every expression here is a built-in Spark expression, so it stays inside whole-stage
 code generation. A payload is parsed once, strictly, into a VARIANT, which decides whether
-it is one JSON object and gives each member's type and value. Only when a member is itself
-an object is the text parsed again by ``from_json``, whose rendering keeps member order.
+it is one JSON object and gives each member's type and value. Only when a member is an object,
+an array or a fractional number is the text parsed again, to give the member as written.
 Payload text is never evaluated.
 """
 
@@ -52,14 +52,45 @@ def text_struct(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-def member_texts(text: Column, names: Sequence[str]) -> Column:
-    """Struct of the named top-level members as text, read in one pass.
+# A number of a JSON text, with what stands between it and the number before: strings are passed whole.
+_NEXT_NUMBER = r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# A character outside the Basic Multilingual Plane as two escapes, another escape, or plain text.
+_ESCAPES = r"(?s)\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\.|[^\\]+"
 
-    A string gives its value, a number or boolean its JSON text, an object or array its
-    JSON text without white space outside strings, and a missing or null member null.
-    Use it only where :func:`is_json_object` holds: it is lenient about malformed input.
+
+def member_as_written(text: Column, name: str) -> Column:
+    """The JSON text of a top-level member that is a number, an object or an array.
+
+    White space outside strings is dropped, members keep their order, numbers their spelling, and
+    characters stand for themselves. Use it only on text that is one JSON object.
     """
-    return F.from_json(text, text_struct(names))
+    # The text parser would respell numbers, so they pass it as strings marked with the text's digest.
+    mark = F.md5(text)
+    marked = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    found = F.regexp_replace(F.from_json(marked, text_struct([name])).getField(name),
+                             F.concat(F.lit('"?'), mark, F.lit('([^"]*)"?')), F.lit("$1"))
+
+    def character(part: Column) -> Column:
+        units = F.unhex(F.concat(F.substring(part, 3, 4), F.substring(part, 9, 4)))
+        return F.when(F.length(part) == 12, F.when(part.startswith("\\u"), F.decode(units, "UTF-16BE"))).otherwise(part)
+
+    def unescaped(value: Column) -> Column:
+        parts = F.transform(F.regexp_extract_all(value, F.lit(_ESCAPES), F.lit(0)),
+                            lambda part: F.coalesce(character(part), part))
+        return F.when(value.contains("\\uD"), F.array_join(parts, "")).otherwise(value)
+
+    return F.transform(F.array(found), unescaped)[0]
+
+
+def member_names(text: Column) -> Column:
+    """The distinct top-level member names in ascending order; null unless the text is one JSON object.
+
+    Unlike :func:`parsed`, this takes objects that repeat a name.
+    """
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')), "array<string>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    is_object = (F.get(whole, F.lit(1)) == F.md5(text)) & text.rlike(r"^[ \t\r\n]*[{]")
+    return F.when(is_object, F.array_sort(F.array_distinct(F.json_object_keys(text))))
 
 
 def _member(variant: Column, name: str) -> Column:
@@ -85,12 +116,6 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _ddl(names: Sequence[str]) -> str:
-    """An all-text schema for the named members, as the body of a SQL string literal."""
-    ddl = ", ".join(f"{_q(n)} STRING" for n in names)
-    return ddl.replace("\\", "\\\\").replace("'", "\\'")
-
-
 _INTEGRAL_SQL = ", ".join(f"'{t}'" for t in _INTEGRAL_TYPES)
 
 
@@ -183,10 +208,8 @@ def judge_pins(df: DataFrame, text_col: str) -> DataFrame:
 def pin_texts(df: DataFrame, text_col: str, names: Sequence[str] = PIN_FIELDS) -> DataFrame:
     """Add the named members of ``text_col`` as text columns, null unless it is one object.
 
-    Strings, numbers and booleans come from the VARIANT; so do arrays, which it keeps in
-    order and renders compactly with characters outside the Basic Multilingual Plane as
-    themselves. Objects are rendered by a text parse, which keeps member order; it runs only
-    for rows holding an object member.
+    Strings, integers and booleans come from the VARIANT; other members are read from the text as
+    written, which costs a second parse of the rows that hold one.
     """
     base = [_q(c) for c in df.columns]
     text = _q(text_col)
@@ -199,15 +222,11 @@ def pin_texts(df: DataFrame, text_col: str, names: Sequence[str] = PIN_FIELDS) -
         *[f"schema_of_variant(_m{i}) AS _s{i}" for i in range(len(names))])
     cols = []
     for i, n in enumerate(names):
-        m, t = f"_m{i}", f"_s{i}"
-        obj = f"from_json({text}, '{_ddl([n])}').{_q(n)}"
-        value = (f"CASE WHEN {m} IS NULL OR is_variant_null({m}) THEN NULL "
-                 f"WHEN startswith({t}, 'OBJECT') THEN {obj} "
-                 f"WHEN startswith({t}, 'ARRAY') THEN to_json({m}) "
-                 f"WHEN {t} IN ('DOUBLE', 'FLOAT') OR startswith({t}, 'DECIMAL') THEN {_number_sql(text, n, m)} "
-                 f"ELSE try_variant_get({m}, '$', 'string') END")
-        cols.append(f"CASE WHEN _obj THEN {value} END AS {_q(n)}")
-    return fence(staged.selectExpr(*base, *cols))
+        m, t = F.col(f"_m{i}"), F.col(f"_s{i}")
+        written = t.rlike("^(OBJECT|ARRAY|DOUBLE|FLOAT|DECIMAL)")
+        value = F.when(written, member_as_written(F.col(text), n)).otherwise(F.try_variant_get(m, "$", "string"))
+        cols.append(F.when(F.col("_obj") & ~F.is_variant_null(m), value).alias(n))
+    return fence(staged.select(*base, *cols))
 
 
 def parsed(df: DataFrame, text_col: str) -> DataFrame:

@@ -16,7 +16,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.payload import fence, is_json_object, is_utf8, judge_pins, parsed, pin_texts, utf8_text
+from tessera.functions.payload import fence, is_utf8, judge_pins, member_names, pin_texts, utf8_text
 from tessera.operators.ordering import first_rows, max_before
 from tessera.schema import APPEND_TABLE_COLUMNS, MESSAGE_ID, PIN_FIELDS
 
@@ -265,12 +265,9 @@ def approx_payload_size_quantiles(messages: DataFrame, accuracy: int = 10_000) -
 
 def payload_field_sets(messages: DataFrame) -> DataFrame:
     """Messages per set of top-level member names (null when not one JSON object)."""
-    read = parsed(messages.select(*MESSAGE_ID, "timestamp", utf8_text(F.col("value")).alias("_text")), "_text")
-    names = F.map_keys(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
-    keyed = fence(read.select(
-        *MESSAGE_ID, "timestamp",
-        F.when(is_json_object(F.col("_v")), F.array_sort(F.array_distinct(names))).alias("fields"),
-    )).distinct()
+    fields = member_names(utf8_text(F.col("value"))).alias("fields")
+    # Names are read before copies are dropped, so payloads are not shuffled.
+    keyed = fence(messages.select(*MESSAGE_ID, "timestamp", fields)).distinct()
     return keyed.groupBy("fields").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("timestamp").alias("first_seen"),

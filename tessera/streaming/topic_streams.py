@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.payload import is_json_object, judge_pins, pin_texts, strict_json, utf8_text
+from tessera.functions.payload import is_json_object, judge_pins, parsed, pin_texts, utf8_text
 from tessera.operators import keyed as K
 from tessera.operators import topic as TOP
 from tessera.schema import APPEND_TABLE_COLUMNS, ENVELOPE_STRUCT, PIN_FIELDS, PIN_TYPES
@@ -50,8 +50,8 @@ _QUARANTINE_SCHEMA = T.StructType([
 
 
 def _decoded(batch: DataFrame) -> DataFrame:
-    staged = batch.withColumn("converted_value", utf8_text(F.col("value")))
-    return staged.withColumn("_is_object", is_json_object(strict_json(F.col("converted_value"))))
+    staged = parsed(batch.withColumn("converted_value", utf8_text(F.col("value"))), "converted_value")
+    return staged.withColumn("_is_object", is_json_object(F.col("_v"))).drop("_v")
 
 
 def append_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame]:

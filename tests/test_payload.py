@@ -6,7 +6,7 @@ All payloads below are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.payload import judge_pins, pin_texts, utf8_text
+from tessera.functions.payload import judge_pins, member_names, pin_texts, utf8_text
 from tessera.schema import PIN_FIELDS
 
 GOOD = {
@@ -100,6 +100,29 @@ def test_member_texts_by_name(spark):
     assert all(rows[3][f] is None for f in PIN_FIELDS)
 
 
+# Member as written in the payload, and the text expected of it.
+WRITTEN = [
+    ('{"b": "\U0001F34B", "a" : 1.50}', '{"b":"\U0001F34B","a":1.50}'),
+    (r'{"b": "\ud83c\udf4b \\ud83c\\udf4b"}', '{"b":"\U0001F34B ' + r'\\ud83c\\udf4b"}'),
+    ('[{"b":1,"a":2}, 1e3, -0.10, "1.0 \\" 2.0"]', '[{"b":1,"a":2},1e3,-0.10,"1.0 \\" 2.0"]'),
+    ("1.50", "1.50"), ("1E400", "1E400"), ("-7", "-7"), ("false", "false"), ("null", None), ("{ }", "{}"),
+    ('"1.50"', "1.50"), ('["' + "é1\\n" * 5000 + '"]', '["' + "é1\\n" * 5000 + '"]'),
+]
+
+
+def test_members_keep_their_spelling(spark):
+    rows = [(i, '{"x": {"title": 1.5, "n": "2.0"}, "title": %s}' % w) for i, (w, _) in enumerate(WRITTEN)]
+    got = {r["id"]: r["title"] for r in pin_texts(spark.createDataFrame(rows, "id int, t string"), "t", ["title"]).collect()}
+    assert [got[i] for i in range(len(WRITTEN))] == [expected for _, expected in WRITTEN]
+
+
+def test_member_names(spark):
+    texts = ['{"b": 1, "a": {"c": 2}, "b": 3}', " {}\n", '{"a": 1} x', '{"a": 1}{"b": 2}', "{'a': 1}", '[{"a": 1}]', "", None, '{"a": NaN}']
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, t string").repartition(2)
+    got = {r[0]: r[1] for r in df.select("id", member_names(F.col("t"))).collect()}
+    assert [got[i] for i in range(len(texts))] == [["a", "b"], [], *[None] * 7]
+
+
 def test_utf8_decoding(spark):
     df = spark.createDataFrame([(b"ok \xc3\xa9",), (b"\xff\xfe bad",), (b"\xef\xbb\xbf{}",), (None,), (b"",)], "v binary")
     out = [r[0] for r in df.select(utf8_text(F.col("v"))).collect()]
