@@ -204,3 +204,25 @@ def latest_records(records: DataFrame) -> DataFrame:
 def records_to_wide(records: DataFrame) -> DataFrame:
     """Records as keyed-table wide rows (row key and nine text columns)."""
     return map_columns(records)
+
+
+def verify_stored(objects: DataFrame, manifest: DataFrame, cells: DataFrame, prefix: str) -> DataFrame:
+    """Per object that a manifest names: its pins, those without a cell stored since the object
+    landed, and whether it is safe to purge.
+
+    Older cells come from earlier loads and prove nothing. An object without accepted records
+    has no pins and is safe.
+    """
+    named = match_manifest(objects, manifest, prefix).select("object_key").distinct()
+    listed = objects.join(named, "object_key", "left_semi")
+    pins = judge_lines(listed, ["last_modified"]).filter(F.col("accepted")).groupBy("object_key", "unique_id").agg(
+        F.unix_millis(F.max("last_modified")).alias("_landed"))
+    stored = cells.filter(F.col("family") == "cf").groupBy(F.col("row_key").alias("unique_id")).agg(
+        F.max("version").alias("_stored"))
+    missing = F.when(~F.coalesce(F.col("_stored") >= F.col("_landed"), F.lit(False)), F.col("unique_id"))
+    per = pins.join(stored, "unique_id", "left").groupBy("object_key").agg(
+        F.count(F.lit(1)).alias("pins"), F.sort_array(F.collect_list(missing)).alias("missing"))
+    report = named.join(per, "object_key", "left").select(
+        "object_key", F.coalesce("pins", F.lit(0)).cast("bigint").alias("pins"),
+        F.coalesce("missing", F.array().cast("array<string>")).alias("missing"))
+    return report.withColumn("safe", F.size("missing") == 0)

@@ -111,3 +111,37 @@ def typed_staff(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     best = accepted.groupBy("empno").agg(F.max(F.struct("file_name", "line_number", *cols)).alias("w"))
     table = best.select("empno", *[F.col(f"w.{c}").alias(c) for c in cols])
     return table, rejects
+
+
+def headed_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
+    """Lines with ``fields``, the ``names`` of their file's first line, and ``good``: not empty,
+    with a first field and as many fields as names. First lines themselves have null ``good``."""
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    split = lines.withColumn("fields", F.split(text, _literal_pattern(separator), -1))
+    headers = split.filter(F.col("line_number") == 1).groupBy(F.col("file_name").alias("_file")).agg(
+        F.max("fields").alias("names"))
+    good = (F.size("fields") == F.size("names")) & (F.col("fields")[0] != "")
+    return split.join(headers, F.col("file_name").eqNullSafe(F.col("_file")), "left").drop("_file").withColumn(
+        "good", F.when(~F.col("line_number").eqNullSafe(F.lit(1)), F.coalesce(good, F.lit(False))))
+
+
+def import_by_header(lines: DataFrame, version: Column, separator: str = ",", null_value: str = "NULL") -> DataFrame:
+    """Bulk-import delimited lines as ``cf`` cells named by each file's first line.
+
+    The first field is the row key. A field equal to ``null_value`` writes no cell, so an earlier
+    one stays. The last cell in (file_name, line_number, column) order wins.
+    """
+    good = headed_lines(lines, separator).filter(F.col("good"))
+    fields = good.select("file_name", "line_number", F.col("fields")[0].alias("row_key"),
+                         F.posexplode(F.arrays_zip("names", "fields")).alias("at", "cell"))
+    cells = fields.filter((F.col("at") > 0) & (F.col("cell.fields") != null_value))
+    best = cells.groupBy("row_key", F.col("cell.names").alias("qualifier")).agg(
+        F.max(F.struct("file_name", "line_number", "at", F.col("cell.fields").alias("value"))).alias("w"))
+    return best.select("row_key", F.lit("cf").alias("family"), "qualifier", version.cast("bigint").alias("version"), "w.value")
+
+
+def headed_audit(lines: DataFrame, separator: str = ",") -> DataFrame:
+    """Per file and in total (file_name null): lines, written records, bad lines and bytes."""
+    return headed_lines(lines, separator).rollup("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("good").alias("written"), F.count_if(~F.col("good")).alias("bad"),
+        F.sum(F.octet_length("line") + 1).cast("bigint").alias("bytes"))

@@ -109,3 +109,9 @@ def write_manifest(spark: SparkSession, tables_dir: str, run_id: str = "run-test
 def archive_completeness(spark: SparkSession, tables_dir: str, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
     """Pins whose accepted record count on the topic differs from that in the archive."""
     return L.archive_completeness(read_table(spark, tables_dir, "pin_messages"), objects(spark, tables_dir), prefix)
+
+
+def verify_load_before_purge(spark: SparkSession, tables_dir: str, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
+    """Per object that a manifest names: whether all its pins were stored since it landed."""
+    cells = read_table(spark, tables_dir, "keyed_cells")
+    return L.verify_stored(objects(spark, tables_dir), manifest(spark, tables_dir), cells, prefix)

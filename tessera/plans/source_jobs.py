@@ -70,6 +70,18 @@ def import_staff_file(spark: SparkSession, tables_dir: str, out_root: str | None
     return spark.read.parquet(f"{root}/cells")
 
 
+def import_delimited(spark: SparkSession, tables_dir: str, separator: str = ",", null_value: str = "NULL",
+                     out_root: str | None = None, version_ms: int | None = None) -> DataFrame:
+    """Bulk-import lines as cells named by each file's header, all with one timestamp; write the
+    cells and the import audit, and return the cells read back."""
+    lines = staff_lines(spark, tables_dir)
+    version = version_ms if version_ms is not None else int(time.time() * 1000)
+    root = out_root or run_dir(spark, "delimited_import")
+    staff.headed_audit(lines, separator).write.parquet(f"{root}/audit")
+    staff.import_by_header(lines, F.lit(version), separator, null_value).write.parquet(f"{root}/cells")
+    return spark.read.parquet(f"{root}/cells")
+
+
 def import_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, written records, bad lines and bytes per file and in total."""
     return staff.import_audit(staff_lines(spark, tables_dir))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.payload import judge_pins
+from tessera.operators import delivery
 from tessera.operators import ingest as I
 from tessera.operators import keyed as K
 from tessera.operators import pins as P
 from tessera.operators import topic as T
+from tessera.operators.history import change_history
 from tessera.operators.records import to_message_value
 from tessera.schema import PIN_FIELDS
 from tessera.session import read_table, run_dir
@@ -207,3 +209,20 @@ def trending_tags_daily(spark: SparkSession, tables_dir: str, places: int = 20)
 def related_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tags used together on the same pins, with how strongly they belong together."""
     return P.related_tags(T.latest_per_key(messages(spark, tables_dir)))
+
+
+def pin_change_history(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
+    """Write every pin's history, one row per stretch in which its record stayed the same."""
+    root = table_root or run_dir(spark, "pin_history")
+    write_snapshot(change_history(messages(spark, tables_dir)), root)
+    return read_snapshot(spark, root)
+
+
+def consumer_lag_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each consumer group is behind on every partition of its topics."""
+    return delivery.consumer_lag(read_table(spark, tables_dir, "consumer_commits"), messages(spark, tables_dir))
+
+
+def ingest_latency_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long posted pins take from the API to the topic, per partition and hour."""
+    return delivery.ingest_latency(requests(spark, tables_dir), read_table(spark, tables_dir, "traced_messages"))

@@ -320,7 +320,39 @@ SELECT request_id, previous_id, (us - prev_us) // 1000 AS gap_ms
 FROM p WHERE previous_id IS NOT NULL AND us - prev_us <= 60 * 1000000
 """
 
+# Last commit of each consumer group against the end of every partition of its topics.
+CONSUMER_LAG_PER_PARTITION = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset" AS o, timestamp FROM pin_messages),
+e AS (SELECT topic, partition, min(o) AS first, max(o) + 1 AS end_offset FROM m GROUP BY ALL),
+c AS (SELECT * FROM consumer_commits
+      QUALIFY row_number() OVER (PARTITION BY consumer_group, topic, partition ORDER BY commit_id DESC) = 1),
+p AS (SELECT g.consumer_group, e.*, c.committed_offset, coalesce(c.committed_offset, e.first) AS position
+      FROM (SELECT DISTINCT consumer_group, topic FROM consumer_commits) g JOIN e USING (topic)
+      LEFT JOIN c ON c.consumer_group = g.consumer_group AND c.topic = e.topic AND c.partition = e.partition)
+SELECT consumer_group, p.topic, p.partition, committed_offset, end_offset,
+       greatest(end_offset - position, 0) AS lag, count(m.o) AS pending_messages, min(m.timestamp) AS oldest_pending
+FROM p LEFT JOIN m ON m.topic = p.topic AND m.partition = p.partition AND m.o >= p.position
+GROUP BY ALL
+"""
+
+# Milliseconds from each request to its first message, per partition and hour.
+INGEST_LATENCY_HOURLY = """
+WITH f AS (SELECT * FROM traced_messages WHERE request_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY timestamp, topic, partition, "offset") = 1),
+l AS (SELECT f.topic, f.partition, date_trunc('hour', r.received_at) AS hour,
+             CAST(floor((epoch_us(f.timestamp) - epoch_us(r.received_at)) / 1000) AS BIGINT) AS ms
+      FROM (SELECT request_id, min(received_at) AS received_at FROM pin_requests GROUP BY ALL) r
+      JOIN f USING (request_id)),
+n AS (SELECT *, row_number() OVER (PARTITION BY topic, partition, hour ORDER BY ms) AS k,
+             count(*) OVER (PARTITION BY topic, partition, hour) AS n FROM l)
+SELECT topic, partition, hour, count(*) AS requests, min(ms) FILTER (WHERE k * 100 >= n * 50) AS median_ms,
+       min(ms) FILTER (WHERE k * 100 >= n * 95) AS p95_ms, max(ms) AS max_ms
+FROM n GROUP BY ALL
+"""
+
 QUERIES = {
+    "consumer_lag_per_partition": CONSUMER_LAG_PER_PARTITION,
+    "ingest_latency_hourly": INGEST_LATENCY_HOURLY,
     "retried_requests": RETRIED_REQUESTS,
     "duplicate_deliveries": DUPLICATE_DELIVERIES,
     "offset_gaps": OFFSET_GAPS,
