@@ -91,13 +91,15 @@ def max_before(
     out_col: str,
     descending: bool = False,
     bucket_bits: int = 16,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """For each row, the greatest ``value`` among rows of its group with a smaller order.
 
     With ``descending`` the rows considered are those with a greater order instead.
     ``order_col`` must be an integer that is distinct within a group. The work is split
     into buckets of ``2**bucket_bits`` consecutive order values: a window per bucket, and
-    a window over the per-bucket maxima, so that no task holds a whole group.
+    a window over the per-bucket maxima, so that no task holds a whole group. Where ``df`` was made
+    from ``rows`` by dropping copies, give those too: the maxima are then taken from them directly.
     """
     bucket = F.shiftright(F.col(order_col), bucket_bits)
     staged = df.withColumn("_val", value).withColumn("_bucket", bucket)
@@ -111,7 +113,7 @@ def max_before(
         outer = outer.orderBy(F.col("_bucket"))
     frame = (Window.unboundedPreceding, -1)
     staged = staged.withColumn("_in", F.max("_val").over(inner.rowsBetween(*frame)))
-    buckets = staged.groupBy(*groups, "_bucket").agg(F.max("_val").alias("_bmax"))
+    buckets = (df if rows is None else rows).groupBy(*groups, bucket.alias("_bucket")).agg(F.max(value).alias("_bmax"))
     buckets = buckets.withColumn("_out", F.max("_bmax").over(outer.rowsBetween(*frame))).drop("_bmax")
     joined = staged.join(buckets, [*groups, "_bucket"], "left")
     return joined.withColumn(out_col, F.greatest("_in", "_out")).drop("_val", "_bucket", "_in", "_out")

@@ -168,7 +168,7 @@ def offset_gaps(messages: DataFrame, bucket_bits: int = 16) -> DataFrame:
     # The previous present offset; offsets are distinct, so the running max of smaller
     # offsets is exactly the predecessor.
     prev = max_before(offsets, ["topic", "partition"], "offset", F.col("offset"), "prev",
-                      bucket_bits=bucket_bits)
+                      bucket_bits=bucket_bits, rows=messages)
     gaps = prev.filter(F.col("offset") > F.col("prev") + 1)
     return gaps.select(
         "topic", "partition",
@@ -183,7 +183,7 @@ def late_messages(messages: DataFrame, threshold_seconds: int = 600, bucket_bits
     distinct = distinct_messages(messages, ["timestamp"])
     micros = F.unix_micros(F.col("timestamp"))
     prior = max_before(distinct, ["topic", "partition"], "offset", micros, "_max_before",
-                       bucket_bits=bucket_bits)
+                       bucket_bits=bucket_bits, rows=messages)
     late = prior.filter(micros < F.col("_max_before") - F.lit(threshold_seconds * 1_000_000))
     return late.select(
         "topic", "partition", "offset", "timestamp",

@@ -99,19 +99,13 @@ def write_batch(df: DataFrame, table_root: str, batch_id: int, fmt: str = "parqu
 def batch_ids_committed(spark: SparkSession, table_root: str, prefix: str = "batch_id=",
                         above: int = -1) -> set[int]:
     """Ids greater than ``above`` whose ``<prefix><id>`` folder under ``table_root`` is
-    complete. One listing of the root; the completion marker is checked only for ids above
-    ``above``."""
-    fs, root, jvm = _fs(spark, table_root)
-    if not fs.exists(root):
-        return set()
-    done = set()
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix):
-            i = int(name[len(prefix):])
-            if i > above and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath().toString() + "/_SUCCESS")):
-                done.add(i)
-    return done
+    complete. Batches run one after another, so every folder but the newest is complete, and
+    one listing and one look at a marker are enough, however many batches there are."""
+    found = {int(name[len(prefix):]): name for name in subfolders(spark, table_root) if name.startswith(prefix)}
+    newest = max(found, default=None)
+    if newest is not None and not is_complete(spark, f"{table_root.rstrip('/')}/{found[newest]}"):
+        del found[newest]
+    return {i for i in found if i > above}
 
 
 def read_batches(spark: SparkSession, table_root: str, schema, fmt: str = "parquet") -> DataFrame:

@@ -18,7 +18,7 @@ from tessera.session import read_table, run_dir
 from tessera.sinks import read_batches, write_batch
 from tessera.sources import read_table_stream, read_topic_stream
 from tessera.streaming import topic_streams as S
-from tessera.streaming.runner import persisted, run_to_end
+from tessera.streaming.runner import persisted, run_stream
 
 _PUBLISHED_SCHEMA = (
     "request_id bigint, category string, index bigint, unique_id string, title string, "
@@ -121,5 +121,5 @@ def stream_requests_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_batch(quarantined, f"{out}/quarantine", batch_id)
         judged.unpersist()
 
-    run_to_end(stream, on_batch, f"{out}/_checkpoint", "requests_to_topic")
+    run_stream(stream, on_batch, f"{out}/_checkpoint", "requests_to_topic")
     return read_batches(spark, f"{out}/topic", _PUBLISHED_SCHEMA)

@@ -2,23 +2,28 @@
 record per pin, windowed counts, throughput, and the two-sink fan-out.
 
 Each job takes a streaming DataFrame with the topic envelope (from Kafka or a capture, see
-:mod:`tessera.sources`) and an output root. Its outputs are one folder per micro-batch;
+:mod:`tessera.sources`) and an output root. It stops when caught up, or keeps running with one
+batch per ``every`` where that interval is given. Its outputs are one folder per micro-batch;
 the ``read_*`` helpers turn those folders into the job's current table, combining
 per-batch results so that the answer does not depend on batch boundaries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.payload import is_json_object, judge_pins, parsed, pin_texts, utf8_text
 from tessera.operators import keyed as K
 from tessera.operators import topic as TOP
 from tessera.schema import APPEND_TABLE_COLUMNS, ENVELOPE_STRUCT, PIN_FIELDS, PIN_TYPES
 from tessera.sinks import compact_batches, read_batches, read_merged, write_batch
-from tessera.streaming.runner import once_per_message, persisted, run_to_end
+from tessera.streaming.runner import once_per_message, persisted, run_stream
 
 ENVELOPE = [f.name for f in ENVELOPE_STRUCT.fields]
 _VERSION = ("timestamp", "partition", "offset")
@@ -26,12 +31,12 @@ _VERSION = ("timestamp", "partition", "offset")
 
 # Mirror of the topic ------------------------------------------------------------------
 
-def mirror_topic(stream: DataFrame, out: str) -> None:
+def mirror_topic(stream: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
     """Deliver every message once, with its envelope, into ``out/messages``."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*ENVELOPE), f"{out}/messages", batch_id)
 
-    run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "mirror_topic")
+    return run_stream(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "mirror_topic", every)
 
 
 def read_mirror(spark: SparkSession, out: str) -> DataFrame:
@@ -68,18 +73,27 @@ def _split_append_rows(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good.select(*APPEND_TABLE_COLUMNS), bad
 
 
-def stream_to_append_table(stream: DataFrame, out: str) -> None:
+def stream_to_append_table(stream: DataFrame, out: str, every: str | None = None,
+                           sink: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Append each message's payload and its eleven fields as text to ``out/append``;
-    payloads that are not UTF-8 or not one JSON object go to ``out/quarantine``."""
+    payloads that are not UTF-8 or not one JSON object go to ``out/quarantine``.
+
+    ``sink(rows, batch_id)`` takes the rows instead of ``out/append``, for example into a database by
+    :func:`tessera.sinks.external.append_jdbc_batch`. A batch that failed midway is handed over again
+    with the same id.
+    """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Decoded and tested once for both outputs.
         d = persisted(_decoded(batch))
         good, bad = _split_append_rows(d)
-        write_batch(good, f"{out}/append", batch_id)
+        if sink is None:
+            write_batch(good, f"{out}/append", batch_id)
+        else:
+            sink(good, batch_id)
         write_batch(bad, f"{out}/quarantine", batch_id)
         d.unpersist()
 
-    run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "append_table")
+    return run_stream(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "append_table", every)
 
 
 def read_append_table(spark: SparkSession, out: str) -> DataFrame:
@@ -96,12 +110,12 @@ def quarantine_rows(batch: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "timestamp", "value", "converted_value", reason.alias("reason"))
 
 
-def stream_rejects(stream: DataFrame, out: str) -> None:
+def stream_rejects(stream: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
     """Append every message that fails validation to ``out/quarantine``."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(quarantine_rows(batch), f"{out}/quarantine", batch_id)
 
-    run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "rejects")
+    return run_stream(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "rejects", every)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
@@ -130,7 +144,7 @@ def _split_archive_lines(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def archive_topic(stream: DataFrame, target: str, out: str,
-                  records_per_object: int = 100_000) -> None:
+                  records_per_object: int = 100_000, every: str | None = None) -> StreamingQuery:
     """Copy payloads into JSON Lines objects under ``target/batch_id=<id>/``.
 
     Each batch writes objects of its own, so objects of earlier batches are never
@@ -146,7 +160,7 @@ def archive_topic(stream: DataFrame, target: str, out: str,
         write_batch(bad, f"{out}/quarantine", batch_id)
         d.unpersist()
 
-    run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "archive_topic")
+    return run_stream(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "archive_topic", every)
 
 
 def read_archive(spark: SparkSession, target: str) -> DataFrame:
@@ -178,7 +192,7 @@ def _winners(rows: DataFrame) -> DataFrame:
                        *[F.col(f"w.{f}").alias(f) for f in fields])
 
 
-def stream_latest_per_key(stream: DataFrame, out: str) -> None:
+def stream_latest_per_key(stream: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
     """Upsert the latest accepted record per pin, one delta of winners per micro-batch.
 
     The table is merged on read: the current row of a pin is the greatest version across
@@ -189,7 +203,7 @@ def stream_latest_per_key(stream: DataFrame, out: str) -> None:
         write_batch(batch_winners(batch), f"{out}/latest", batch_id)
 
     # Repeated deliveries cannot change a greatest version, so no ledger is kept.
-    run_to_end(stream, on_batch, f"{out}/_checkpoint", "latest_per_key")
+    return run_stream(stream, on_batch, f"{out}/_checkpoint", "latest_per_key", every)
 
 
 def read_latest(spark: SparkSession, out: str) -> DataFrame:
@@ -202,7 +216,7 @@ _HOURLY_SCHEMA = "window_start timestamp, category string, unique_id string, mes
 _MINUTE_SCHEMA = "topic string, partition int, minute_start timestamp, messages bigint, bytes bigint"
 
 
-def stream_category_counts_hourly(stream: DataFrame, out: str) -> None:
+def stream_category_counts_hourly(stream: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
     """Per batch, accepted messages per (UTC hour, category, pin); windows are updated as
     batches arrive, and late messages count in their own hour."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -213,7 +227,7 @@ def stream_category_counts_hourly(stream: DataFrame, out: str) -> None:
         compact_batches(batch.sparkSession, f"{out}/hourly", _HOURLY_SCHEMA, _merge_hourly, batch_id)
         write_batch(per, f"{out}/hourly", batch_id)
 
-    run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "hourly_counts")
+    return run_stream(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "hourly_counts", every)
 
 
 def _merge_hourly(parts: DataFrame) -> DataFrame:
@@ -227,13 +241,13 @@ def read_category_counts_hourly(spark: SparkSession, out: str) -> DataFrame:
         F.sum("messages").cast("bigint").alias("messages"), F.count_distinct("unique_id").alias("pins"))
 
 
-def stream_throughput(stream: DataFrame, out: str) -> None:
+def stream_throughput(stream: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
     """Per batch, messages and payload bytes per (topic, partition, UTC minute)."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         compact_batches(batch.sparkSession, f"{out}/throughput", _MINUTE_SCHEMA, _merge_throughput, batch_id)
         write_batch(TOP.throughput_per_minute(batch), f"{out}/throughput", batch_id)
 
-    run_to_end(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "throughput")
+    return run_stream(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "throughput", every)
 
 
 def _merge_throughput(parts: DataFrame) -> DataFrame:
@@ -247,9 +261,9 @@ def read_throughput(spark: SparkSession, out: str) -> DataFrame:
 
 # Fan-out: one topic, two independent sinks ----------------------------------------------------
 
-def keyed_sink(stream: DataFrame, out: str) -> None:
+def keyed_sink(stream: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
     """The keyed sink of the fan-out: latest accepted message per pin, per batch."""
-    stream_latest_per_key(stream, out)
+    return stream_latest_per_key(stream, out, every)
 
 
 def read_keyed_sink(spark: SparkSession, out: str, stored_cells: DataFrame) -> DataFrame:
@@ -260,17 +274,16 @@ def read_keyed_sink(spark: SparkSession, out: str, stored_cells: DataFrame) -> D
     return stored.unionByName(loaded)
 
 
-def fan_out(stream_factory, out: str) -> None:
-    """Feed one topic to two sinks, each its own query with its own progress record.
+def fan_out(stream_factory, out: str, every: str | None = None) -> dict[str, StreamingQuery]:
+    """Feed one topic to two sinks at the same time, each its own query with its own progress.
 
     ``stream_factory()`` returns a fresh streaming DataFrame of the topic for each sink, so
     a stop or failure of one query neither stops nor rewinds the other.
     """
-    errors = []
-    for sink, job in (("append", stream_to_append_table), ("keyed", keyed_sink)):
-        try:
-            job(stream_factory(), f"{out}/{sink}")
-        except Exception as err:
-            errors.append((sink, err))
+    sinks = {"append": stream_to_append_table, "keyed": keyed_sink}
+    with ThreadPoolExecutor(len(sinks)) as pool:
+        runs = {name: pool.submit(sink, stream_factory(), f"{out}/{name}", every) for name, sink in sinks.items()}
+    errors = {name: run.exception() for name, run in runs.items() if run.exception()}
     if errors:
         raise RuntimeError(f"fan-out sinks failed: {errors}")
+    return {name: run.result() for name, run in runs.items()}

@@ -3,8 +3,10 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from tessera import sinks
 from tessera.operators import topic as T
 from tessera.sources import read_topic_stream
 from tessera.streaming import topic_streams as S
@@ -199,3 +201,42 @@ def test_archiving_again_into_a_target_adds_nothing(spark, sf001, scratch):
     target = os.path.join(scratch, "landing", "pin_archive_V2")
     first, before = jobs.archive_topic_to_landing(spark, sf001, target).count(), files()
     assert jobs.archive_topic_to_landing(spark, sf001, target).count() == first > 0 and files() == before
+
+
+def test_a_running_stream_hands_a_failed_batch_to_its_sink_again(spark, sf001):
+    msgs, files = split_capture(spark, sf001, parts=2)
+    live, out = (tempfile.mkdtemp(prefix="tessera-sink-") for _ in range(2))
+    stored, calls = {}, []
+
+    def sink(rows, batch_id):  # stands in for a database: the rows of a batch replace those of its last try
+        stored[batch_id] = [r.converted_value for r in rows.select("converted_value").collect()]
+        calls.append(batch_id)
+        if len(calls) == 1:
+            raise OSError("the connection broke after the rows were stored")
+
+    arrive(files[0], live)
+    with pytest.raises(Exception, match="connection broke"):
+        S.stream_to_append_table(stream_from(spark, live), out, sink=sink)
+    query = S.stream_to_append_table(stream_from(spark, live), out, every="1 second", sink=sink)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        arrive(files[1], live)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = S.append_rows(T.distinct_messages(msgs))[0].select("converted_value").collect()
+    assert calls[:2] == [0, 0]
+    assert sorted(v for rows in stored.values() for v in rows) == sorted(r[0] for r in expected)
+
+
+def test_completed_batches_need_one_look_at_a_marker(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="tessera-batches-")
+    for i in range(4):
+        sinks.write_batch(spark.range(1), root, i)
+    os.makedirs(f"{root}/batch_id={4:012d}")  # a write that has not finished
+    looked = []
+    complete = sinks.is_complete
+    monkeypatch.setattr(sinks, "is_complete", lambda s, path: looked.append(path) or complete(s, path))
+    assert sinks.batch_ids_committed(spark, root) == {0, 1, 2, 3}
+    assert len(looked) == 1
