@@ -34,15 +34,6 @@ def is_utf8(binary: Column) -> Column:
     return F.is_valid_utf8(binary.cast("string"))
 
 
-def strict_json(text: Column) -> Column:
-    """The text parsed as strict JSON into a VARIANT, null when it is not JSON.
-
-    White space around the value is allowed; a byte-order mark, single quotes, Python
-    literals, repeated member names and cut-off text are not JSON.
-    """
-    return F.try_parse_json(text)
-
-
 def is_json_object(variant: Column) -> Column:
     """Whether a VARIANT holds a JSON object (false when it is null)."""
     return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
@@ -93,10 +84,6 @@ def member_names(text: Column) -> Column:
     return F.when(is_object, F.array_sort(F.array_distinct(F.json_object_keys(text))))
 
 
-def _member(variant: Column, name: str) -> Column:
-    return F.variant_get(variant, _path(name), "variant")
-
-
 def _path(name: str) -> str:
     """The variant path of a top-level member; paths have no escapes, so the bracket
     quote is one the name does not contain."""
