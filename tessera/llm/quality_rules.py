@@ -21,6 +21,8 @@ from tessera.llm.text_arrays import TextSlice, Words, mix, slices, words
 
 # Hash buckets of the words, and as many again for the n-grams.
 BUCKETS = 1 << 16
+# Shares that the training works on at a time, so that it needs little memory.
+SHARES_AT_ONCE = 1 << 18
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 
@@ -122,13 +124,31 @@ def shares():
     return found_shares
 
 
+def _sparse(rows: pa.Table, part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shares of those ``rows`` that ``part`` marks, as (row, bucket, share)."""
+    rows = rows.filter(pa.array(part))
+    buckets = [np.frombuffer(x.as_buffer(), np.int32) for x in rows["buckets"]]
+    values = [np.frombuffer(x.as_buffer(), np.float32) for x in rows["shares"]]
+    row = np.repeat(np.arange(len(buckets), dtype=np.int32), [len(x) for x in buckets])
+    return row, np.concatenate(buckets), np.concatenate(values)
+
+
+def _weighted(to: np.ndarray, weights: np.ndarray, by: np.ndarray, share: np.ndarray, size: int) -> np.ndarray:
+    """For each place in ``to``, the sum of its shares times the weights that ``by`` points at."""
+    total = np.zeros(size)
+    for i in range(0, len(share), SHARES_AT_ONCE):
+        j = i + SHARES_AT_ONCE
+        total += np.bincount(to[i:j], weights[by[i:j]] * share[i:j], size)
+    return total
+
+
 def _train(row: np.ndarray, bucket: np.ndarray, share: np.ndarray, label: np.ndarray, steps: int = 80) -> np.ndarray:
     """Logistic regression on sparse shares by gradient steps scaled per bucket."""
     w, seen, bias, bias_seen = np.zeros(2 * BUCKETS), np.full(2 * BUCKETS, 1e-8), 0.0, 1e-8
     for _ in range(steps):
-        margin = np.bincount(row, w[bucket] * share, len(label)) + bias
+        margin = _weighted(row, w, bucket, share, len(label)) + bias
         error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - label
-        slope = np.bincount(bucket, error[row] * share, len(w)) / len(label) + 1e-7 * w
+        slope = _weighted(bucket, error, row, share, len(w)) / len(label) + 1e-7 * w
         seen += slope * slope
         w -= 2 * slope / np.sqrt(seen)
         bias_seen += error.mean() ** 2
@@ -175,13 +195,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", sample_r
     label, check = np.array(rows["label"].to_pylist(), float), np.array(rows["check"].to_pylist(), bool)
     if min((len(set(label[part])) for part in (check, ~check)), default=0) < 2:
         return only_rules
-    buckets = [np.frombuffer(x.as_buffer(), np.int32) for x in rows["buckets"]]
-    values = [np.frombuffer(x.as_buffer(), np.float32) for x in rows["shares"]]
-    row = np.repeat(np.arange(len(label)), [len(x) for x in buckets])
-    bucket, share = np.concatenate(buckets).astype(np.int64), np.concatenate(values)
-    train = ~check[row]
-    place = np.cumsum(~check) - 1
-    weights = _train(place[row[train]], bucket[train], share[train], label[~check])
-    margin = np.bincount(row, weights[bucket] * share, len(label))[check]
+    weights = _train(*_sparse(rows, ~check), label[~check])
+    row, bucket, share = _sparse(rows, check)
+    margin = _weighted(row, weights, bucket, share, int(check.sum()))
     a, b = fit_logistic(np.stack([np.ones(len(margin)), margin], 1), label[check])
     return QualityRules(weights.astype(np.float32), (float(a), float(b)))

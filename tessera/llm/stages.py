@@ -23,8 +23,12 @@ def keep_good_by_compression(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def keep_good_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents that pass the quality rules, fitted on the labels of those that are left."""
-    rules = quality_rules.fit(docs, read_table(spark, tables_dir, "labels"))
+    """Keep documents that pass the quality rules, fitted on all labelled documents.
+
+    Earlier stages may have taken nearly all bad examples out of ``docs``, so the rules learn
+    from the whole table.
+    """
+    rules = quality_rules.fit(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     return rules.apply(_with_text(docs)).filter("kept").select("doc.*")
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import compression_quality, language_id, quality_rules, toxicity
+from tessera.llm import compression_quality, language_id, quality_rules, stages, toxicity
 from tessera.llm.common import fold
 from tessera.session import read_table
 
@@ -46,6 +46,14 @@ def test_quality_rules(spark, tables, odd):
     assert [row[c] for c in quality_rules.COUNTS] == [16, 18, 2, 1, 10]
 
 
+def test_rules_stage_learns_from_documents_that_are_no_longer_there(spark, tables, data_dir):
+    docs, labels = tables
+    for quality, least, most in [(0, 0, 0.05), (1, 0.95, 1)]:
+        left = docs.join(labels.filter(F.col("quality") == quality), "doc_id", "left_semi")
+        kept = stages.keep_good_by_rules(spark, left, os.path.join(data_dir, "sf0.1"))
+        assert least <= kept.count() / left.count() <= most
+
+
 def test_toxicity(spark, tables, odd):
     docs, labels = tables
     lexicon = toxicity.fit(docs, labels.filter(fold("doc_id", 4) != 2))
