@@ -5,8 +5,10 @@ Texts with the same set form one class, so thousands of copies count once from t
 smallest hashes of a class, its sketch, stand for the whole set:
 
 1. Inverted lists hold, for each three neighbouring values at the low end of the sketches, the
-   classes that retain them. Two sets of similarity 0.8 share none of their 30 lists about twice
-   in a hundred thousand cases; at 0.85 it is less than once in a million.
+   classes that retain them. Two large sets of similarity 0.8 share none of their 30 lists about
+   twice in a hundred thousand cases; at 0.85 it is less than once in a million. Thresholds below
+   0.8 take two neighbouring values, and below 0.6 single ones. Few shingles leave few neighbours,
+   so small sets are also listed by each single value, and none of their pairs is lost.
 2. The sketch of a union is the low end of both sketches together; the share of it that both
    hold estimates the similarity, and pairs clearly below the threshold go.
 3. What remains is confirmed on the full sets.
@@ -38,6 +40,9 @@ from tessera.llm.text_arrays import mix, shingle_sets, slices
 # Values of a sketch that make keys of inverted lists, and values kept for the estimate.
 KEY_VALUES = 32
 SKETCH_VALUES = 64
+# Sets of fewer shingles are also listed by each single value. From 6 values on, two whole sets
+# at the threshold always have enough common neighbours.
+SMALL_SET = 6
 # Standard deviations below the threshold that an estimate may lie before its pair goes.
 MARGIN = 5
 # Rounds of comparing blocks around different hubs.
@@ -51,19 +56,27 @@ def _lists(arrays: list[np.ndarray], kind) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, kind), *arrays])))
 
 
-def sketcher(shingle_words: int):
+def _list_keys(values: np.ndarray, neighbours: int) -> np.ndarray:
+    """The inverted lists of a sorted set: one for each ``neighbours`` values in a row at its low end."""
+    low = values[:KEY_VALUES]
+    keys = low
+    for k in range(1, neighbours):
+        keys = mix(keys[:-1] * np.uint64(3) + low[k:])
+    return np.concatenate([keys, low]) if neighbours > 1 and len(values) < SMALL_SET else keys
+
+
+def sketcher(shingle_words: int, percent: int):
     """A column function: text to the size, fingerprint, list keys and sketch of its shingle set."""
+    neighbours = 3 if percent >= 80 else 2 if percent >= 60 else 1
 
     @F.arrow_udf("struct<n_shingles: bigint, set_id: binary, keys: array<bigint>, sketch: array<int>>")
     def sketch(texts: pa.Array) -> pa.Array:
         sizes, ids, keys, sketches = [], [], [], []
         for part in slices(texts):
             for values in shingle_sets(part.lowered(), shingle_words):
-                low = values[:KEY_VALUES]
-                pairs = mix(mix(low[:-2] * np.uint64(3) + low[1:-1]) + low[2:])
                 sizes.append(len(values))
                 ids.append(xxhash.xxh3_128_digest(values))
-                keys.append(pairs.view(np.int64))
+                keys.append(_list_keys(values, neighbours).view(np.int64))
                 sketches.append((values[:SKETCH_VALUES] >> np.uint64(33)).astype(np.int32))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
@@ -233,7 +246,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     A null id is never a component's name unless it stands alone. Rows that repeat an id repeat
     its result. An empty table gives an empty result.
     """
-    signed = written(docs.select(F.col(id_col).alias("_id"), sketcher(shingle_words)(whole_text(text_col)).alias("s"))
+    signed = written(docs.select(F.col(id_col).alias("_id"), sketcher(shingle_words, percent)(whole_text(text_col)).alias("s"))
                      .select("_id", "s.*"), "sketches")
     classes = written(
         signed.filter("n_shingles > 0 AND _id IS NOT NULL").groupBy("set_id")

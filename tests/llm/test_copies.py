@@ -77,3 +77,13 @@ def test_near_copies_equal_brute_force(spark, words, n, percent):
     found = near_dedup.find_near_copies(spark.createDataFrame(rows, "doc_id int, text string"), n, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _brute(rows, n, percent)
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
+
+
+@pytest.mark.parametrize("percent", [50, 60, 80])
+def test_short_texts_with_a_word_added_equal_brute_force(spark, words, percent):
+    rng, rows = random.Random(percent), []
+    for size in [5, 6, 7, 8, 8, 8, 9, 12] * 8:
+        text = rng.sample(words, size)
+        rows += [(len(rows), " ".join(text)), (len(rows) + 1, " ".join([*text, rng.choice(words)]))]
+    found = near_dedup.find_near_copies(spark.createDataFrame(rows, "doc_id int, text string"), 5, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _brute(rows, 5, percent)
