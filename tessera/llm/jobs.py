@@ -102,7 +102,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four best segmentations of every document; the piece model is in TOKENIZER_DIR."""
+    """The four best segmentations of every document, and whether the best decodes to its text;
+    the piece model is in TOKENIZER_DIR."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return nbest.segment(docs, model).select("doc_id", "pieces.*")

@@ -35,7 +35,7 @@ KEPT_WORDS = 800_000
 # Words: runs of letters or runs of other characters, with the spaces before them.
 _UNITS = re.compile(r" *(?:[^\W\d_]+|(?:[\d_]|[^\w \n])+)|\n| +")
 
-RESULT = ("struct<ids: array<int>, score: double, "
+RESULT = ("struct<ids: array<int>, score: double, intact: boolean, "
           "others: array<struct<score: double, edits: array<struct<at: int, pieces: int, ids: array<int>>>>>>")
 
 
@@ -218,16 +218,18 @@ def _segmenter(path: str, n: int):
         edit = pa.struct([("at", pa.int32()), ("pieces", pa.int32()), ("ids", pa.list_(pa.int32()))])
         other = pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))])
         for texts in batches:
-            ids, scores, others, bounds = [np.zeros(0, np.int32)], [], [], [0]
-            for text in texts:
-                best, score, rest = lattice.segment(text.as_py(), n)
+            ids, scores, intact, others, bounds = [np.zeros(0, np.int32)], [], [], [], [0]
+            for text in (x.as_py() for x in texts):
+                best, score, rest = lattice.segment(text, n)
                 ids.append(best)
                 bounds.append(bounds[-1] + len(best))
                 scores.append(score)
+                intact.append(lattice.decode(best.tolist()) == text)
                 others.append(rest)
             yield pa.StructArray.from_arrays(
                 [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(ids))),
-                 pa.array(scores, pa.float64()), pa.array(others, pa.list_(other))], ["ids", "score", "others"])
+                 pa.array(scores, pa.float64()), pa.array(intact, pa.bool_()), pa.array(others, pa.list_(other))],
+                ["ids", "score", "intact", "others"])
 
     return segmented
 
@@ -235,9 +237,10 @@ def _segmenter(path: str, n: int):
 def segment(docs: DataFrame, model: str, n: int = 4, text_col: str = "text", to: str = "pieces") -> DataFrame:
     """``docs`` with a struct of the ``n`` best segmentations of each whole text.
 
-    ``ids`` and ``score`` are the best one; ``others`` holds the next as edits of it, each with its
-    score: replace ``pieces`` ids from position ``at`` by ``ids``. Among equal scores the order is
-    fixed but has no meaning. A null or empty text has no ids and no others.
+    ``ids`` and ``score`` are the best one, and ``intact`` tells whether its ids decode to the
+    very same text. ``others`` holds the next as edits of it, each with its score: replace
+    ``pieces`` ids from position ``at`` by ``ids``. Among equal scores the order is fixed but has
+    no meaning. A null or empty text has no ids and no others.
     """
     return docs.withColumn(to, _segmenter(model, n)(whole_text(text_col)))
 

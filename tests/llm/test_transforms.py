@@ -6,10 +6,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tessera.llm import nbest, packing, url_filter, warc
+from tessera.llm import jobs, nbest, packing, url_filter, warc
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [(1, "Hello, world!\n  Two  spaces"), (2, None), (3, ""), (4, "über 漢字 \U0001F34B " * 900), (5, "a<|endoftext|>b"),
@@ -99,3 +100,15 @@ def test_segmentation_round_trip(spark):
     rows = nbest.segment(spark.createDataFrame(TEXTS, "doc_id int, text string"), model).select("text", "pieces.*")
     for r in nbest.decode(rows, model, to="back").collect():
         assert r.back == (r.text or "")
+
+
+def test_segmentation_job_tells_whether_texts_come_back(spark, scratch):
+    spark.createDataFrame(TEXTS, "doc_id int, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    assert [r.intact for r in jobs.best_segmentations(spark, scratch).collect()] == [True] * len(TEXTS)
+
+
+def test_a_text_that_does_not_come_back_is_not_intact(lattice, monkeypatch):
+    monkeypatch.setattr(nbest, "_lattice", lambda path: lattice)
+    monkeypatch.setitem(lattice.text, lattice.segment("word", 1)[0][-1], b"?")
+    found = next(nbest._segmenter("", 1).func(iter([pa.array(["word", "1"])])))
+    assert found.field("intact").to_pylist() == [False, True]
