@@ -30,7 +30,9 @@ INSULTS = {"idiot": 3.0, "moron": 3.0, "stupid": 2.0, "scum": 3.0, "loser": 2.5,
            "disgusting": 2.0, "trash": 1.5, "clown": 1.5}
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "clownfish")
 
+# Letters of a word beginning; words of fewer letters, down to SHORTEST_WORD, count only whole.
 SHORTEST, LONGEST = 4, 12
+SHORTEST_WORD = 2
 
 
 def folded(text: Column) -> Column:
@@ -39,10 +41,13 @@ def folded(text: Column) -> Column:
 
 
 def lexicon_hits(terms: dict[str, float], exceptions: tuple[str, ...]):
-    """A column function: folded text to the total weight of its terms and its number of words."""
+    """A column function: folded text to the total weight of its terms and its number of words.
+
+    A term that ends in a space matches whole words only.
+    """
     patterns = {f" {term}": weight for term, weight in terms.items()}
     for phrase in exceptions:
-        inside = sum(w for term, w in terms.items() if f" {term}" in f" {phrase}")
+        inside = sum(w for term, w in terms.items() if f" {term}" in f" {phrase} ")
         if inside:
             patterns[f" {phrase} "] = patterns.get(f" {phrase} ", 0.0) - inside
 
@@ -69,7 +74,8 @@ def _terms(total, words, log1p, largest):
 
 @dataclass(frozen=True)
 class ToxicityLexicon:
-    """Weighted word beginnings, phrases that are harmless, and the calibration."""
+    """Weighted word beginnings and whole words (these end in a space), phrases that are harmless,
+    and the calibration."""
 
     terms: dict[str, float] = field(default_factory=lambda: dict(INSULTS))
     exceptions: tuple[str, ...] = EXCEPTIONS
@@ -103,8 +109,9 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample_row
         id_col: str = "doc_id", text_col: str = "text") -> ToxicityLexicon:
     """Learn terms, exceptions and calibration from at most ``sample_rows`` labelled documents.
 
-    A word beginning of 4 to 12 letters is a term when at least 1 % of the toxic texts, and 5 of
-    them, have a word with it, and no more than one in ten of its texts is harmless. Words that
+    A word beginning of 4 to 12 letters, or a whole word of 2 or 3, is a term when at least 1 % of
+    the toxic texts, and 5 of them, have a word with it, and no more than one in ten of its texts
+    is harmless. Words that
     begin with a term but are found in harmless texts only become exceptions. Without both
     labels, the built-in insults and calibration hold.
     """
@@ -114,10 +121,12 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample_row
     if len(classes) < 2:
         return ToxicityLexicon()
     words = written(sample.select("label", F.explode(F.array_distinct(F.split("folded", " "))).alias("word"))
-                    .filter(F.length("word") >= SHORTEST).groupBy("word")
+                    .filter(F.length("word") >= SHORTEST_WORD).groupBy("word")
                     .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")), "toxicity-words")
-    stems = (words.select(F.explode(F.expr(f"transform(sequence({SHORTEST}, least(length(word), {LONGEST})), "
-                                           "n -> left(word, n))")).alias("stem"), "toxic", "clean")
+    stems = (words.select(F.explode(F.expr(
+        f"if(length(word) < {SHORTEST}, array(concat(word, ' ')), "
+        f"transform(sequence({SHORTEST}, greatest({SHORTEST}, least(length(word), {LONGEST}))), n -> left(word, n)))"
+    )).alias("stem"), "toxic", "clean")
              .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
              .filter((F.col("toxic") >= max(5, classes[1] / 100)) & (F.col("toxic") >= 9 * F.col("clean"))))
     # Each takes at least 1 % of the toxic texts, so they are few; the limit is a safeguard.

@@ -1,5 +1,6 @@
 """Classifiers and rules on given tables and on odd texts."""
 
+import itertools
 import os
 
 import pytest
@@ -64,6 +65,16 @@ def test_toxicity(spark, tables, odd):
     assert [r.score >= 0.5 for r in toxicity.ToxicityLexicon().score(said).collect()] == [True, False]
 
 
+def test_toxic_words_of_two_or_three_letters(spark):
+    # Insults and texts made up for the test.
+    names = ["".join(x) for x in itertools.product("bdfg", "aeu", "klmn", "aeu")]
+    said = [(i, f"{name} is a {('zog', '混蛋')[i % 2]} today", 1) for i, name in enumerate(names[:60])]
+    said += [(i + 60, f"{name} is a {('zogra', '朋友')[i % 2]} today", 0) for i, name in enumerate(names[60:120])]
+    docs = spark.createDataFrame(said, "doc_id int, text string, toxic int")
+    scored = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic")).score(docs).collect()
+    assert [r.toxic for r in scored] == [int(r.score >= 0.5) for r in scored]
+
+
 def test_languages(tables, odd):
     docs, labels = tables
     model = language_id.fit(docs.filter(fold("doc_id", 4) != 2))
