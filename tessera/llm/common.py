@@ -23,6 +23,22 @@ def written(df: DataFrame, step: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread_join(rows: DataFrame, known: DataFrame, key: str, share: str, most: int = 1 << 20) -> DataFrame:
+    """``rows`` joined with the one row that ``known`` has for each ``key``, however uneven the keys.
+
+    ``known[share]`` tells how many rows a key has. Up to ``most`` rows of ``known`` are sent to every
+    task. Beyond that, only keys with more than one in ``most`` of all rows are, of which there are
+    fewer than ``most``; the others are joined by a shuffle, in which no key weighs much.
+    """
+    size, total = known.agg(F.count(F.lit(1)), F.coalesce(F.sum(share), F.lit(0))).first()
+    if size <= most:
+        return rows.join(F.broadcast(known), key)
+    frequent = F.col(share) > total // most
+    sent = F.broadcast(known.filter(frequent))
+    rest = rows.join(sent.select(key), key, "left_anti").join(known.filter(~frequent), key)
+    return rows.join(sent, key).unionByName(rest)
+
+
 def fold(id_col: str, folds: int) -> Column:
     """The fold of a row, 0 to ``folds`` - 1: crc32 of its id as text, modulo ``folds``."""
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % folds

@@ -15,6 +15,8 @@ from tessera.llm import (
     near_dedup,
     packing,
     quality_rules,
+    simhash_dedup,
+    token_alignment,
     toxicity,
     url_filter,
     warc,
@@ -107,3 +109,17 @@ def best_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return nbest.segment(docs, model).select("doc_id", "pieces.*")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up over every document;
+    both files are in TOKENIZER_DIR."""
+    docs = read_table(spark, tables_dir, "documents")
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.alignment_report(docs, os.path.join(folder, "byte_bpe_50k.json"),
+                                            os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def close_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints of three-word shingles differ in at most two bits."""
+    return simhash_dedup.find_near_copies(read_table(spark, tables_dir, "documents"), shingle_words=3)
