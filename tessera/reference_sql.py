@@ -350,7 +350,16 @@ SELECT topic, partition, hour, count(*) AS requests, min(ms) FILTER (WHERE k * 1
 FROM n GROUP BY ALL
 """
 
+# Requests without a topic message in time, once messages newer than that have arrived.
+STREAM_UNDELIVERED_REQUESTS = """
+SELECT request_id, received_at, body FROM pin_requests r
+WHERE received_at + INTERVAL 10 MINUTE < (SELECT max("timestamp") FROM traced_messages)
+  AND NOT EXISTS (SELECT 1 FROM traced_messages m
+                  WHERE m.request_id = r.request_id AND m."timestamp" <= r.received_at + INTERVAL 10 MINUTE)
+"""
+
 QUERIES = {
+    "stream_undelivered_requests": STREAM_UNDELIVERED_REQUESTS,
     "consumer_lag_per_partition": CONSUMER_LAG_PER_PARTITION,
     "ingest_latency_hourly": INGEST_LATENCY_HOURLY,
     "retried_requests": RETRIED_REQUESTS,

@@ -7,6 +7,8 @@ the same. Streams read captures with ``maxFilesPerTrigger`` so that each file is
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,19 @@ from tessera.schema import ENVELOPE_STRUCT, OBJECT_STRUCT
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_STRUCT.fields]
 
 
-def _capture_reader(reader, path: str):
-    # A single file is read as its folder filtered to that file name, which also works for
-    # streams (a file stream needs a folder).
-    if path.endswith(".parquet") and "/" in path:
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file. Spark writes tables as folders, whatever their name."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(where) and files.getFileStatus(where).isFile()
+
+
+def _table_reader(spark: SparkSession, reader, path: str):
+    # A file stream needs a folder, so a single file is read as its folder filtered to its name.
+    path = path.rstrip("/")
+    if "/" in path and is_file(spark, path):
         folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name), folder
+        return reader.option("pathGlobFilter", re.sub(r"([\\*?\[\]{}])", r"\\\1", name)), folder
     return reader, path
 
 
@@ -34,8 +43,7 @@ def read_topic(spark: SparkSession, path: str | None = None, kafka: dict | None
     if kafka is not None:
         opts = {"startingOffsets": "earliest", "endingOffsets": "latest", **kafka}
         return spark.read.format("kafka").options(**opts).load().select(*ENVELOPE_COLUMNS)
-    reader, where = _capture_reader(spark.read.schema(ENVELOPE_STRUCT), path)
-    return reader.parquet(where).select(*ENVELOPE_COLUMNS)
+    return spark.read.schema(ENVELOPE_STRUCT).parquet(path).select(*ENVELOPE_COLUMNS)
 
 
 # Spark's file streams skip files much older than the newest one they have seen. Late files are
@@ -49,17 +57,14 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, kafka: dict
     if kafka is not None:
         opts = {"startingOffsets": "earliest", **kafka}
         return spark.readStream.format("kafka").options(**opts).load().select(*ENVELOPE_COLUMNS)
-    reader = spark.readStream.schema(ENVELOPE_STRUCT).option("maxFilesPerTrigger", files_per_trigger).option(
-        "maxFileAge", MAX_FILE_AGE)
-    reader, where = _capture_reader(reader, path)
-    return reader.parquet(where).select(*ENVELOPE_COLUMNS)
+    return read_table_stream(spark, path, ENVELOPE_STRUCT, files_per_trigger).select(*ENVELOPE_COLUMNS)
 
 
 def read_table_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """A Parquet table (a folder, or one file) read as a stream of its files."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option(
         "maxFileAge", MAX_FILE_AGE)
-    reader, where = _capture_reader(reader, path)
+    reader, where = _table_reader(spark, reader, path)
     return reader.parquet(where)
 
 

@@ -17,6 +17,7 @@ from tessera.plans.topic_jobs import publish_requests
 from tessera.session import read_table, run_dir
 from tessera.sinks import read_batches, write_batch
 from tessera.sources import read_table_stream, read_topic_stream
+from tessera.streaming import delivery_streams
 from tessera.streaming import topic_streams as S
 from tessera.streaming.runner import persisted, run_stream
 
@@ -123,3 +124,12 @@ def stream_requests_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     run_stream(stream, on_batch, f"{out}/_checkpoint", "requests_to_topic")
     return read_batches(spark, f"{out}/topic", _PUBLISHED_SCHEMA)
+
+
+def stream_undelivered_requests(spark: SparkSession, tables_dir: str, window_seconds: int = 600) -> DataFrame:
+    """Posts that never reached the topic, from the request log and the topic read side by side."""
+    out = run_dir(spark, "undelivered_requests")
+    streams = [read_table_stream(spark, os.path.join(tables_dir, f"{name}.parquet"), read_table(spark, tables_dir, name).schema)
+               for name in ("pin_requests", "traced_messages")]
+    delivery_streams.watch_deliveries(*streams, out, window_seconds)
+    return delivery_streams.read_undelivered(spark, out, window_seconds)

@@ -240,3 +240,30 @@ def test_completed_batches_need_one_look_at_a_marker(spark, monkeypatch):
     monkeypatch.setattr(sinks, "is_complete", lambda s, path: looked.append(path) or complete(s, path))
     assert sinks.batch_ids_committed(spark, root) == {0, 1, 2, 3}
     assert len(looked) == 1
+
+
+TABLE_STREAMS = {
+    "mirror": (S.mirror_topic, S.read_mirror),
+    "append": (S.stream_to_append_table, S.read_append_table),
+    "rejects": (S.stream_rejects, S.read_quarantine),
+    "latest": (S.stream_latest_per_key, S.read_latest),
+    "hourly": (S.stream_category_counts_hourly, S.read_category_counts_hourly),
+    "throughput": (S.stream_throughput, S.read_throughput),
+    "archive": (lambda stream, out: S.archive_topic(stream, f"{out}/landing", out),
+                lambda spark, out: S.read_archive(spark, f"{out}/landing")),
+}
+
+
+@pytest.mark.parametrize("name", sorted(TABLE_STREAMS))
+def test_a_table_stored_as_a_folder_gives_the_same_as_one_file(spark, data_dir, name):
+    run, read = TABLE_STREAMS[name]
+    single = os.path.join(data_dir, "sf0.001", "pin_messages.parquet")
+    assert os.path.isfile(single)
+    folder = os.path.join(tempfile.mkdtemp(prefix="tessera-table-"), "pin_messages.parquet")
+    outs = [tempfile.mkdtemp(prefix="tessera-out-") for _ in range(2)]
+    run(read_topic_stream(spark, path=single), outs[0])
+    for part in spark.read.parquet(single).randomSplit([1.0, 1.0], seed=3):  # stopped and restarted in between
+        part.repartition(2).write.mode("append").parquet(folder)
+        run(read_topic_stream(spark, path=folder), outs[1])
+    expected, found = (sorted(map(str, read(spark, out).collect())) for out in outs)
+    assert found == expected and found
