@@ -9,8 +9,9 @@ Payload text is never evaluated.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,22 +46,26 @@ def text_struct(names: Sequence[str]) -> T.StructType:
 
 # A number of a JSON text, with what stands between it and the number before: strings are passed whole.
 _NEXT_NUMBER = r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# A minus zero that is a member's whole value.
+_MINUS_ZERO = ":[ \t\r\n]*-0[ \t\r\n]*[,}]"
 # A character outside the Basic Multilingual Plane as two escapes, another escape, or plain text.
 _ESCAPES = r"(?s)\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\.|[^\\]+"
 
 
-def member_as_written(text: Column, name: str) -> Column:
-    """The JSON text of a top-level member that is a number, an object or an array.
+def _marked_numbers(text: Column) -> Column:
+    """JSON text whose numbers stand as strings that begin with the text's own digest.
+
+    Parsers respell numbers but leave strings as they are.
+    """
+    return F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), F.md5(text), F.lit('$2"')))
+
+
+def members_as_written(text: Column, names: Sequence[str]) -> Column:
+    """The JSON texts of top-level members that are numbers, objects or arrays, as an array.
 
     White space outside strings is dropped, members keep their order, numbers their spelling, and
     characters stand for themselves. Use it only on text that is one JSON object.
     """
-    # The text parser would respell numbers, so they pass it as strings marked with the text's digest.
-    mark = F.md5(text)
-    marked = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
-    found = F.regexp_replace(F.from_json(marked, text_struct([name])).getField(name),
-                             F.concat(F.lit('"?'), mark, F.lit('([^"]*)"?')), F.lit("$1"))
-
     def character(part: Column) -> Column:
         units = F.unhex(F.concat(F.substring(part, 3, 4), F.substring(part, 9, 4)))
         return F.when(F.length(part) == 12, F.when(part.startswith("\\u"), F.decode(units, "UTF-16BE"))).otherwise(part)
@@ -70,7 +75,13 @@ def member_as_written(text: Column, name: str) -> Column:
                             lambda part: F.coalesce(character(part), part))
         return F.when(value.contains("\\uD"), F.array_join(parts, "")).otherwise(value)
 
-    return F.transform(F.array(found), unescaped)[0]
+    def values(found: Column) -> Column:
+        mark = F.concat(F.lit('"?'), F.md5(text), F.lit('([^"]*)"?'))
+        return F.transform(F.transform(F.array(*[found.getField(n) for n in names]),
+                                       lambda value: F.regexp_replace(value, mark, F.lit("$1"))), unescaped)
+
+    # The parsed members are bound as the element of an array, so that they are parsed once.
+    return F.transform(F.array(F.from_json(_marked_numbers(text), text_struct(names))), values)[0]
 
 
 def member_names(text: Column) -> Column:
@@ -120,17 +131,18 @@ def _integer_sql(m: str, k: str) -> str:
             f"WHEN {k} = 'string' AND {text} RLIKE '^-?[0-9]+\\\\z' THEN try_cast({text} AS BIGINT) END")
 
 
-def _number_sql(text: str, name: str, m: str) -> str:
-    """A fractional number as the text writes it, such as 1.50 or 1e3.
+def _respelled_sql(text: str, m: str, k: str) -> str:
+    """Whether a number's parsed value ``m`` may be written in another way: fractions and -0."""
+    return (f"({k} = 'number' OR ({k} = 'integer' AND try_variant_get({m}, '$', 'bigint') = 0 "
+            f"AND {text} RLIKE '{_MINUS_ZERO}'))")
 
-    The parsed value ``m`` has lost its spelling, so it is looked up behind the member's name and
-    taken if it is the same number.
-    """
-    # Backslashes are doubled for the SQL literal, and the quote is given by its code.
-    pattern = re.escape(name).replace("\\", "\\\\").replace("'", "\\\\x27")
-    raw = f"""regexp_extract({text}, '(?<!\\\\\\\\)"{pattern}"\\\\s*:\\\\s*(-?[0-9][0-9.eE+-]*)', 1)"""
+
+def _text_sql(text: str, name: str, m: str, k: str) -> str:
+    """A text field's value: a string as it is, a number as the text writes it, such as 1.50 or 1e3."""
     plain = f"try_variant_get({m}, '$', 'string')"
-    return f"CASE WHEN try_cast({raw} AS DOUBLE) = try_cast({plain} AS DOUBLE) THEN {raw} ELSE {plain} END"
+    # The digest that marks a number has 32 characters.
+    raw = f"substr(get_json_object(_marked, {_sql_path(name)}), 33)"
+    return f"CASE WHEN {_respelled_sql(text, m, k)} THEN coalesce({raw}, {plain}) ELSE {plain} END"
 
 
 def judge_pins(df: DataFrame, text_col: str) -> DataFrame:
@@ -163,10 +175,12 @@ def judge_pins(df: DataFrame, text_col: str) -> DataFrame:
     staged = staged.selectExpr(
         *base, "_obj", *[f"_m{i}" for i in range(len(PIN_FIELDS))],
         *[f"{_kind_sql(f'_m{i}', f'_s{i}')} AS _k{i}" for i in range(len(PIN_FIELDS))])
+    text = _q(text_col)
+    respelled = " OR ".join(_respelled_sql(text, f"_m{idx[n]}", f"_k{idx[n]}") for n in TEXT_FIELDS)
+    staged = staged.withColumn("_marked", F.when(F.expr(respelled), _marked_numbers(F.col(text))))
     staged = staged.selectExpr(
         *base, "_obj", *[f"_k{i}" for i in range(len(PIN_FIELDS))],
-        *[f"CASE WHEN _k{idx[n]} = 'number' THEN {_number_sql(_q(text_col), n, f'_m{idx[n]}')} "
-          f"ELSE try_variant_get(_m{idx[n]}, '$', 'string') END AS _x{idx[n]}" for n in TEXT_FIELDS],
+        *[f"{_text_sql(text, n, f'_m{idx[n]}', f'_k{idx[n]}')} AS _x{idx[n]}" for n in TEXT_FIELDS],
         *[f"{_integer_sql(f'_m{idx[n]}', f'_k{idx[n]}')} AS _i{idx[n]}" for n in INTEGER_FIELDS])
     # Stage 5: the first failing field, in declared order.
     checks = []
@@ -207,11 +221,18 @@ def pin_texts(df: DataFrame, text_col: str, names: Sequence[str] = PIN_FIELDS) -
     staged = staged.selectExpr(
         *base, "_obj", *[f"_m{i}" for i in range(len(names))],
         *[f"schema_of_variant(_m{i}) AS _s{i}" for i in range(len(names))])
+    def written(i: int) -> Column:
+        zero = (F.try_variant_get(F.col(f"_m{i}"), "$", "bigint") == 0) & F.col(text).rlike(_MINUS_ZERO)
+        return F.col(f"_s{i}").rlike("^(OBJECT|ARRAY|DOUBLE|FLOAT|DECIMAL)") | (
+            F.col(f"_s{i}").isin(*_INTEGRAL_TYPES) & zero)
+
+    found = F.when(F.col("_obj") & reduce(or_, [F.coalesce(written(i), F.lit(False)) for i in range(len(names))]),
+                   members_as_written(F.col(text), names))
+    staged = staged.withColumn("_written", found)
     cols = []
     for i, n in enumerate(names):
-        m, t = F.col(f"_m{i}"), F.col(f"_s{i}")
-        written = t.rlike("^(OBJECT|ARRAY|DOUBLE|FLOAT|DECIMAL)")
-        value = F.when(written, member_as_written(F.col(text), n)).otherwise(F.try_variant_get(m, "$", "string"))
+        m = F.col(f"_m{i}")
+        value = F.when(written(i), F.col("_written")[i]).otherwise(F.try_variant_get(m, "$", "string"))
         cols.append(F.when(F.col("_obj") & ~F.is_variant_null(m), value).alias(n))
     return fence(staged.select(*base, *cols))
 
@@ -221,7 +242,10 @@ def parsed(df: DataFrame, text_col: str) -> DataFrame:
 
     The parser stops after the first value, so the text is parsed as the first element of an
     array whose second is the text's own digest: anything after the value moves or breaks it.
+    Of members that repeat a name the last counts, as in most JSON readers; Spark needs the session's
+    ``spark.sql.variant.allowDuplicateKeys`` for that, which is set here.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     base, text = [_q(c) for c in df.columns], _q(text_col)
     staged = df.selectExpr(*base, f"""try_parse_json(concat('[', {text}, ',"', md5({text}), '"]')) AS _w""")
     return staged.selectExpr(*base, f"CASE WHEN try_variant_get(_w, '$[1]', 'string') = md5({text}) "

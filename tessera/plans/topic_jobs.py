@@ -15,9 +15,10 @@ from tessera.operators import pins as P
 from tessera.operators import topic as T
 from tessera.operators.history import change_history
 from tessera.operators.records import to_message_value
-from tessera.schema import PIN_FIELDS
+from tessera.operators.recovery import recover_pins
+from tessera.schema import MESSAGE_ID, PIN_FIELDS
 from tessera.session import read_table, run_dir
-from tessera.sinks import read_snapshot, write_snapshot
+from tessera.sinks import batch_ids_committed, read_batches, read_snapshot, write_batch, write_snapshot
 
 TOPIC = "pin_messages"
 REQUESTS = "pin_requests"
@@ -226,3 +227,23 @@ def consumer_lag_per_partition(spark: SparkSession, tables_dir: str) -> DataFram
 def ingest_latency_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long posted pins take from the API to the topic, per partition and hour."""
     return delivery.ingest_latency(requests(spark, tables_dir), read_table(spark, tables_dir, "traced_messages"))
+
+
+def recover_rejected_messages(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publish again the pins that were rejected only for a byte-order mark or for being a Python
+    literal, and leave the other rejected messages in the quarantine with a reason.
+
+    Every run into the same ``out_root`` publishes only what no earlier run did, as one batch that
+    counts once complete. Returns all records published there, with the message each came from.
+    """
+    root = out_root or run_dir(spark, "recovered_messages")
+    recovered, rest = recover_pins(messages(spark, tables_dir))
+    columns = [*MESSAGE_ID, *PIN_FIELDS]
+    found = to_message_value(recovered.select(*columns)).withColumn("key", F.lit(None).cast("binary"))
+    earlier = batch_ids_committed(spark, f"{root}/topic")
+    if earlier:
+        found = found.join(read_batches(spark, f"{root}/topic", found.schema).select(*MESSAGE_ID), list(MESSAGE_ID), "left_anti")
+    write_batch(found, f"{root}/topic", max(earlier, default=-1) + 1)
+    write_snapshot(rest, f"{root}/quarantine")
+    order = ["unique_id", *[f for f in PIN_FIELDS if f != "unique_id"]]
+    return read_batches(spark, f"{root}/topic", found.schema).select(*MESSAGE_ID, *order)

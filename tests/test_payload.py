@@ -116,6 +116,25 @@ def test_members_keep_their_spelling(spark):
     assert [got[i] for i in range(len(WRITTEN))] == [expected for _, expected in WRITTEN]
 
 
+# Payloads with a title written in an odd way or with names that repeat, and the title expected.
+ODD_TITLES = [
+    ('{"x": {"title": 1.50}, "title": 1.5}', "1.5"), ('{"title": 1.50, "x": {"title": 1.5}}', "1.50"),
+    ('{"title": -0}', "-0"), ('{"title": 0, "x": -0}', "0"), ('{"title": -0.0}', "-0.0"), ('{"title": 1e3, "x": "\\"title\\": 1000"}', "1e3"),
+    ('{"title": "a", "x": 1, "x": 2}', "a"), ('{"x": {"y": 1, "y": [2]}, "title": 7}', "7"), ('{"title": "a", "title": "b"}', "b"),
+]
+
+
+def test_odd_titles_are_read_and_judged_alike(spark):
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(ODD_TITLES)], "id int, t string")
+    got = {r["id"]: r["title"] for r in pin_texts(df, "t").collect()}
+    assert [got[i] for i in range(len(ODD_TITLES))] == [expected for _, expected in ODD_TITLES]
+    # The same members within a whole pin.
+    rest = body(title=KeyError)[1:]
+    pins = spark.createDataFrame([(i, t[:-1] + ", " + rest) for i, (t, _) in enumerate(ODD_TITLES)], "id int, t string")
+    judged = {r["id"]: (r["accepted"], r["title"]) for r in judge_pins(pins, "t").collect()}
+    assert [judged[i] for i in range(len(ODD_TITLES))] == [(True, expected) for _, expected in ODD_TITLES]
+
+
 def test_member_names(spark):
     texts = ['{"b": 1, "a": {"c": 2}, "b": 3}', " {}\n", '{"a": 1} x', '{"a": 1}{"b": 2}', "{'a': 1}", '[{"a": 1}]', "", None, '{"a": NaN}']
     df = spark.createDataFrame(list(enumerate(texts)), "id int, t string").repartition(2)
