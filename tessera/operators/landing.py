@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.payload import judge_pins, pin_texts
-from tessera.operators.keyed import map_columns
+from tessera.operators.keyed import map_columns, normalized_ops
 from tessera.operators.ordering import first_rows
 from tessera.operators.topic import accepted_messages
 from tessera.schema import PIN_FIELDS
@@ -226,3 +227,40 @@ def verify_stored(objects: DataFrame, manifest: DataFrame, cells: DataFrame, pre
         "object_key", F.coalesce("pins", F.lit(0)).cast("bigint").alias("pins"),
         F.coalesce("missing", F.array().cast("array<string>")).alias("missing"))
     return report.withColumn("safe", F.size("missing") == 0)
+
+
+def _without_lines(body: str, numbers: str) -> Column:
+    """Each body without the lines of the given numbers, from zero; null if only empty lines remain."""
+    @F.arrow_udf("string")
+    def shortened(bodies: pa.Array, removed: pa.Array) -> pa.Array:
+        kept = []
+        for text, gone in zip(bodies.to_pylist(), map(set, removed.to_pylist())):
+            lines = text.split("\n")
+            rest = [i for i in range(len(lines)) if i not in gone]
+            whole = "".join(lines[i] + "\n" * (i < len(lines) - 1) for i in rest)
+            kept.append(whole if any(lines[i] not in ("", "\r") for i in rest) else None)
+        return pa.array(kept, pa.string())
+
+    return shortened(body, numbers)
+
+
+def erase_lines(objects: DataFrame, mutations: DataFrame, prefix: str) -> DataFrame:
+    """Objects under ``prefix`` that hold records of deleted pins, without these: (object_key,
+    last_modified, removed, body).
+
+    A record goes, with its line feed, if its ``unique_id`` is the row key of a ``deleteall`` that is not older
+    than the object, so pins posted again later stay, as do lines that are not one JSON object. All
+    other bytes stay as they are. ``body`` is null if only empty lines remain.
+    """
+    erased = normalized_ops(mutations).filter("op = 'deleteall'").groupBy(F.col("row_key").alias("unique_id")).agg(
+        F.max("t").alias("_erased"))
+    selected = under_prefix(objects, prefix).filter(F.col("body").isNotNull())
+    lines = selected.select("object_key", F.unix_millis("last_modified").alias("_modified"),
+                            F.posexplode(F.split("body", "\n", -1)).alias("_line", "_text"))
+    # Only ids and line numbers are joined, not texts.
+    ids = pin_texts(lines, "_text", ["unique_id"]).select("object_key", "_modified", "_line", "unique_id")
+    gone = ids.join(erased, "unique_id").filter("_modified <= _erased").groupBy("object_key").agg(
+        F.collect_list("_line").alias("_gone"))
+    return selected.join(gone, "object_key").select(
+        "object_key", "last_modified", F.size("_gone").cast("bigint").alias("removed"),
+        _without_lines("body", "_gone").alias("body"))

@@ -20,7 +20,7 @@ from tessera.operators import keyed as K
 from tessera.operators import landing as L
 from tessera.session import run_dir
 from tessera.sinks import is_complete, read_snapshot, subfolders, write_snapshot, written_once
-from tessera.sinks.objects import delete_objects
+from tessera.sinks.objects import delete_objects, list_objects, read_versions, replace_objects
 from tessera.schema import CELL_KEY
 
 
@@ -33,9 +33,10 @@ def purge_loaded_objects(listing: DataFrame, manifest: DataFrame, store_root: st
     """
     spark = listing.sparkSession
     root = out_root or run_dir(spark, "purge")
-    selected = L.purge_selection(listing, manifest, prefix, run_id)
+    selected = listing.select("object_key", "last_modified").join(
+        L.purge_selection(listing, manifest, prefix, run_id), "object_key", "left_semi")
     delete_objects(selected, store_root).write.parquet(f"{root}/purged")
-    # Keys that the store refused are not gone.
+    # Keys that the store refused, and objects written anew since the listing, are not gone.
     purged = spark.read.parquet(f"{root}/purged").filter("done").select("object_key")
     return listing.select("object_key", "size", "last_modified").join(purged, "object_key", "left_anti")
 
@@ -80,7 +81,7 @@ def compact_objects(listing: DataFrame, store_root: str, prefix: str = "pin_arch
         if not is_complete(spark, target):
             L.object_lines(originals([one])).select("text").write.mode("overwrite").option("lineSep", "\n").option(
                 "maxRecordsPerFile", records_per_object).text(target)
-        keys = originals([one]).select("object_key")
+        keys = originals([one]).select("object_key", "last_modified")
         if todo[i + 1:]:  # a key that was written anew since then belongs to a later run
             keys = keys.join(originals(todo[i + 1:]).select("object_key"), "object_key", "left_anti")
         delete_objects(keys, store).write.mode("overwrite").parquet(f"{log}/{one}/deleted")
@@ -124,15 +125,31 @@ def load_to_keyed_table(listing: DataFrame, stored_cells: DataFrame, store_root:
         snapshot = write_snapshot(K.upsert_rows(stored_cells, winners, F.lit(version)), keyed_root, sort_by=CELL_KEY)
         written_once(spark.range(1).select(F.lit(snapshot).alias("snapshot")), f"{root}/committed")
     # The keyed table is committed; now the manifest, then the purge.
-    entries = frozen.select(F.lit(run).alias("run_id"), "object_key")
+    entries = frozen.select(F.lit(run).alias("run_id"), "object_key", "last_modified")
     entries.write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/manifest")
     manifest = spark.read.schema(entries.schema).parquet(f"{root}/manifest").filter(F.col("run_id") == run)
-    delete_objects(manifest.select("object_key"), store_root).write.mode("overwrite").parquet(f"{root}/purged")
+    # An object that was written anew since the listing stays for the next run.
+    delete_objects(manifest, store_root).write.mode("overwrite").parquet(f"{root}/purged")
     return K.wide_view(read_snapshot(spark, keyed_root))
 
 
 def read_listing(spark: SparkSession, store_root: str, prefix: str) -> DataFrame:
     """A listing with bodies of the objects under ``prefix`` in a real store."""
-    from tessera.sources import read_objects
+    return read_versions(list_objects(spark, store_root, prefix), store_root)
 
-    return read_objects(spark, store_root, prefix)
+
+def erase_deleted_pins(listing: DataFrame, mutations: DataFrame, store_root: str, prefix: str = "pin_archive",
+                       out_root: str | None = None) -> DataFrame:
+    """Remove pins that were deleted from the keyed store from the objects under ``prefix`` too, so
+    that the next load does not bring them back.
+
+    Returns (object_key, removed, body) for each object that loses a line; see
+    :func:`tessera.operators.landing.erase_lines`. What will change is written down first. Each object is
+    then replaced as a whole and keeps its time, so a stop at any point leaves every object either as it was or as
+    it should be, and running it again finishes the rest. Objects written anew since the listing are left
+    to the next run.
+    """
+    root = out_root or run_dir(listing.sparkSession, "erasure")
+    changes = written_once(L.erase_lines(listing, mutations, prefix), f"{root}/changes")
+    replace_objects(changes, store_root).write.mode("overwrite").parquet(f"{root}/replaced")
+    return changes.select("object_key", "removed", "body")

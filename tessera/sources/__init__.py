@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tessera.functions.payload import utf8_text
-from tessera.schema import ENVELOPE_STRUCT, OBJECT_STRUCT
+from tessera.schema import ENVELOPE_STRUCT
+from tessera.sinks.objects import list_objects, read_versions
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_STRUCT.fields]
 
@@ -69,41 +68,13 @@ def read_table_stream(spark: SparkSession, path: str, schema, files_per_trigger:
 
 
 def read_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """List and read the objects under ``root`` whose key starts with ``prefix``.
+    """List and read the objects under ``root`` whose key starts with ``prefix``, hidden names included.
 
     Returns (object_key, body, size, last_modified, undecoded), with keys relative to ``root``.
-    An object that is not UTF-8 has a null body and its bytes in ``undecoded``. The
-    listing is distributed by Spark's file index; it follows Hadoop conventions and skips
-    names starting with ``_`` or ``.``. A prefix matching nothing gives an empty result.
+    An object that is not UTF-8 has a null body and its bytes in ``undecoded``. A prefix matching
+    nothing gives an empty result.
     """
-    base = root.rstrip("/")
-    glob = f"{base}/{prefix}*"
-    try:
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(glob))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], OBJECT_STRUCT).withColumn("undecoded", F.lit(None).cast("binary"))
-        raise
-    rel = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
-    plain_base = base[len("file:"):].lstrip("/") if base.startswith("file:") else base.lstrip("/")
-    key = F.regexp_replace(rel, "^/?" + _escape(plain_base) + "/", "")
-    return files.select(
-        key.alias("object_key"),
-        utf8_text(F.col("content")).alias("body"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("last_modified"),
-        undecoded(F.col("content")).alias("undecoded"),
-    ).filter(F.col("object_key").startswith(prefix))
-
-
-def undecoded(content: Column) -> Column:
-    """The bytes of an object that is not UTF-8, else null."""
-    return F.when(utf8_text(content).isNull(), content)
-
-
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if not (ch.isalnum() or ch in "_/") else ch for ch in text)
+    return read_versions(list_objects(spark, root, prefix), root)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, column: str,

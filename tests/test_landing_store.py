@@ -121,8 +121,7 @@ def test_incremental_load_resumes_and_matches_the_daily_load(spark, monkeypatch)
     out = tempfile.mkdtemp(prefix="tessera-incr-")
 
     def run():
-        stream = landing_streams.object_stream(spark, root, "pin_archive_V2", files_per_trigger=1)
-        landing_streams.incremental_load(stream, root, out)
+        landing_streams.load_arriving_objects(spark, root, "pin_archive_V2", out, files_per_trigger=1)
 
     run()
     # More objects arrive later, modified after the first ones; the stream resumes.
@@ -234,3 +233,120 @@ def test_loads_take_hidden_and_old_objects_and_keep_unreadable_ones_apart(spark,
     got = sorted(r["row_key"] for r in landing_streams.read_keyed_table(spark, scratch, cells).collect())
     assert got == ["u1", "u2", "u4"] and present(root) == set()
     assert [bytes(r["content"]) for r in spark.read.parquet(f"{scratch}/unreadable").collect()] == [broken]
+
+
+def rewrite(spark, root, key, body, second):
+    row = [(key, body, len(body.encode()), dt.datetime(2026, 3, 9, 0, 0, second))]
+    write_objects(spark.createDataFrame(row, OBJ), root).count()
+
+
+def test_a_name_that_is_used_again_is_loaded_again_once(spark, scratch):
+    from tessera.streaming import landing_streams
+
+    key, titles = "pin_archive_V2/pin_data_0.json", []
+    _, root = store_with(spark, [(key, pin("u1", "first")), ("pin_archive_V2/stays.json", pin("u2", "x"))])
+    for i, (purge, title) in enumerate([(True, None), (True, "second"), (False, "third"), (False, None), (False, "fourth")]):
+        if title:
+            rewrite(spark, root, key, pin("u1", title), i)
+        landing_streams.load_arriving_objects(spark, root, "pin_archive_V2", scratch, purge=purge)
+        table = landing_streams.read_keyed_table(spark, scratch, spark.createDataFrame([], CELLS))
+        titles.append({r["row_key"]: r["title"] for r in table.collect()}["u1"])
+    assert titles == ["first", "second", "third", "third", "fourth"]
+    loaded = spark.read.parquet(f"{scratch}/manifest").groupBy("object_key").count().collect()
+    assert {r[0]: r[1] for r in loaded} == {key: 4, "pin_archive_V2/stays.json": 1}
+
+
+def test_an_incremental_load_stopped_while_it_purges_loses_nothing(spark, scratch, monkeypatch):
+    from tessera.streaming import landing_streams
+
+    _, root = store_with(spark, [("pin_archive_V2/a.json", pin("u1", "one")), ("pin_archive_V2/b.json", pin("u2", "two"))])
+    with monkeypatch.context() as m:
+        def partly(loaded, store_root):  # one object goes, then the run stops
+            os.remove(f"{root}/pin_archive_V2/a.json")
+            stop()
+
+        m.setattr(landing_streams, "delete_objects", partly)
+        with pytest.raises(Exception):
+            landing_streams.load_arriving_objects(spark, root, "pin_archive_V2", scratch)
+    landing_streams.load_arriving_objects(spark, root, "pin_archive_V2", scratch)
+    table = landing_streams.read_keyed_table(spark, scratch, spark.createDataFrame([], CELLS)).collect()
+    assert {r["row_key"]: r["title"] for r in table} == {"u1": "one", "u2": "two"} and present(root) == set()
+
+
+@pytest.mark.parametrize("job", ["load", "purge"])
+def test_an_object_rewritten_after_its_listing_survives(spark, job):
+    key = "pin_archive_V2/pin_data_0.json"
+    listing, root = store_with(spark, [(key, pin("u1", "old")), ("pin_archive_V2/b.json", pin("u2", "b"))])
+    rewrite(spark, root, key, pin("u1", "new"), 1)
+    if job == "load":
+        landing_store.load_to_keyed_table(listing, spark.createDataFrame([], CELLS), root)
+    else:
+        manifest = spark.createDataFrame([("r", dt.datetime(2026, 3, 3), i, k) for i, k in enumerate((key, "pin_archive_V2/b.json"))], MAN)
+        assert [r.object_key for r in landing_store.purge_loaded_objects(listing, manifest, root).collect()] == [key]
+    assert present(root) == {key}
+    assert [r["body"] for r in landing_store.read_listing(spark, root, "pin_archive_V2/").collect()] == [pin("u1", "new")]
+
+
+def test_a_deep_tree_is_listed_by_several_tasks(spark):
+    from tessera.sinks.objects import list_objects
+
+    keys = [f"deep/{a}/_b{b}/{c}.json" for a in range(4) for b in range(3) for c in range(2)] + ["deep/.hidden", "deeper/x", "dee", "z/deep"]
+    _, root = store_with(spark, [(k, k) for k in keys])
+    for name in ("deep/_SUCCESS", "deep/0/.x.json.crc"):
+        open(f"{root}/{name}", "w").close()
+    for prefix in ("", "deep", "deep/", "deep/1", "deep/1/_b", "none/x"):
+        listed = list_objects(spark, root, prefix)
+        assert sorted(r.object_key for r in listed.collect()) == sorted(k for k in keys if k.startswith(prefix))
+    assert list_objects(spark, root, "deep/").rdd.getNumPartitions() > 1
+
+
+MUTATIONS = ("mutation_id long, issued_at timestamp, op string, row_key string, family string, qualifier string, "
+             "value string, version long")
+
+
+def erasure(spark):
+    """A store and mutations made up for the test, with the bodies expected afterwards."""
+    a, b, c = pin("u1", "a"), pin("u2", "b"), pin("u3", "c")
+    objects = [("pin_archive/1", f"{a}\n\r\n{b}\r\n{a}\r\nnot json\n{c}", f"\r\n{b}\r\nnot json\n"),
+               ("pin_archive/2", f"{a}\n\r\n\n", None), ("pin_archive_V2/3", b, b), ("other/4", a, a),
+               ("pin_archive/5", f"{b}\n{a}", f"{b}\n"), ("pin_archive/6", a, a), ("pin_archive/7", "", "")]
+    listing, root = store_with(spark, [(k, body) for k, body, _ in objects])
+    at = dt.datetime(2026, 3, 2, 0, 0, 4)  # when pin_archive/5 was written; 6 is a later post
+    rows = [(1, at, " DeleteAll\n", "u1", None, None, None, None), (2, dt.datetime(2026, 1, 1), "deleteall", "u1", None, None, None, None),
+            (3, dt.datetime(2026, 1, 1), "deleteall", "u3", None, None, None, 1_900_000_000_000), (4, at, "delete", "u2", "cf", "title", None, None),
+            (5, at, "deleteall", "U2", None, None, None, None)]
+    return listing, root, spark.createDataFrame(rows, MUTATIONS), {k: after for k, _, after in objects}
+
+
+def stored(root):
+    found = {}
+    for k in present(root):
+        with open(os.path.join(root, k), newline="") as source:
+            found[k] = source.read()
+    return found
+
+
+def test_deleted_pins_leave_the_archive(spark):
+    listing, root, mutations, expected = erasure(spark)
+    found = {r.object_key: (r.removed, r.body) for r in landing_store.erase_deleted_pins(listing, mutations, root).collect()}
+    assert found == {"pin_archive/1": (3, expected["pin_archive/1"]), "pin_archive/2": (1, None), "pin_archive/5": (1, expected["pin_archive/5"])}
+    assert stored(root) == {k: body for k, body in expected.items() if body is not None}
+    again = landing_store.read_listing(spark, root, "pin_archive")
+    assert landing_store.erase_deleted_pins(again, mutations, root).isEmpty()
+
+
+def test_an_erasure_that_stops_midway_loses_no_remaining_line(spark, scratch, monkeypatch):
+    listing, root, mutations, expected = erasure(spark)
+    whole = landing_store.replace_objects
+    with monkeypatch.context() as m:
+        def partly(changes, store_root):  # one object is replaced, then the run stops
+            whole(changes.filter("object_key = 'pin_archive/1'"), store_root).count()
+            stop()
+
+        m.setattr(landing_store, "replace_objects", partly)
+        with pytest.raises(RuntimeError):
+            landing_store.erase_deleted_pins(listing, mutations, root, out_root=scratch)
+    rewrite(spark, root, "pin_archive/5", pin("u1", "posted again"), 1)
+    landing_store.erase_deleted_pins(listing, mutations, root, out_root=scratch)
+    expected["pin_archive/5"] = pin("u1", "posted again")
+    assert stored(root) == {k: body for k, body in expected.items() if body is not None}
