@@ -7,7 +7,9 @@ best paths of a text are the best sums over its words: of the ``n`` best, none c
 outside the ``n`` - 1 that lose least by a change.
 
 Unigram models give the log probability of each piece. Models made by merging pairs only rank
-their pieces; a piece of rank r then counts as log(1 / (r + 2)), after Zipf's law.
+their pieces; a piece of rank r then has a probability in proportion to 1 / (r + 2), after Zipf's law.
+Such a model encodes by its merges, not by probabilities. Its own encoding of a word therefore comes
+first and counts as much as the best path; the search gives the others.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ SPACE = "▁"
 # Results are kept for so many different words per worker process.
 KEPT_WORDS = 800_000
 
-# Words: runs of letters or runs of other characters, with the spaces before them.
-_UNITS = re.compile(r" *(?:[^\W\d_]+|(?:[\d_]|[^\w \n])+)|\n| +")
+# Words with the spaces before them, line feeds, and spaces at the end of a line.
+_UNITS = re.compile(r" *[^ \n]+|\n| +")
 
 RESULT = ("struct<ids: array<int>, score: double, intact: boolean, "
           "others: array<struct<score: double, edits: array<struct<at: int, pieces: int, ids: array<int>>>>>>")
@@ -67,7 +69,9 @@ class PieceLattice:
         size = model.get_piece_size()
         raw = [model.get_score(i) for i in range(size)]
         ranked = all(score == int(score) for score in raw)
-        lowest = -math.log(size + 2) if ranked else min(raw)
+        self.model = model if ranked else None
+        whole = math.log(sum(1 / (2 - score) for score in raw)) if ranked else 0.0
+        lowest = -math.log(size + 2) - whole if ranked else min(raw)
         self.text, self.bytes, self.ids, self.scores = {}, {}, {}, {}
         for i in range(size):
             if model.is_byte(i):
@@ -76,7 +80,7 @@ class PieceLattice:
                 piece = model.id_to_piece(i).replace(SPACE, " ")
                 if _UNITS.fullmatch(piece):
                     self.ids[piece] = (i,)
-                    self.scores[piece] = -math.log(2 - raw[i]) if ranked else raw[i]
+                    self.scores[piece] = -math.log(2 - raw[i]) - whole if ranked else raw[i]
                     self.text[i] = piece.encode()
         self.text |= {i: bytes([b]) for b, i in self.bytes.items()}
         self.byte_score = lowest - 1
@@ -87,6 +91,7 @@ class PieceLattice:
                 self.scores.setdefault(piece[:n], -math.inf)
         self.characters = {piece for piece in self.ids if len(piece) == 1}
         self.unknown = model.unk_id()
+        self._spell("\n")
         self.known = _KnownWords(self.best)
         self.searched: dict[tuple[str, int], list] = {}
 
@@ -154,13 +159,24 @@ class PieceLattice:
         return found
 
     def best(self, word: str) -> tuple[list[int], float, float]:
-        """The best ids of a word, their score, and what the second best loses."""
+        """The best ids of a word, their score, and what the next best loses."""
         best, second, back = self._forward(word)
         at, pieces = len(word), []
         while at:
             pieces.append(self.ids[word[back[at]:at]])
             at = back[at]
-        return list(chain.from_iterable(reversed(pieces))), best[-1], best[-1] - second[-1]
+        ids = list(chain.from_iterable(reversed(pieces)))
+        own = ids if self.model is None else self._encoded(word)
+        return own, best[-1], best[-1] - second[-1] if own == ids else 0.0
+
+    def _encoded(self, word: str) -> list[int]:
+        """The model's own encoding of a word within a text."""
+        if word == " ":
+            return [self.model.piece_to_id(SPACE)]
+        if word[0] == " ":  # the model puts one space before every text
+            return self.model.encode(word[1:])
+        # A line feed, which no piece holds, keeps that space apart.
+        return self.model.encode(f"\n{word}")[1 + len(self.ids["\n"]):]
 
     def segment(self, text: str, n: int) -> tuple[np.ndarray, float, list[dict]]:
         """The best ids of a text, their score, and the next ``n`` - 1 as edits of the best."""

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer
 
 from tessera.llm import jobs, nbest, packing, url_filter, warc
@@ -73,7 +74,8 @@ def lattice():
 
 
 def _all_paths(lattice, word):
-    lattice.best(word)  # spells characters that the model lacks
+    own = tuple(lattice.best(word)[0])  # this also spells characters that the model lacks
+
     def paths(at):
         if at == len(word):
             yield 0.0, ()
@@ -81,7 +83,9 @@ def _all_paths(lattice, word):
             if word[at:end] in lattice.ids:
                 for total, path in paths(end):
                     yield total + lattice.scores[word[at:end]], lattice.ids[word[at:end]] + path
-    return sorted(paths(0), reverse=True)
+    every = list(paths(0))
+    # The model's own encoding counts as much as the best path.
+    return sorted(((max(every)[0] if path == own else score, path) for score, path in every), reverse=True)
 
 
 def test_best_segmentations_equal_all_paths(lattice):
@@ -95,6 +99,15 @@ def test_best_segmentations_equal_all_paths(lattice):
     assert len(different) == 6 and {lattice.decode(path) for path in different} == {text}
 
 
+def test_the_best_segmentation_is_the_encoding_of_the_model(spark, data_dir):
+    model = os.path.join(FOLDER, "piece_bpe_32k.model")
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text").unionByName(
+        spark.createDataFrame([*TEXTS, (9, " \n\nder, are les \n x  "), (10, "a\n"), (11, " ")], "doc_id int, text string"))
+    encode = sentencepiece.SentencePieceProcessor(model_file=model).encode
+    rows = nbest.segment(docs, model).collect()
+    assert len(rows) > 1000 and all(r.pieces.ids == encode(r.text or "") for r in rows)
+
+
 def test_segmentation_round_trip(spark):
     model = os.path.join(FOLDER, "piece_bpe_32k.model")
     rows = nbest.segment(spark.createDataFrame(TEXTS, "doc_id int, text string"), model).select("text", "pieces.*")
