@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from tessera.operators import keyed as K
 from tessera.operators import landing as L
 from tessera.session import run_dir
-from tessera.sinks import is_complete, read_snapshot, subfolders, write_snapshot, written_once
+from tessera.sinks import is_complete, subfolders, write_snapshot, written_once
 from tessera.sinks.objects import delete_objects, list_objects, read_versions, replace_objects
-from tessera.schema import CELL_KEY
+from tessera.sinks.ranged import changed_ranges, new_ranges, read_ranges
+from tessera.schema import CELL_KEY, CELL_STRUCT
 
 
 def purge_loaded_objects(listing: DataFrame, manifest: DataFrame, store_root: str, prefix: str = "pin_archive",
@@ -104,7 +105,8 @@ def load_to_keyed_table(listing: DataFrame, stored_cells: DataFrame, store_root:
 
     Each loaded pin takes all nine values from its latest record (latest last_modified,
     then greatest object_key, then last line), written as new cell versions; other stored
-    cells stay. Objects that are not UTF-8 are kept under ``out_root/unreadable``. Returns the
+    cells stay. The table lies at ``table_root`` in key ranges, and a load rewrites only those that it has
+    pins for; ``stored_cells`` is what a new table starts with. Objects that are not UTF-8 are kept under ``out_root/unreadable``. Returns the
     wide table after the run. A run that was stopped resumes when given its ``out_root`` again.
     """
     spark = listing.sparkSession
@@ -112,9 +114,10 @@ def load_to_keyed_table(listing: DataFrame, stored_cells: DataFrame, store_root:
     # One listing serves load, manifest and purge.
     frozen = written_once(L.under_prefix(listing, prefix), f"{root}/listing")
     name = run_id or f"run-{time.strftime('%Y-%m-%dT%H%M%S', time.gmtime())}"
-    run, version = written_once(spark.range(1).select(
-        F.lit(name).alias("run_id"), F.lit(load_version(stored_cells)).alias("version")), f"{root}/run").first()
     keyed_root = table_root or f"{root}/keyed_cells"
+    stored = read_ranges(spark, keyed_root, CELL_STRUCT)
+    run, version = written_once(spark.range(1).select(F.lit(name).alias("run_id"), F.lit(load_version(
+        stored_cells if stored is None else stored)).alias("version")), f"{root}/run").first()
     if not is_complete(spark, f"{root}/committed"):
         written_once(L.unreadable_objects(frozen), f"{root}/unreadable")
         # Lines are judged once: the quarantine is lines/accepted=false, the records the rest.
@@ -122,7 +125,12 @@ def load_to_keyed_table(listing: DataFrame, stored_cells: DataFrame, store_root:
         verdicts = L.write_verdicts(judged, f"{root}/lines", keep=("last_modified",))
         records, _ = L.split_verdicts(verdicts, keep=("last_modified",))
         winners = K.map_columns(L.latest_records(records))
-        snapshot = write_snapshot(K.upsert_rows(stored_cells, winners, F.lit(version)), keyed_root, sort_by=CELL_KEY)
+        if stored is None:
+            ranges = new_ranges(K.upsert_rows(stored_cells, winners, F.lit(version)), keyed_root, "row_key", CELL_KEY)
+        else:
+            ranges = changed_ranges(winners, keyed_root, "row_key", CELL_KEY,
+                                    lambda cells, rows: K.upsert_rows(cells, rows, F.lit(version)), CELL_STRUCT)
+        snapshot = write_snapshot(ranges, keyed_root)
         written_once(spark.range(1).select(F.lit(snapshot).alias("snapshot")), f"{root}/committed")
     # The keyed table is committed; now the manifest, then the purge.
     entries = frozen.select(F.lit(run).alias("run_id"), "object_key", "last_modified")
@@ -130,7 +138,7 @@ def load_to_keyed_table(listing: DataFrame, stored_cells: DataFrame, store_root:
     manifest = spark.read.schema(entries.schema).parquet(f"{root}/manifest").filter(F.col("run_id") == run)
     # An object that was written anew since the listing stays for the next run.
     delete_objects(manifest, store_root).write.mode("overwrite").parquet(f"{root}/purged")
-    return K.wide_view(read_snapshot(spark, keyed_root))
+    return K.wide_view(read_ranges(spark, keyed_root, CELL_STRUCT))
 
 
 def read_listing(spark: SparkSession, store_root: str, prefix: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators import landing as L
 from tessera.plans import landing_store
 from tessera.sinks.objects import write_objects
+from tessera.sinks import latest_snapshot
 from tessera.sources import read_objects
 
 OBJ = "object_key string, body string, size long, last_modified timestamp"
@@ -350,3 +351,28 @@ def test_an_erasure_that_stops_midway_loses_no_remaining_line(spark, scratch, mo
     landing_store.erase_deleted_pins(listing, mutations, root, out_root=scratch)
     expected["pin_archive/5"] = pin("u1", "posted again")
     assert stored(root) == {k: body for k, body in expected.items() if body is not None}
+
+
+def test_a_small_load_leaves_other_key_ranges_untouched(spark, scratch):
+    table, titles = f"{scratch}/table", {}
+
+    def files():
+        return {os.path.join(base, n) for base, _, names in os.walk(f"{table}/ranges") for n in names if n.endswith(".parquet")}
+
+    def load(pins):
+        listing, root = store_with(spark, [("pin_archive_V2/0.json", "\n".join(pin(u, t) for u, t in pins.items()))])
+        before, cells = files(), spark.createDataFrame([("k000", "cf", "title", 5, "stored")], CELLS)
+        wide = landing_store.load_to_keyed_table(listing, cells, root, table_root=table).collect()
+        titles.update({"k000": titles.get("k000", "stored")} | pins)
+        assert {r["row_key"]: r["title"] for r in wide} == titles
+        counted = spark.read.parquet(latest_snapshot(spark, table))
+        in_use = {r["folder"].removeprefix("file:") for r in counted.collect()}
+        return before, {f for f in files() if os.path.dirname(f) in in_use}
+
+    _, first = load({f"k{i:03}": f"title {i}" for i in range(1, 200)})
+    assert len(first) > 4
+    before, now = load({"k100": "new", "k100x": "between"})
+    assert len(before & now) == len(first) - 1 and len(now) == len(first)
+    _, now = load({"a": "before all", "z": "after all", "é": "after z"})
+    assert len(now) == len(first)
+    load({})
