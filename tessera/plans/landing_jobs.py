@@ -7,11 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.payload import judge_pins
 from tessera.operators import landing as L
 from tessera.operators import topic as T
 from tessera.operators.ordering import with_positions
 from tessera.operators.records import union_sources
 from tessera.session import read_table, run_dir
+from tessera.sources import read_lines
 
 OBJECTS = "landing_objects"
 MANIFEST = "load_manifest"
@@ -47,7 +49,16 @@ def load_json_objects(spark: SparkSession, tables_dir: str, prefix: str = LOAD_P
     records, ``lines/accepted=false`` the rejects with their text and reason.
     """
     judged = L.judge_lines(L.under_prefix(objects(spark, tables_dir), prefix))
-    root = out_root or run_dir(spark, "load_json_objects")
+    return _loaded(judged, out_root or run_dir(spark, "load_json_objects"))
+
+
+def load_json_store(spark: SparkSession, store_root: str, prefix: str = LOAD_PREFIX,
+                    out_root: str | None = None) -> DataFrame:
+    """:func:`load_json_objects` from a real store, where several tasks read a large object."""
+    return _loaded(judge_pins(read_lines(spark, store_root, prefix), "text"), out_root or run_dir(spark, "load_json_store"))
+
+
+def _loaded(judged: DataFrame, root: str) -> DataFrame:
     records, _ = L.split_verdicts(L.write_verdicts(judged, f"{root}/lines"))
     return records.select(*L.RECORD_COLUMNS)
 

@@ -376,3 +376,34 @@ def test_a_small_load_leaves_other_key_ranges_untouched(spark, scratch):
     _, now = load({"a": "before all", "z": "after all", "é": "after z"})
     assert len(now) == len(first)
     load({})
+
+
+def test_lines_of_a_large_object_are_numbered_across_tasks(spark):
+    from tessera.sources import read_lines
+
+    body = "\n".join("" if i % 7 == 0 else f"line {i} é" * (i % 5 + 1) + "\r" * (i % 3 == 0) for i in range(4000))
+    listing, root = store_with(spark, [("pin_archive/a b+c%.json", body), ("pin_archive/2.json", "x\n\ny"), ("pin_archive/3.json", ""),
+                                       ("pin_archive_V2/4.json", body + "\n"), ("z/5.json", "z")])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = read_lines(spark, root, "pin_archive")
+        found = sorted(map(tuple, lines.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    expected = L.object_lines(listing.filter("object_key LIKE 'pin_archive%'"), ["last_modified"])
+    assert found == sorted(map(tuple, expected.collect())) and len(found) > 6000
+    assert read_lines(spark, root, "none").isEmpty()
+
+
+def test_loading_a_store_equals_loading_its_table(spark, scratch):
+    from tessera.plans import landing_jobs
+
+    listing, root = store_with(spark, [("pin_archive_V2/a.json", pin("u1", "x") + "\r\n\n{bad\n" + pin("u2", "y")), ("pin_archive/b.json", pin("u3", "z"))])
+    listing.write.parquet(f"{scratch}/landing_objects.parquet")
+    loads = [landing_jobs.load_json_store(spark, root, out_root=f"{scratch}/store"),
+             landing_jobs.load_json_objects(spark, scratch, out_root=f"{scratch}/table")]
+    rows = [sorted(map(tuple, load.collect())) for load in loads]
+    assert rows[0] == rows[1] and len(rows[0]) == 2
+    rejects = [spark.read.parquet(f"{scratch}/{name}/lines/accepted=false").select("line", "text").collect() for name in ("store", "table")]
+    assert rejects[0] == rejects[1] == [(3, "{bad")]
