@@ -78,7 +78,7 @@ def import_audit(lines: DataFrame) -> DataFrame:
 
 
 def _integer(text: Column) -> Column:
-    return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def typed_staff(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,9 +98,9 @@ def typed_staff(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         f[2].alias("designation"),
         F.when(manager_null, F.lit(None).cast("bigint")).otherwise(_integer(f[3])).alias("manager"),
         manager_null.alias("_manager_null"),
-        F.when(f[4].rlike("^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(f[4], "M/d/yyyy")).alias("hire_date"),
-        F.when(f[5].rlike("^[+-]?[0-9]+(\\.[0-9]+)?$"), f[5].try_cast("decimal(12,2)")).alias("sal"),
-        F.when(f[6].rlike("^[+-]?[0-9]+$"), f[6].try_cast("int")).alias("deptno"),
+        F.when(f[4].rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(f[4], "M/d/yyyy")).alias("hire_date"),
+        F.when(f[5].rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), f[5].try_cast("decimal(12,2)")).alias("sal"),
+        F.when(f[6].rlike(r"^[+-]?[0-9]+\z"), f[6].try_cast("int")).alias("deptno"),
     )
     ok = (F.col("empno").isNotNull() & (F.col("manager").isNotNull() | F.col("_manager_null"))
           & F.col("hire_date").isNotNull() & F.col("sal").isNotNull() & F.col("deptno").isNotNull())

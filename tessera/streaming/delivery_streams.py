@@ -72,7 +72,7 @@ def read_undelivered(spark: SparkSession, out: str, window_seconds: int = 600) -
     ``window_seconds`` is that of :func:`watch_deliveries`.
     """
     state = read_merged(spark, f"{out}/deliveries", _STATE_SCHEMA, _merge)
-    newest = state.agg(F.max("newest_message")).first()[0]
-    due = F.col("request.received_at") + F.make_dt_interval(secs=F.lit(window_seconds)) < F.lit(newest).cast("timestamp")
+    newest = F.timestamp_micros(F.lit(state.agg(F.unix_micros(F.max("newest_message"))).first()[0]).cast("bigint"))
+    due = F.col("request.received_at") + F.make_dt_interval(secs=F.lit(window_seconds)) < newest
     return state.filter(due & ~F.coalesce(_in_time(window_seconds), F.lit(False))).select(
         "request_id", "request.received_at", "request.body")

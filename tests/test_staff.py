@@ -35,3 +35,10 @@ def test_staff_audit_and_typed_rows(spark):
     assert typed[7369]["designation"] == "ANALYST" and str(typed[7369]["sal"]) == "900.50"
     assert typed[7839]["manager"] is None and str(typed[7839]["hire_date"]) == "1981-11-17"
     assert [r["line_number"] for r in rejects.collect()] == [5]
+
+
+def test_numbers_followed_by_a_carriage_return_are_rejected(spark):
+    rows = [("f.csv", 2, "7369,SMITH,CLERK,7902,12/17/1980,800,20\r\r"), ("f.csv", 3, "7370,SMITH,CLERK,7902,12/17/1980,800\r,20"),
+            ("f.csv", 4, "7371,SMITH,CLERK,7902,12/17/1980,800,20\r")]
+    table, rejects = staff.typed_staff(spark.createDataFrame(rows, LINES))
+    assert [r["empno"] for r in table.collect()] == [7371] and rejects.count() == 2
