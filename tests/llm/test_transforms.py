@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import os
+import re
 import zlib
 
 import numpy as np
@@ -31,6 +32,28 @@ def test_url_rules(spark):
     assert rows[6][:2] == rows[7][:2] == ("", "")
 
 
+@pytest.mark.parametrize("in_scan", [1000, 0])
+def test_url_rules_equal_brute_force(spark, monkeypatch, in_scan):
+    monkeypatch.setattr(url_filter, "RULES_IN_SCAN", in_scan)
+    hosts = ["casino-win.com", "my.Casino.net", "casinos.org", "mycasino.com", "xxx.example.com", "example.com", "ads.b-c.net"]
+    paths = ["", "/", "/en/1", "/a/login/x", "/login", "/wp-login.php", "/casino/", "/x/ads/?ads", "/en/search/é"]
+    urls = [(f"https://{h}{p}",) for h in hosts for p in paths] + [(None,), ("",), ("https://xxx.example.com",)]
+    rules = [(p, "block", 1) for p in url_filter.NO_PROSE] + [
+        ("example.com/en/", "allow", 2), ("*", "allow", 0), ("c*m/en", "allow", 1), ("^b-c^net/", "allow", 1)]
+
+    def fits(rule, site):
+        start = r"[^/]*" if rule[0] in "/*^" else r"(?:[^/]*\.)?"
+        return re.match(start + re.escape(rule).replace(r"\*", ".*").replace(r"\^", r"\b"), site)
+
+    table = spark.createDataFrame(rules, "rule string, verdict string, rank int")
+    found = url_filter.match_urls(spark.createDataFrame(urls, "url string"), table).collect()
+    assert len(found) == len(urls) and {r.verdict for r in found} == {"allow", "block"}
+    for r in found:
+        best = min((-rank, -len(rule), rule, verdict) for rule, verdict, rank in rules if fits(rule, r.host + r.path))
+        assert (r.rule, r.verdict) == best[2:], r
+    assert url_filter.match_urls(spark.createDataFrame([], "url string"), table).count() == 0
+
+
 def test_archives_return_what_was_written(spark, scratch):
     long = "".join(f"<p>{i} WARC/1.1\r\n\r\n\r\n</p>" for i in range(20_000))
     pages = [(3, "u", long), (1, "u\r\nX: y", "é" * 50), (2, None, "é" * 50), (4, "u", "é" * 49), (5, "u", "é" * 49),
@@ -47,6 +70,53 @@ def test_archives_return_what_was_written(spark, scratch):
     assert report[2].payload_digest == hashlib.sha256(("é" * 50).encode()).hexdigest()
 
 
+def _stored(path, version, records):
+    """An archive made up for the test, of (header fields, block, stated length or None)."""
+    os.mkdir(path)
+    with open(os.path.join(path, "a.warc"), "wb") as file:
+        for fields, block, length in records:
+            head = "".join(f"{k}: {v}\r\n" for k, v in fields.items())
+            size = len(block) if length is None else length
+            file.write(f"WARC/{version}\r\n{head}Content-Length: {size}\r\n\r\n".encode() + block + b"\r\n\r\n")
+    return path
+
+
+@pytest.mark.parametrize("version", ["1.0", "1.1"])
+def test_records_of_both_versions_that_quote_records(spark, scratch, version):
+    quoted = b"HTTP/1.1 200 OK\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\nContent-Length: 1\r\n\r\nx and WARC/1.1\r\n"
+    blocks = [b"HTTP/1.1 200 OK\r\n\r\none", quoted, b"", b"cut off", b"HTTP/1.1 200 OK\r\n\r\nlast"]
+    path = _stored(os.path.join(scratch, "a"), version, [
+        ({"WARC-Type": "response", "WARC-Record-ID": f"<{i}>", "WARC-Target-URI": str(i)}, block, 90 if i == 3 else None)
+        for i, block in enumerate(blocks)])
+    found = {r.url: r.payload for r in warc.read_payloads(spark, path).collect()}
+    assert found == {"0": b"one", "1": quoted[19:], "2": b"", "3": None, "4": b"last"}
+
+
+def test_damaged_segments_give_no_payload(spark, scratch):
+    head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    records = []
+
+    def add(name, parts, total=None, left_out=None, broken=b""):
+        whole = head + broken + b"".join(b"%x\r\n%b\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
+        cuts = [whole[:70], whole[70:90], whole[90:]]
+        for number, part in enumerate(cuts, 1):
+            fields = {"WARC-Type": "response" if number == 1 else "continuation", "WARC-Record-ID": f"<{name}{number}>",
+                      "WARC-Target-URI": name, "WARC-Segment-Number": number, "WARC-Segment-Origin-ID": f"<{name}1>"}
+            if number == 3:
+                fields["WARC-Segment-Total-Length"] = total or len(whole)
+            if number != left_out:
+                records.append((fields, part, None))
+
+    text = [b"some words " * 3, b"and more " * 5]
+    add("whole", text)
+    add("lost", text, left_out=2)
+    add("length", text, total=7)
+    add("chunk", text, broken=b"zz\r\n")
+    path = _stored(os.path.join(scratch, "a"), "1.1", records[::-1])
+    found = {r.url: r.payload for r in warc.read_payloads(spark, path).collect()}
+    assert found == {"whole": b"".join(text), "lost": None, "length": None, "chunk": None}
+
+
 def test_packing_places_every_token_once(spark):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     exact = Tokenizer.from_file(path)
