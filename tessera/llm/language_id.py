@@ -4,12 +4,15 @@ Two texts are as alike as the n-grams of one to four bytes that both contain, ov
 mean of how many each has (the blended-spectrum presence kernel). Some labelled texts of every
 language serve as Nystroem landmarks, and ridge regression, one language against the rest,
 weighs a text's likeness to each landmark. Both steps are linear in the n-grams that a text
-has, so their matrices are multiplied once and a batch of texts is scored by one sparse product.
+has, so their matrices are multiplied once, and a block of texts is scored by one product of its
+presence matrix with the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,8 @@ from tessera.llm.text_arrays import slices
 
 BUCKETS = 1 << 16
 LONGEST = 4
+# Texts whose n-grams are multiplied together; their presence matrix takes 16 MB.
+BLOCK = 64
 
 
 def _present(texts: pa.Array):
@@ -40,6 +45,21 @@ def _present(texts: pa.Array):
             yield np.flatnonzero(seen)
 
 
+def _scaled_products(found: Iterable[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """For each text, given as the buckets it has, the sum of their ``weights`` over the square
+    root of their number: the product of the presence matrix with ``weights``, block by block."""
+    present = np.zeros((BLOCK, len(weights)), np.float32)
+    products, found = [np.zeros((0, weights.shape[1]), np.float32)], iter(found)
+    while block := list(islice(found, BLOCK)):
+        for row, buckets in zip(present, block):
+            row[buckets] = 1
+        sizes = np.array([max(len(buckets), 1) for buckets in block], np.float32)
+        products.append((present[:len(block)] @ weights) / np.sqrt(sizes)[:, None])
+        for row, buckets in zip(present, block):
+            row[buckets] = 0
+    return np.concatenate(products)
+
+
 def ngram_buckets():
     """A column function: text to the buckets of its distinct n-grams, as 32-bit integers."""
 
@@ -59,14 +79,14 @@ class LanguageModel:
 
     def predict(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """``docs`` with lang_pred and score (0 to 1). A null text, one without any letter, and
-        every text of a model without languages is ``und`` with score 0."""
+        every text of a model without languages is ``und`` with score 0. Of languages that fit
+        equally well, the first by name is taken. Repeated rows get the same answer, an empty table
+        stays empty, and existing columns named lang_pred or score are replaced."""
         languages, weights = list(self.languages), self.weights
 
         @F.arrow_udf("struct<lang: string, score: double>")
         def best(texts: pa.Array) -> pa.Array:
-            found = list(_present(texts))
-            counts = np.array([len(x) for x in found])
-            margins = np.stack([weights[x].sum(0) for x in found]) / np.sqrt(np.maximum(counts, 1))[:, None]
+            margins = _scaled_products(_present(texts), weights).astype(float)
             likely = np.exp(4 * (margins - margins.max(1, keepdims=True)))
             return pa.StructArray.from_arrays(
                 [pa.array([languages[i] for i in margins.argmax(1)], pa.string()), pa.array(1 / likely.sum(1))],
@@ -99,7 +119,7 @@ def fit(docs: DataFrame, lang_col: str = "lang", rows_per_language: int = 600, l
     table = np.zeros((BUCKETS, len(marks)), np.float32)
     for column, i in enumerate(marks):
         table[found[i], column] = 1 / np.sqrt(len(found[i]))
-    likeness = np.stack([table[x].sum(0) / np.sqrt(len(x)) for x in found]).astype(float)
+    likeness = _scaled_products(found, table).astype(float)
     target = np.where(lang[:, None] == np.array(languages, object)[None], 1.0, -1.0)
     inner = likeness.T @ likeness + ridge * likeness[marks] + 1e-6 * np.eye(len(marks))
     return LanguageModel(tuple(languages), (table @ np.linalg.solve(inner, likeness.T @ target)).astype(np.float32))

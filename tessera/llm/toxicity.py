@@ -1,7 +1,8 @@
 """Toxicity of texts from a weighted lexicon.
 
-Texts are folded first: lower case, look-alike letters of other scripts and digits used as
-letters become plain letters, and everything else a space. An Aho-Corasick automaton then finds
+Texts are folded first: lower case, without accents; look-alike letters of other scripts, letters
+in other widths and styles, and digits and signs used as letters become plain letters; words
+spelt out letter by letter are joined; everything else is a space. An Aho-Corasick automaton then finds
 all terms of the lexicon at word beginnings in one pass. Exception phrases take back the weight
 of the terms inside them. The total, normalised by the text's length, becomes a probability.
 
@@ -11,6 +12,7 @@ ever have. A few English insults are there from the start, for corpora without l
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,6 +28,23 @@ from tessera.llm.common import fit_logistic, labelled_sample, whole_text, writte
 LOOK_ALIKE = "аеорсухкмтнвіјѕԁӏαεορυικντχ0134578"
 LETTERS = "aeopcyxkmthbijsdlaeopuikvtxoieastb"
 
+# Signs used as letters, where a letter follows, and what they stand for.
+SIGNS, SIGN_LETTERS = "!|@$€", "iiase"
+
+
+def _styled_letters() -> tuple[str, str]:
+    """Accented, full-width, circled and mathematical letters and digits, and the plain ones."""
+    plain = {}
+    for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00), *range(0x2460, 0x2500), *range(0xFF00, 0xFF60),
+                 *range(0x1D400, 0x1D800)):
+        base = [c for c in unicodedata.normalize("NFKD", chr(code)).lower() if not unicodedata.combining(c)]
+        if len(base) == 1 and base[0].isascii() and base[0].isalnum():
+            plain[chr(code)] = base[0].translate(str.maketrans(LOOK_ALIKE, LETTERS))
+    return "".join(plain), "".join(plain.values())
+
+
+STYLED, PLAIN = _styled_letters()
+
 INSULTS = {"idiot": 3.0, "moron": 3.0, "stupid": 2.0, "scum": 3.0, "loser": 2.5, "worthless": 2.0, "pathetic": 2.0,
            "disgusting": 2.0, "trash": 1.5, "clown": 1.5}
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "clownfish")
@@ -36,8 +55,20 @@ SHORTEST_WORD = 2
 
 
 def folded(text: Column) -> Column:
-    """Letters in lower case, look-alikes resolved, everything else one space."""
-    return F.concat(F.lit(" "), F.regexp_replace(F.translate(F.lower(text), LOOK_ALIKE, LETTERS), r"[^\p{L}]+", " "), F.lit(" "))
+    """Plain letters in lower case, everything else one space, with a space at either end.
+
+    Marks above letters and characters without width vanish. Three or more single letters in a
+    row, whatever stands between them, are one word.
+    """
+    plain = F.translate(F.lower(text), LOOK_ALIKE + STYLED, LETTERS + PLAIN)
+    seen = F.regexp_replace(plain, r"[\p{M}\p{Cf}]+", "")
+    for sign, letter in zip(SIGNS, SIGN_LETTERS):
+        before = r"(?<=\p{L})" if letter == "i" else r"(?<!\p{N})"
+        seen = F.regexp_replace(seen, rf"{before}\{sign}(?=\p{{L}})", letter)
+    spaced = F.concat(F.lit(" "), F.regexp_replace(seen, r"[^\p{L}]+", " "), F.lit(" "))
+    spaced = F.regexp_replace(spaced, r"  +", " ")
+    return F.regexp_replace(
+        spaced, r" (?:(?<= \p{L} \p{L} )(?=\p{L} )|(?<= \p{L} )(?=\p{L} \p{L} ))", "")
 
 
 def lexicon_hits(terms: dict[str, float], exceptions: tuple[str, ...]):
@@ -86,7 +117,11 @@ class ToxicityLexicon:
         return docs.withColumn("_hits", lexicon_hits(self.terms, self.exceptions)(folded(whole_text(text_col))))
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """``docs`` with the probability, 0 to 1, that each whole text is toxic."""
+        """``docs`` with the probability, 0 to 1, that each whole text is toxic.
+
+        Every row is scored by its own text alone, so repeated rows score alike and an empty table
+        stays empty. An existing column named score is replaced.
+        """
         terms = _terms(F.col("_hits.total"), F.col("_hits.words"), F.log1p, lambda x: F.greatest(x, F.lit(0.0)))
         total = sum((t * w for t, w in zip(terms, self.weights)), F.lit(0.0))
         return self.hits(docs, text_col).withColumn("score", 1 / (1 + F.exp(-total))).drop("_hits")
@@ -107,7 +142,8 @@ def _stems(counts: dict[str, tuple[int, int]]) -> list[str]:
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample_rows: int = 10_000,
         id_col: str = "doc_id", text_col: str = "text") -> ToxicityLexicon:
-    """Learn terms, exceptions and calibration from at most ``sample_rows`` labelled documents.
+    """Learn terms, exceptions and calibration from at most ``sample_rows`` labelled documents,
+    which also bound how many terms and exceptions there can be.
 
     A word beginning of 4 to 12 letters, or a whole word of 2 or 3, is a term when at least 1 % of
     the toxic texts, and 5 of them, have a word with it, and no more than one in ten of its texts
@@ -129,14 +165,13 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample_row
     )).alias("stem"), "toxic", "clean")
              .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
              .filter((F.col("toxic") >= max(5, classes[1] / 100)) & (F.col("toxic") >= 9 * F.col("clean"))))
-    # Each takes at least 1 % of the toxic texts, so they are few; the limit is a safeguard.
-    counts = {r.stem: (r.toxic, r.clean) for r in stems.orderBy(F.desc("toxic"), "stem").limit(20_000).collect()}
+    counts = {r.stem: (r.toxic, r.clean) for r in stems.orderBy(F.desc("toxic"), "stem").collect()}
     terms = dict(INSULTS) | {
         stem: float(np.log((counts[stem][0] + 0.5) / (classes[1] + 1)) - np.log((counts[stem][1] + 0.5) / (classes[0] + 1)))
         for stem in _stems(counts)}
-    begins = F.array(*map(F.lit, terms))
+    begins = F.split(F.lit("\n".join(terms)), "\n")
     harmless = (words.filter("toxic = 0 AND clean >= 3").filter(F.exists(begins, lambda t: F.col("word").startswith(t)))
-                .orderBy(F.desc("clean"), "word").limit(1000).collect())
+                .orderBy("word").collect())
     lexicon = ToxicityLexicon(terms, (*EXCEPTIONS, *(r.word for r in harmless)))
     rows = np.array([(r.label, r.h.total, r.h.words) for r in sample.select(
         "label", lexicon_hits(lexicon.terms, lexicon.exceptions)("folded").alias("h")).collect()], float)

@@ -3,10 +3,12 @@
 import itertools
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import compression_quality, language_id, quality_rules, stages, toxicity
+from tessera.llm import compression_quality, jobs, language_id, quality_rules, stages, toxicity
 from tessera.llm.common import fold
 from tessera.session import read_table
 
@@ -65,6 +67,38 @@ def test_toxicity(spark, tables, odd):
     assert [r.score >= 0.5 for r in toxicity.ToxicityLexicon().score(said).collect()] == [True, False]
 
 
+def test_disguised_insults(spark):
+    # Insults made up for the test: other widths and styles, accents, signs, invisible and single letters.
+    disguised = ["ｉｄｉｏｔ", "ïdiot", "i\u0308diot", "id!ot", "i.d.i.o.t", "I D I O T", "id\u200biot", "𝐢𝐝𝐢𝐨𝐭", "ⓘⓓⓘⓞⓣ", "$tup1d", "stup|d"]
+    harmless = ["idyll", "what an idea!", "i do it", "vitamin a, b, c and d", "$100 or 20€ each", "très bien, c'est l'été"]
+    table = spark.createDataFrame([(f"you are an {text} indeed",) for text in disguised + harmless], "text string")
+    found = [r.score >= 0.5 for r in toxicity.ToxicityLexicon().score(table).collect()]
+    assert found == [True] * len(disguised) + [False] * len(harmless)
+
+
+def test_held_out_labels_leave_scores_unchanged(spark, data_dir, scratch):
+    """Labels of the held-out folds turned round, and languages there replaced."""
+    sf = os.path.join(data_dir, "sf0.01")
+    docs, labels = read_table(spark, sf, "documents"), read_table(spark, sf, "labels")
+    hidden = {"toxic": fold("doc_id", 5) == 0, "quality": fold("doc_id", 4) == 2}
+    docs.withColumn("lang", F.when(hidden["toxic"], "xx").otherwise(F.col("lang"))).write.parquet(
+        os.path.join(scratch, "documents.parquet"))
+    labels.withColumns({c: F.when(h, 1 - F.col(c)).otherwise(F.col(c)) for c, h in hidden.items()}).write.parquet(
+        os.path.join(scratch, "labels.parquet"))
+    for job in (jobs.toxicity_scores, jobs.languages, jobs.compression_quality_scores):
+        assert sorted(job(spark, sf).collect()) == sorted(job(spark, scratch).collect())
+
+
+def test_language_margins_equal_kernel_products(monkeypatch):
+    texts = ["the cat", "", "das Haus und der Hund", "the cat", "é" * 5]
+    found = list(language_id._present(pa.array(texts)))
+    weights = np.random.default_rng(1).normal(size=(language_id.BUCKETS, 3)).astype(np.float32)
+    monkeypatch.setattr(language_id, "BLOCK", 2)
+    expected = [sum((weights[b] for b in buckets), np.zeros(3)) / max(len(buckets), 1) ** 0.5 for buckets in found]
+    assert np.allclose(language_id._scaled_products(found, weights), expected, atol=1e-4)
+    assert language_id._scaled_products([], weights).shape == (0, 3)
+
+
 def test_toxic_words_of_two_or_three_letters(spark):
     # Insults and texts made up for the test.
     names = ["".join(x) for x in itertools.product("bdfg", "aeu", "klmn", "aeu")]
