@@ -50,16 +50,20 @@ def compact_objects(listing: DataFrame, store_root: str, prefix: str = "pin_arch
     exact text, bad JSON included. Every run first logs the objects that it replaces, then
     writes their copies under ``prefix`` in a folder of its own, and deletes the originals last.
     The log lies in the store (or in ``out_root``), so the next run first completes one that
-    was stopped, and an object is never copied twice, even from an old listing. Returns the copies read back,
-    those of earlier runs included, one row per record.
+    was stopped, and an object is never copied twice, even from an old listing. Once its originals
+    are gone, a run empties its log of their bodies and keeps names and times; bodies that a stopped
+    run logged stay. Returns the copies read back, those of earlier runs included, one row per record.
     """
     spark = listing.sparkSession
     store = store_root.rstrip("/")
     log = (out_root or f"{store}/_compactions/{hashlib.sha256(prefix.encode()).hexdigest()[:16]}").rstrip("/")
-    schema = "object_key string, last_modified timestamp, body string"
+    names = "object_key string, last_modified timestamp"
 
     def originals(runs: list[str]) -> DataFrame:
-        return spark.read.schema(schema).parquet(*[f"{log}/{run}/originals" for run in runs])
+        return spark.read.schema(names).parquet(*[f"{log}/{run}/originals" for run in runs])
+
+    def bodies(run: str) -> DataFrame:
+        return spark.read.schema(f"{names}, body string").parquet(f"{log}/{run}/bodies")
 
     def copies(run: str) -> str:
         return f"{prefix}compacted-{run}"
@@ -74,18 +78,21 @@ def compact_objects(listing: DataFrame, store_root: str, prefix: str = "pin_arch
         selected = selected.join(old, (F.col("object_key") == F.col("_key")) & F.col("last_modified").eqNullSafe(
             F.col("_modified")), "left_anti")
     run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
-    selected.write.parquet(f"{log}/{run}/originals")
+    selected.write.parquet(f"{log}/{run}/bodies")
+    # The run counts from here on; before, all its objects are still in the store.
+    bodies(run).select("object_key", "last_modified").write.parquet(f"{log}/{run}/originals")
 
     todo = [*stopped, run]
     for i, one in enumerate(todo):
         target = f"{store}/{copies(one)}"
         if not is_complete(spark, target):
-            L.object_lines(originals([one])).select("text").write.mode("overwrite").option("lineSep", "\n").option(
+            L.object_lines(bodies(one)).select("text").write.mode("overwrite").option("lineSep", "\n").option(
                 "maxRecordsPerFile", records_per_object).text(target)
-        keys = originals([one]).select("object_key", "last_modified")
+        keys = originals([one])
         if todo[i + 1:]:  # a key that was written anew since then belongs to a later run
             keys = keys.join(originals(todo[i + 1:]).select("object_key"), "object_key", "left_anti")
         delete_objects(keys, store).write.mode("overwrite").parquet(f"{log}/{one}/deleted")
+    spark.createDataFrame([], f"{names}, body string").write.mode("overwrite").parquet(f"{log}/{run}/bodies")
     lines = spark.read.option("lineSep", "\n").text([f"{store}/{copies(one)}" for one in [*earlier, run]])
     return lines.select(F.col("value").alias("record"))
 

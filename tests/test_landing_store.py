@@ -72,6 +72,10 @@ def test_compaction_keeps_every_line_once(spark):
     left = present(root)
     assert "pin_archive_V2/1.json" in left
     assert not any(k in left for k in ("pin_archive/1.json", "pin_archive/2.json", "pin_archive/3.json"))
+    # The log keeps the names of what was replaced, not the bodies.
+    log = os.path.join(root, "_compactions", "*", "*")
+    assert spark.read.parquet(os.path.join(log, "originals")).count() == 3
+    assert spark.read.schema("body string").parquet(os.path.join(log, "bodies")).count() == 0
 
 
 def test_daily_load_upserts_then_purges(spark):
