@@ -1,6 +1,6 @@
 """Toxicity of texts from a weighted lexicon.
 
-Texts are folded first: lower case, without accents; look-alike letters of other scripts, letters
+Texts are folded first: lower case; look-alike letters of other scripts, letters
 in other widths and styles, and digits and signs used as letters become plain letters; words
 spelt out letter by letter are joined; everything else is a space. An Aho-Corasick automaton then finds
 all terms of the lexicon at word beginnings in one pass. Exception phrases take back the weight
@@ -33,9 +33,12 @@ SIGNS, SIGN_LETTERS = "!|@$€", "iiase"
 
 
 def _styled_letters() -> tuple[str, str]:
-    """Accented, full-width, circled and mathematical letters and digits, and the plain ones."""
+    """Full-width, circled and mathematical letters and digits, and the plain ones.
+
+    Accents stay, for many languages tell words apart by them; only ï hardly ever does.
+    """
     plain = {}
-    for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00), *range(0x2460, 0x2500), *range(0xFF00, 0xFF60),
+    for code in (ord("ï"), *range(0x2460, 0x2500), *range(0xFF00, 0xFF60),
                  *range(0x1D400, 0x1D800)):
         base = [c for c in unicodedata.normalize("NFKD", chr(code)).lower() if not unicodedata.combining(c)]
         if len(base) == 1 and base[0].isascii() and base[0].isalnum():
@@ -57,7 +60,7 @@ SHORTEST_WORD = 2
 def folded(text: Column) -> Column:
     """Plain letters in lower case, everything else one space, with a space at either end.
 
-    Marks above letters and characters without width vanish. Three or more single letters in a
+    Combining marks and characters without width vanish. Three or more single letters in a
     row, whatever stands between them, are one word.
     """
     plain = F.translate(F.lower(text), LOOK_ALIKE + STYLED, LETTERS + PLAIN)
