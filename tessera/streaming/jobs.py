@@ -1,7 +1,7 @@
 """Stream jobs over the input tables: each runs its stream to the end of the available
 input, with progress under the job's run folder, and returns the resulting table.
 
-Captured tables are read as file streams, one file per micro-batch; pointing the same jobs
+Captured tables are read as file streams, in micro-batches of a bounded size; pointing the same jobs
 at Kafka only changes the source (see :mod:`tessera.sources`).
 """
 

@@ -411,3 +411,20 @@ def test_loading_a_store_equals_loading_its_table(spark, scratch):
     assert rows[0] == rows[1] and len(rows[0]) == 2
     rejects = [spark.read.parquet(f"{scratch}/{name}/lines/accepted=false").select("line", "text").collect() for name in ("store", "table")]
     assert rejects[0] == rejects[1] == [(3, "{bad")]
+
+
+def test_small_objects_share_a_batch_of_bounded_size(spark, monkeypatch):
+    from tessera.streaming import landing_streams
+
+    objects = [(f"pin_archive_V2/{i}.json", pin(f"u{i % 50}", f"t{i}")) for i in range(240)]
+    size = sum(len(body) for _, body in objects)
+    rows = [(key, body, len(body), dt.datetime(2026, 3, 2) + dt.timedelta(seconds=i)) for i, (key, body) in enumerate(objects)]
+    cells = spark.createDataFrame([], CELLS)
+    for bound, batches in ((landing_streams.BYTES_PER_BATCH, 1), (size // 2 + 1, 2)):
+        monkeypatch.setattr(landing_streams, "BYTES_PER_BATCH", bound)
+        root, out = (tempfile.mkdtemp(prefix="tessera-small-") for _ in range(2))
+        write_objects(spark.createDataFrame(rows, OBJ), root).count()
+        landing_streams.load_arriving_objects(spark, root, "pin_archive_V2", out)
+        assert len(os.listdir(f"{out}/manifest")) == batches
+        got = {r["row_key"]: r["title"] for r in landing_streams.read_keyed_table(spark, out, cells).collect()}
+        assert got == {f"u{i % 50}": f"t{i}" for i in range(240)} and not present(root)
