@@ -267,3 +267,29 @@ def test_a_table_stored_as_a_folder_gives_the_same_as_one_file(spark, data_dir,
         run(read_topic_stream(spark, path=folder), outs[1])
     expected, found = (sorted(map(str, read(spark, out).collect())) for out in outs)
     assert found == expected and found
+
+
+def batches_and_rows(spark, tables, name, monkeypatch):
+    """Run a job over the tables; the number of batches of each of its streams, and its result."""
+    from tessera.streaming import jobs
+
+    out = tempfile.mkdtemp(prefix="tessera-job-")
+    monkeypatch.setattr(jobs, "run_dir", lambda session, job: f"{out}/{job}")
+    rows = sorted(map(str, getattr(jobs, name)(spark, tables).collect()))
+    commits = [files for base, _, files in os.walk(out) if os.path.basename(base) == "commits"]
+    return {sum(f.isdigit() for f in files) for files in commits}, rows
+
+
+@pytest.mark.parametrize("name", [
+    "stream_topic_to_append_table",
+])
+def test_small_files_share_a_batch_of_bounded_size(spark, data_dir, monkeypatch, name):
+    from tessera import sources
+
+    small, tables = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="tessera-tables-")
+    os.symlink(os.path.join(small, "keyed_cells.parquet"), f"{tables}/keyed_cells.parquet")
+    spark.read.parquet(f"{small}/pin_messages.parquet").repartition(3).write.parquet(f"{tables}/pin_messages.parquet")
+    batches, rows = batches_and_rows(spark, tables, name, monkeypatch)
+    assert batches == {1} and rows
+    monkeypatch.setattr(sources, "BYTES_PER_BATCH", 1)
+    assert batches_and_rows(spark, tables, name, monkeypatch) == ({3}, rows)
