@@ -284,6 +284,7 @@ def batches_and_rows(spark, tables, name, monkeypatch):
     "stream_topic_to_append_table",
     "fan_out_topic",
     "stream_category_counts_hourly",
+    "archive_topic_to_landing",
 ])
 def test_small_files_share_a_batch_of_bounded_size(spark, data_dir, monkeypatch, name):
     from tessera import sources
