@@ -285,6 +285,7 @@ def batches_and_rows(spark, tables, name, monkeypatch):
     "fan_out_topic",
     "stream_category_counts_hourly",
     "archive_topic_to_landing",
+    "stream_rejects_to_quarantine",
 ])
 def test_small_files_share_a_batch_of_bounded_size(spark, data_dir, monkeypatch, name):
     from tessera import sources
