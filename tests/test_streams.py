@@ -286,6 +286,7 @@ def batches_and_rows(spark, tables, name, monkeypatch):
     "stream_category_counts_hourly",
     "archive_topic_to_landing",
     "stream_rejects_to_quarantine",
+    "archive_topic_stream",
 ])
 def test_small_files_share_a_batch_of_bounded_size(spark, data_dir, monkeypatch, name):
     from tessera import sources
