@@ -287,6 +287,7 @@ def batches_and_rows(spark, tables, name, monkeypatch):
     "archive_topic_to_landing",
     "stream_rejects_to_quarantine",
     "archive_topic_stream",
+    "stream_latest_per_key",
 ])
 def test_small_files_share_a_batch_of_bounded_size(spark, data_dir, monkeypatch, name):
     from tessera import sources
