@@ -428,3 +428,25 @@ def test_small_objects_share_a_batch_of_bounded_size(spark, monkeypatch):
         assert len(os.listdir(f"{out}/manifest")) == batches
         got = {r["row_key"]: r["title"] for r in landing_streams.read_keyed_table(spark, out, cells).collect()}
         assert got == {f"u{i % 50}": f"t{i}" for i in range(240)} and not present(root)
+
+
+def test_lines_are_cut_from_bodies_without_python(spark):
+    # Made-up bodies: each line names a pin, and pins that begin with x are erased.
+    bodies = ["a\nx\nb", "x\na", "a\nx", "a\nx\n", "x\nx\n\r\n", "\na\r\nx\nx\nb\n\n", "x", "a\nb"]
+
+    def text(body):
+        return "\n".join(json.dumps({"unique_id": n}) if n.strip() else n for n in body.split("\n"))
+
+    def without(body):
+        lines = body.split("\n")
+        kept = [line + "\n" * (i < len(lines) - 1) for i, line in enumerate(lines) if '"x"' not in line]
+        return "".join(kept) if any(line.strip("\r\n") for line in kept) else None
+
+    at = dt.datetime(2026, 3, 2)
+    listing = spark.createDataFrame([(str(i), text(b), 1, at) for i, b in enumerate(bodies)], OBJ)
+    mutations = spark.createDataFrame([(1, at, "deleteall", "x", None, None, None, None)], MUTATIONS)
+    changed = L.erase_lines(listing, mutations, "")
+    assert {r.object_key: (r.removed, r.body) for r in changed.collect()} == {
+        str(i): (text(b).count('"x"'), without(text(b))) for i, b in enumerate(bodies) if "x" in b}
+    # Whole bodies in Python would take memory by the thousand.
+    assert "Python" not in changed._jdf.queryExecution().toString()
