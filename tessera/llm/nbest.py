@@ -18,9 +18,9 @@ import heapq
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ from tessera.llm.common import whole_text
 SPACE = "▁"
 # Results are kept for so many different words per worker process.
 KEPT_WORDS = 800_000
+# New words are learnt from texts of so many characters together, since words that begin alike share work.
+LEARNT_AT_ONCE = 4_000_000
 
 # Words with the spaces before them, line feeds, and spaces at the end of a line.
 _UNITS = re.compile(r" *[^ \n]+|\n| +")
@@ -42,23 +44,19 @@ RESULT = ("struct<ids: array<int>, score: double, intact: boolean, "
 
 
 class _KnownWords(dict):
-    """Words by the position of their best segmentation in the columns of this table, which
-    are filled when a word is first looked up."""
+    """Words by the position of their best segmentation in the columns of this table."""
 
-    def __init__(self, best):
+    def __init__(self):
         super().__init__()
-        self._best = best
         self.ids, self.ends = array("i"), array("q", [0])
         self.scores, self.losses = array("d"), array("d")
 
-    def __missing__(self, word: str) -> int:
-        ids, score, loss = self._best(word)
+    def add(self, word: str, ids: list[int], score: float, loss: float) -> None:
+        self[word] = len(self)
         self.ids.extend(ids)
         self.ends.append(len(self.ids))
         self.scores.append(score)
         self.losses.append(loss)
-        self[word] = at = len(self)
-        return at
 
 
 class PieceLattice:
@@ -92,7 +90,7 @@ class PieceLattice:
         self.characters = {piece for piece in self.ids if len(piece) == 1}
         self.unknown = model.unk_id()
         self._spell("\n")
-        self.known = _KnownWords(self.best)
+        self.known = _KnownWords()
         self.searched: dict[tuple[str, int], list] = {}
 
     def _spell(self, word: str) -> None:
@@ -103,27 +101,46 @@ class PieceLattice:
             self.scores[character] = self.byte_score * len(raw)
             self.characters.add(character)
 
-    def _forward(self, word: str) -> tuple[list[float], list[float], list[int]]:
-        """The best and second best score up to each position, and where the best path's last piece begins."""
-        if not self.characters.issuperset(word):
-            self._spell(word)
-        lookup, size = self.scores.get, len(word)
-        best, second, back = [-math.inf] * (size + 1), [-math.inf] * (size + 1), [0] * (size + 1)
-        best[0] = 0.0
-        for start in range(size):
-            base = best[start]
-            for end in range(start + 1, size + 1):
-                score = lookup(word[start:end])
-                if score is None:
+    def forward(self, words: Iterable[str]) -> Iterator[tuple[list[float], list[float], list[int]]]:
+        """For each word the best and second best score up to each position, and where the best path's
+        last piece begins. The lists hold until the next word is asked for.
+
+        A word shares what it has in common with the beginning of the word before, so sorted words are fastest.
+        """
+        lookup, before = self.scores.get, ""
+        # Up to each position, also the starts of pieces that may go on.
+        best, second, back, begun = [0.0], [-math.inf], [0], [[0]]
+        for word in words:
+            if not self.characters.issuperset(word):
+                self._spell(word)
+            same = 0
+            for a, b in zip(word, before):
+                if a != b:
                     break
-                total = base + score
-                if total > best[end]:
-                    second[end] = max(best[end], second[start] + score)
-                    best[end] = total
-                    back[end] = start
-                elif total > second[end]:
-                    second[end] = total
-        return best, second, back
+                same += 1
+            del best[same + 1:], second[same + 1:], back[same + 1:], begun[same + 1:]
+            for end in range(same + 1, len(word) + 1):
+                first, other, origin, going = -math.inf, -math.inf, 0, []
+                for start in begun[-1]:
+                    score = lookup(word[start:end])
+                    if score is None:
+                        continue
+                    going.append(start)
+                    total = best[start] + score
+                    if total > first:
+                        other = second[start] + score
+                        if first > other:
+                            other = first
+                        first, origin = total, start
+                    elif total > other:
+                        other = total
+                going.append(end)
+                best.append(first)
+                second.append(other)
+                back.append(origin)
+                begun.append(going)
+            before = word
+            yield best, second, back
 
     def pieces_before(self, word: str, at: int) -> list[tuple[int, float]]:
         """(start, score) of every piece of a word, whose characters are all known, that ends at ``at``."""
@@ -140,7 +157,7 @@ class PieceLattice:
         return found
 
     def _search(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        best, _, _ = self._forward(word)
+        best, _, _ = next(self.forward([word]))
         order, found = 0, []
         heap = [(-best[-1], 0, len(word), 0.0, ())]
         while heap and len(found) < n:
@@ -160,31 +177,48 @@ class PieceLattice:
 
     def best(self, word: str) -> tuple[list[int], float, float]:
         """The best ids of a word, their score, and what the next best loses."""
-        best, second, back = self._forward(word)
-        at, pieces = len(word), []
-        while at:
-            pieces.append(self.ids[word[back[at]:at]])
-            at = back[at]
-        ids = list(chain.from_iterable(reversed(pieces)))
-        own = ids if self.model is None else self._encoded(word)
-        return own, best[-1], best[-1] - second[-1] if own == ids else 0.0
-
-    def _encoded(self, word: str) -> list[int]:
-        """The model's own encoding of a word within a text."""
-        if word == " ":
-            return [self.model.piece_to_id(SPACE)]
-        if word[0] == " ":  # the model puts one space before every text
-            return self.model.encode(word[1:])
-        # A line feed, which no piece holds, keeps that space apart.
-        return self.model.encode(f"\n{word}")[1 + len(self.ids["\n"]):]
+        return next(self._best([word]))
+
+    def _best(self, words: list[str]) -> Iterator[tuple[list[int], float, float]]:
+        encoded = repeat(None) if self.model is None else self._encoded(words)
+        for word, own, (best, second, back) in zip(words, encoded, self.forward(words)):
+            at, pieces = len(word), []
+            while at:
+                pieces.append(self.ids[word[back[at]:at]])
+                at = back[at]
+            ids = list(chain.from_iterable(reversed(pieces)))
+            if own is None or own == ids:
+                yield ids, best[-1], best[-1] - second[-1]
+            else:
+                yield own, best[-1], 0.0
+
+    def _encoded(self, words: list[str]) -> Iterator[list[int]]:
+        """The model's own encodings of words within a text."""
+        # The model puts one space before every text. A line feed, which no piece holds, keeps that space apart.
+        found = self.model.encode([word[1:] if word[0] == " " else f"\n{word}" for word in words], num_threads=1)
+        space, apart = [self.model.piece_to_id(SPACE)], 1 + len(self.ids["\n"])
+        for word, ids in zip(words, found):
+            yield space if word == " " else ids if word[0] == " " else ids[apart:]
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Find the best segmentation of all words that are not known yet."""
+        if len(self.known) >= KEPT_WORDS:
+            self.known = _KnownWords()
+        new = sorted(set(words).difference(self.known))
+        for word, best in zip(new, self._best(new)):
+            self.known.add(word, *best)
 
     def segment(self, text: str, n: int) -> tuple[np.ndarray, float, list[dict]]:
         """The best ids of a text, their score, and the next ``n`` - 1 as edits of the best."""
-        if not text:
+        words = _words(text)
+        self.learn(words)
+        return self.segment_words(words, n)
+
+    def segment_words(self, words: list[str], n: int) -> tuple[np.ndarray, float, list[dict]]:
+        """As :meth:`segment`, for the words of a text, all of them known."""
+        if not words:
             return np.zeros(0, np.int32), 0.0, []
-        if len(self.known) >= KEPT_WORDS:
-            self.known = _KnownWords(self.best)
-        words, known = _UNITS.findall(" " + text), self.known
+        known = self.known
         rows = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
         first = np.frombuffer(known.ends, np.int64)[rows]
         sizes = np.frombuffer(known.ends, np.int64)[rows + 1] - first
@@ -210,7 +244,7 @@ class PieceLattice:
 
     def decode(self, ids) -> str:
         """The text of some ids."""
-        return b"".join(self.text.get(i, b"") for i in ids).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.text.get, ids, repeat(b""))).decode("utf-8", "replace")[1:]
 
 
 def edited(ids: list[int], edits: list) -> list[int]:
@@ -221,6 +255,24 @@ def edited(ids: list[int], edits: list) -> list[int]:
     return out
 
 
+def _words(text: str) -> list[str]:
+    return _UNITS.findall(" " + text) if text else []
+
+
+def _with_known_words(lattice: PieceLattice, texts: pa.Array) -> Iterator[tuple[str, list[str]]]:
+    """The texts with their words, which are learnt for many texts at once."""
+    some, size = [], 0
+    for text in (x.as_py() for x in texts):
+        some.append((text, _words(text)))
+        size += len(text)
+        if size >= LEARNT_AT_ONCE:
+            lattice.learn(chain.from_iterable(words for _, words in some))
+            yield from some
+            some, size = [], 0
+    lattice.learn(chain.from_iterable(words for _, words in some))
+    yield from some
+
+
 @lru_cache(maxsize=1)
 def _lattice(path: str) -> PieceLattice:
     """The lattice of a model, kept with its known words for the next tasks of the process."""
@@ -235,8 +287,8 @@ def _segmenter(path: str, n: int):
         other = pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))])
         for texts in batches:
             ids, scores, intact, others, bounds = [np.zeros(0, np.int32)], [], [], [], [0]
-            for text in (x.as_py() for x in texts):
-                best, score, rest = lattice.segment(text, n)
+            for text, words in _with_known_words(lattice, texts):
+                best, score, rest = lattice.segment_words(words, n)
                 ids.append(best)
                 bounds.append(bounds[-1] + len(best))
                 scores.append(score)

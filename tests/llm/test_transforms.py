@@ -169,6 +169,30 @@ def test_best_segmentations_equal_all_paths(lattice):
     assert len(different) == 6 and {lattice.decode(path) for path in different} == {text}
 
 
+def test_words_that_begin_alike_share_their_search(lattice, monkeypatch):
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, key):
+            self.looked_up += 1
+            return super().get(key)
+
+    words = [" " + "segmentation"[:n] + end for n in range(4, 13) for end in ("", "s", "é")]
+    alone = [lattice.best(w) for w in words]
+    scores = Counted(lattice.scores)
+    monkeypatch.setattr(lattice, "scores", scores)
+    for word in words:
+        lattice.best(word)
+    one_by_one, scores.looked_up = scores.looked_up, 0
+    monkeypatch.setattr(lattice, "known", nbest._KnownWords())
+    lattice.learn(words)
+    assert scores.looked_up < one_by_one / 2
+    known = lattice.known
+    for word, (ids, score, loss) in zip(words, alone):
+        at = known[word]
+        assert (known.ids[known.ends[at]:known.ends[at + 1]].tolist(), known.scores[at], known.losses[at]) == (ids, score, loss)
+
+
 def test_the_best_segmentation_is_the_encoding_of_the_model(spark, data_dir):
     model = os.path.join(FOLDER, "piece_bpe_32k.model")
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text").unionByName(
