@@ -118,6 +118,23 @@ def test_repeats_are_dropped_across_range_indexes(spark, monkeypatch):
     assert indexes == ["index_upto=000000000001", "index_upto=000000000003", "index_upto=000000000005"]
 
 
+def test_repeats_are_found_in_one_shuffle_of_ids(spark):
+    from tessera.streaming import runner
+
+    ledger = os.path.join(tempfile.mkdtemp(prefix="tessera-ledger-"), "ids")
+    # Ids that lack a part are never repeats, not even of one another.
+    partial = [(None, 0, 1), (None, 0, 1), ("t", None, 1), ("t", None, 1), ("t", 0, None), ("t", 0, None)]
+    batches = [[("t", 0, 1), ("t", 0, 1), ("t", 0, 5), ("t", 1, 1)], [("t", 0, 5), ("t", 0, 3), ("t", 0, 3), ("t", 1, 2)]]
+    expected = [[("t", 0, 1), ("t", 0, 5), ("t", 1, 1)], [("t", 0, 3), ("t", 1, 2)]]
+    for b, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows + partial, "topic string, partition int, offset bigint")
+        fresh = runner.first_deliveries(batch, ledger, b)
+        assert sorted(map(str, map(tuple, fresh.collect()))) == sorted(map(str, expected[b] + partial))
+        plan = fresh._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Window [") == 1 and plan.count("Join") == 1  # the join leaves the repeats out
+        runner.record_deliveries(fresh, ledger, b)
+
+
 def test_merged_tables_survive_compaction(spark, sf001, monkeypatch):
     import tessera.sinks as sinks
 
