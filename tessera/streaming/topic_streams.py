@@ -59,6 +59,15 @@ def _decoded(batch: DataFrame) -> DataFrame:
     return staged.withColumn("_is_object", is_json_object(F.col("_v"))).drop("_v")
 
 
+def _judged(batch: DataFrame) -> DataFrame:
+    # Without the text, which takes as much room as the bytes and is cheaply made from them again.
+    return _decoded(batch).drop("converted_value")
+
+
+def _with_text(judged: DataFrame) -> DataFrame:
+    return judged.withColumn("converted_value", utf8_text(F.col("value")))
+
+
 def append_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a batch into append-table rows (UTF-8 JSON objects) and quarantined messages."""
     return _split_append_rows(_decoded(batch))
@@ -152,15 +161,13 @@ def archive_topic(stream: DataFrame, target: str, out: str,
     ``out/quarantine`` with their partition and offset.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Decoded and tested once for both outputs.
-        d = persisted(_decoded(batch))
-        good, bad = _split_archive_lines(d)
+        good, bad = _split_archive_lines(_with_text(batch))
         path = f"{target.rstrip('/')}/batch_id={batch_id:012d}"
         good.write.mode("overwrite").option("maxRecordsPerFile", records_per_object).text(path)
         write_batch(bad, f"{out}/quarantine", batch_id)
-        d.unpersist()
 
-    return run_stream(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "archive_topic", every)
+    once = once_per_message(on_batch, f"{out}/_delivered", _judged)
+    return run_stream(stream, once, f"{out}/_checkpoint", "archive_topic", every)
 
 
 def read_archive(spark: SparkSession, target: str) -> DataFrame:

@@ -135,6 +135,23 @@ def test_repeats_are_found_in_one_shuffle_of_ids(spark):
         runner.record_deliveries(fresh, ledger, b)
 
 
+def most_held(spark, monkeypatch, run):
+    """The most cached tables beyond those before ``run``, looked at whenever it writes a part of a batch."""
+    def held():
+        return spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+
+    before, seen, write = held(), [], S.write_batch
+    monkeypatch.setattr(S, "write_batch", lambda *args: write(*args) and seen.append(held()))
+    run()
+    return max(seen) - before
+
+
+def test_archiving_holds_a_batch_once(spark, data_dir, scratch, monkeypatch):
+    topic = read_topic_stream(spark, path=os.path.join(data_dir, "sf0.001", "pin_messages.parquet"))
+    # The judged messages, and the few numbers of repeated ones.
+    assert most_held(spark, monkeypatch, lambda: S.archive_topic(topic, f"{scratch}/landing", scratch)) <= 2
+
+
 def test_merged_tables_survive_compaction(spark, sf001, monkeypatch):
     import tessera.sinks as sinks
 
