@@ -23,7 +23,7 @@ from tessera.operators import keyed as K
 from tessera.operators import topic as TOP
 from tessera.schema import APPEND_TABLE_COLUMNS, ENVELOPE_STRUCT, PIN_FIELDS, PIN_TYPES
 from tessera.sinks import compact_batches, read_batches, read_merged, write_batch
-from tessera.streaming.runner import once_per_message, persisted, run_stream
+from tessera.streaming.runner import once_per_message, run_stream
 
 ENVELOPE = [f.name for f in ENVELOPE_STRUCT.fields]
 _VERSION = ("timestamp", "partition", "offset")
@@ -92,17 +92,15 @@ def stream_to_append_table(stream: DataFrame, out: str, every: str | None = None
     with the same id.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Decoded and tested once for both outputs.
-        d = persisted(_decoded(batch))
-        good, bad = _split_append_rows(d)
+        good, bad = _split_append_rows(_with_text(batch))
         if sink is None:
             write_batch(good, f"{out}/append", batch_id)
         else:
             sink(good, batch_id)
         write_batch(bad, f"{out}/quarantine", batch_id)
-        d.unpersist()
 
-    return run_stream(stream, once_per_message(on_batch, f"{out}/_delivered"), f"{out}/_checkpoint", "append_table", every)
+    once = once_per_message(on_batch, f"{out}/_delivered", _judged)
+    return run_stream(stream, once, f"{out}/_checkpoint", "append_table", every)
 
 
 def read_append_table(spark: SparkSession, out: str) -> DataFrame:

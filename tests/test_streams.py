@@ -146,10 +146,11 @@ def most_held(spark, monkeypatch, run):
     return max(seen) - before
 
 
-def test_archiving_holds_a_batch_once(spark, data_dir, scratch, monkeypatch):
+@pytest.mark.parametrize("name", ["archive", "append"])
+def test_streams_of_two_outputs_hold_a_batch_once(spark, data_dir, scratch, monkeypatch, name):
     topic = read_topic_stream(spark, path=os.path.join(data_dir, "sf0.001", "pin_messages.parquet"))
     # The judged messages, and the few numbers of repeated ones.
-    assert most_held(spark, monkeypatch, lambda: S.archive_topic(topic, f"{scratch}/landing", scratch)) <= 2
+    assert most_held(spark, monkeypatch, lambda: TABLE_STREAMS[name][0](topic, scratch)) <= 2
 
 
 def test_merged_tables_survive_compaction(spark, sf001, monkeypatch):
