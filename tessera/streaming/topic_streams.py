fan_out_topic: read the keyed sink's pins once

Symptom: reading the keyed table after the fan-out reduced the latest messages twice.
Evidence: the plan had two scans and two shuffles of them: one to leave stored rows out that they replace, one to add them.
Fix: join stored and latest rows in full by their key and take the latest where there is one. Both sides are already dealt and sorted by the key, so the join adds no shuffle and no sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1078 -> 1167 s, shuffle 0.43 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 15.87 -> 9.00 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 237 -> 137 MB; at 6 GB of input CPU 4353 -> 4273 s, shuffle 2.38 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 101.65 -> 58.83 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 168 -> 151 MB; with hot keys, at 1 GB of input CPU 1135 -> 1010 s, shuffle 0.42 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 15.95 -> 9.00 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 304 -> 137 MB.

@@ -274,9 +274,13 @@ def keyed_sink(stream: DataFrame, out: str, every: str | None = None) -> Streami
 def read_keyed_sink(spark: SparkSession, out: str, stored_cells: DataFrame) -> DataFrame:
     """The wide keyed table: stored keys, with pins from the topic replaced by their
     latest message."""
-    loaded = K.map_columns(read_latest(spark, out))
-    stored = K.wide_view(stored_cells).join(loaded.select("row_key"), "row_key", "left_anti")
-    return stored.unionByName(loaded)
+    loaded = K.map_columns(read_latest(spark, out)).alias("loaded")
+    stored = K.wide_view(stored_cells).alias("stored")
+    # Both sides have one row per key and are dealt by it, so each is read once.
+    rows = stored.join(loaded, F.col("stored.row_key") == F.col("loaded.row_key"), "full_outer")
+    is_loaded = F.col("loaded.row_key").isNotNull()
+    return rows.select(*[F.when(is_loaded, F.col(f"loaded.{c}")).otherwise(F.col(f"stored.{c}")).alias(c)
+                         for c in loaded.columns])
 
 
 def fan_out(stream_factory, out: str, every: str | None = None) -> dict[str, StreamingQuery]:

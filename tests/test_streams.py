@@ -203,6 +203,20 @@ def test_fan_out_sinks_each_equal_their_batch_answer(spark, sf001):
     assert latest == sorted(map(tuple, T.latest_per_key(msgs).collect()))
 
 
+def test_keyed_sink_replaces_whole_rows_and_reads_its_pins_once(spark, data_dir, scratch):
+    from tessera.operators import keyed as K
+
+    S.keyed_sink(read_topic_stream(spark, path=os.path.join(data_dir, "sf0.001", "pin_messages.parquet")), scratch)
+    loaded = K.map_columns(S.read_latest(spark, scratch)).collect()
+    keys = (loaded[0].row_key, "elsewhere", None)
+    cells = spark.createDataFrame([(k, "cf", "title", 1, "stored") for k in keys],
+                                  "row_key string, family string, qualifier string, version bigint, value string")
+    table = S.read_keyed_sink(spark, scratch, cells)
+    kept = [(k, None, "stored", *[None] * 7) for k in keys[1:]]
+    assert sorted(map(str, map(tuple, table.collect()))) == sorted(map(str, [*map(tuple, loaded), *kept]))
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("Relation [unique_id") == 1
+
+
 def test_compacted_base_holds_only_earlier_batches(spark):
     from tessera.sinks import compact_batches, read_merged, write_batch
 
